@@ -1,0 +1,36 @@
+"""Scalar functions for people who query the call tables in SQL. Spark inlines them in the plan."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from callweave.functions.cues import DEFAULT_CUES, Cues
+from callweave.functions.identifiers import IDENTIFIER
+from callweave.functions.text import cue
+
+
+def register_sql_functions(spark: SparkSession, cues: Cues = DEFAULT_CUES) -> None:
+    """Register these functions for the session. Null text gives null in each.
+
+    - ``intent_of(text)``: the two-word intent.
+    - ``count_identifiers(prefix, text)``: how many different ``CLM`` or ``POL`` numbers it holds.
+    """
+    intent_rules = " ".join(
+        f"WHEN text RLIKE {_literal(cue(phrases))} THEN {_literal(label)}"
+        for label, phrases in cues.intents
+    )
+    definitions = {
+        "intent_of(text STRING) RETURNS STRING": (
+            f"CASE {intent_rules} WHEN text IS NOT NULL THEN {_literal(cues.default_intent)} END"
+        ),
+        "count_identifiers(prefix STRING, text STRING) RETURNS INT": (
+            f"array_size(filter(array_distinct(regexp_extract_all(text, {_literal(IDENTIFIER)}, 0)),"
+            " identifier -> startswith(identifier, prefix)))"
+        ),
+    }
+    for signature, body in definitions.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

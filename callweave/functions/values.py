@@ -49,6 +49,12 @@ def epoch_micros(moment: Column) -> Column:
     return (seconds * 1_000_000).cast("bigint")
 
 
+def time_slot(moment: Column, seconds: int) -> Column:
+    """The number of the slot of that many seconds in which a timestamp without a zone falls."""
+    micros, length = epoch_micros(moment), F.lit(seconds * 1_000_000)
+    return F.call_function("div", micros - F.pmod(micros, length), length)
+
+
 def digest(*columns: str) -> Column:
     """A 32-byte SHA-256 that stands for the named columns in comparisons, nulls being equal.
 

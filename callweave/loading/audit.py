@@ -9,26 +9,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.values import digest, name_too_long, usable_duration
-from callweave.loading.store import CallStore
 from callweave.schemas import CALL_COLUMNS, ENRICHED_NAMES
 
 LATE_AFTER_DAYS = 2
+_SCORE = "call_sentiment"
 
 
-def stage_counts(store: CallStore, by: Sequence[str | Column]) -> DataFrame:
-    """The rows of each stored table per group of call columns, and the enriched ones scored."""
+def stage_counts(
+    raw: DataFrame, dialogues: DataFrame, enriched: DataFrame, by: Sequence[str | Column]
+) -> DataFrame:
+    """The rows of each table per group of call columns, and the enriched ones with a sentiment."""
     call_names = {stored: name for name, stored in ENRICHED_NAMES.items()}
     stages = {
-        "raw": store.raw.read(),
-        "dialogue": store.dialogues.read(),
-        "enriched": store.enriched.read().withColumnsRenamed(call_names),
+        "raw": raw,
+        "dialogue": dialogues,
+        "enriched": enriched.withColumnsRenamed(call_names),
     }
-    scored = {"enriched": F.isnotnull("call_sentiment")}
     tagged = [
         rows.select(
             *CALL_COLUMNS,
             F.lit(stage).alias("stage"),
-            scored.get(stage, F.lit(False)).alias("scored"),
+            (F.col(_SCORE) if _SCORE in rows.columns else F.lit(None)).alias(_SCORE),
         )
         for stage, rows in stages.items()
     ]
@@ -37,17 +38,18 @@ def stage_counts(store: CallStore, by: Sequence[str | Column]) -> DataFrame:
         .groupBy(*by)
         .agg(
             *[F.count_if(F.col("stage") == stage).alias(f"{stage}_rows") for stage in stages],
-            F.count_if("scored").alias("scored_rows"),
+            F.count(_SCORE).alias("scored_rows"),
         )
     )
 
 
-def reconcile(store: CallStore) -> DataFrame:
+def reconcile(raw: DataFrame, dialogues: DataFrame, enriched: DataFrame) -> DataFrame:
     """Per call day, the rows that a stage lacks or has multiplied.
 
     Contents are fingerprinted afresh, so a row that was altered in storage shows up as well.
     """
-    copies = stage_counts(store, ["datetime", digest(*CALL_COLUMNS).alias("content")])
+    content = digest(*CALL_COLUMNS).alias("content")
+    copies = stage_counts(raw, dialogues, enriched, by=["datetime", content])
     totals = {
         "raw_rows": "sum(raw_rows)",
         "dialogue_rows": "sum(dialogue_rows)",

@@ -50,6 +50,10 @@ class CallStore:
     def stages(self) -> tuple[Table, Table, Table]:
         return self.raw, self.dialogues, self.enriched
 
+    def read_stages(self) -> list[DataFrame]:
+        """The current rows of the raw, dialogue and enriched tables."""
+        return [table.read() for table in self.stages]
+
     def create(self, replace: bool = False) -> None:
         """Create the tables that are absent. With ``replace`` all of them start over empty.
 
@@ -72,7 +76,7 @@ class CallStore:
     def register_views(self) -> None:
         """Let SQL read the tables, as they are now, with their declared columns."""
         views = {
-            "raw_calls": self.raw,
+            "loaded_calls": self.raw,
             "call_dialogues": self.dialogues,
             "enriched_calls": self.enriched,
             "quarantined_records": self.quarantine,

@@ -85,7 +85,7 @@ def reload_calls_append(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = Delivery.of_folder(land_uploads(spark, data_dir))
     load(store, delivery, enricher, mode="append")
     load(store, delivery, enricher, mode="append")
-    return stage_counts(store, ["audiofile"]).drop("scored_rows")
+    return stage_counts(*store.read_stages(), by=["audiofile"]).drop("scored_rows")
 
 
 def merge_call_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,21 @@ def _transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "raw_calls", spread=True).select("audiofile", "conversation")
 
 
-def _fields(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+def fields_of_raw_calls(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """``audiofile`` and any of the fields that ``with_call_fields`` offers."""
     return with_call_fields(_transcripts(spark, data_dir), *fields).drop("conversation")
 
 
+def call_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each call: who spoke, about which claim or policy, what they wanted and how it went."""
+    calls = read_input(spark, data_dir, "raw_calls", spread=True)
+    scored = Lexicon(read_input(spark, data_dir, "sentiment_words")).score(calls)
+    fields = ("representative", "customer_name", "claim_number", "policy_number", "call_intent")
+    return with_call_fields(scored, *fields, "call_summary").select(
+        "datetime", "audiofile", *fields, "call_sentiment", "call_summary"
+    )
+
+
 def split_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per turn with its speaker, from labels where present and else by alternation."""
     return explode_turns(_transcripts(spark, data_dir))
@@ -26,12 +37,12 @@ def split_turns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_speakers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transcript as a dialogue with a name header and a named speaker on every turn."""
-    return _fields(spark, data_dir, "dialogue")
+    return fields_of_raw_calls(spark, data_dir, "dialogue")
 
 
 def extract_call_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-field record of each call, as a JSON document and as typed columns."""
-    details = _fields(spark, data_dir, "call_details", *DETAIL_COLUMNS)
+    details = fields_of_raw_calls(spark, data_dir, "call_details", *DETAIL_COLUMNS)
     return details.withColumn("call_details", F.to_json("call_details"))
 
 
@@ -56,45 +67,47 @@ def sentiment_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of the representative and the customer, from the header or the introductions."""
-    return _fields(spark, data_dir, "representative", "customer_name")
+    return fields_of_raw_calls(spark, data_dir, "representative", "customer_name")
 
 
 def call_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first claim number and the first policy number spoken, each else ``NotFound``."""
-    return _fields(spark, data_dir, "claim_number", "policy_number")
+    return fields_of_raw_calls(spark, data_dir, "claim_number", "policy_number")
 
 
 def call_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """A two-word intent per call. Hitting an animal is a reason to file a claim, not an intent."""
-    return _fields(spark, data_dir, "call_intent")
+    return fields_of_raw_calls(spark, data_dir, "call_intent")
 
 
 def call_key_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences that state the call to action, the issue, its resolution and the next steps."""
-    return _fields(spark, data_dir, "call_to_action", "issue", "resolution", "next_steps")
+    fields = ("call_to_action", "issue", "resolution", "next_steps")
+    return fields_of_raw_calls(spark, data_dir, *fields)
 
 
 def purpose_of_call(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer's own words on why they are calling."""
-    return _fields(spark, data_dir, "purpose_of_call")
+    return fields_of_raw_calls(spark, data_dir, "purpose_of_call")
 
 
 def contact_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel of the promised update, and the one on which the customer wants a response."""
-    return _fields(spark, data_dir, "mode_of_update", "response_mode")
+    return fields_of_raw_calls(spark, data_dir, "mode_of_update", "response_mode")
 
 
 def first_call_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely it is that each call settled the matter. Promised updates count against it."""
-    return _fields(spark, data_dir, "resolved", "promises", "first_call_resolution")
+    return fields_of_raw_calls(spark, data_dir, "resolved", "promises", "first_call_resolution")
 
 
 def call_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four protocol checks on the representative and the rating that follows from them."""
     checks = ("gave_name", "asked_number", "showed_care", "closed_well")
-    return _fields(spark, data_dir, *checks, "call_quality")
+    return fields_of_raw_calls(spark, data_dir, *checks, "call_quality")
 
 
 def promoter_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score from 10 to 100 per call, from skill, resolution and response time."""
-    return _fields(spark, data_dir, "checks_passed", "resolved", "timely", "promoter_score")
+    fields = ("checks_passed", "resolved", "timely", "promoter_score")
+    return fields_of_raw_calls(spark, data_dir, *fields)

@@ -62,16 +62,19 @@ class LandingFolder:
         texts = uploads.select("file_name", "file_text")
         return texts.mapInArrow(write, "file_name STRING").count()
 
-    def files(self, suffix: str = "") -> LandedFiles:
-        """The files that lie in the folder now. An absent folder holds none."""
+    def file_sizes(self, suffix: str = "") -> dict[str, int]:
+        """The size of each file in the folder whose name ends so. An absent folder holds none."""
         system, folder = arrow_fs.FileSystem.from_uri(self._uri)
         entries = system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
-        sizes = {
+        return {
             entry.base_name: entry.size
             for entry in entries
             if entry.is_file and entry.base_name.endswith(suffix)
         }
-        return self.known_files(sizes)
+
+    def files(self, suffix: str = "") -> LandedFiles:
+        """The files that lie in the folder now."""
+        return self.known_files(self.file_sizes(suffix))
 
     def known_files(self, sizes: dict[str, int]) -> LandedFiles:
         """Files of this folder whose names and sizes are already known."""
