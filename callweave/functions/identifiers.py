@@ -15,10 +15,11 @@ NOT_FOUND = "NotFound"
 def identifier_pattern(*prefixes: str) -> str:
     """A pattern for identifiers with any of the three-letter prefixes.
 
-    The left edge is checked after the prefix has matched, which is several times faster than
-    checking it at every position. ``\\w`` is ASCII only in the JVM.
+    The pattern starts with a character class, which is much faster than checking the left edge
+    at every position. ``\\w`` is ASCII only in the JVM.
     """
-    return rf"(?:{'|'.join(prefixes)})(?<!\w...)[0-9]++(?!\w)"
+    initials = "".join(prefix[0] for prefix in prefixes)
+    return rf"[{initials}](?<!\w.)..(?<={'|'.join(prefixes)})[0-9]++(?!\w)"
 
 
 IDENTIFIER = identifier_pattern(CLAIM_PREFIX, POLICY_PREFIX)

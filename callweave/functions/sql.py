@@ -19,13 +19,13 @@ def register_sql_functions(spark: SparkSession, cues: Cues = DEFAULT_CUES) -> No
         f"WHEN text RLIKE {_literal(cue(phrases))} THEN {_literal(label)}"
         for label, phrases in cues.intents
     )
+    spoken = f"array_distinct(regexp_extract_all(text, {_literal(IDENTIFIER)}, 0))"
     definitions = {
         "intent_of(text STRING) RETURNS STRING": (
             f"CASE {intent_rules} WHEN text IS NOT NULL THEN {_literal(cues.default_intent)} END"
         ),
         "count_identifiers(prefix STRING, text STRING) RETURNS INT": (
-            f"array_size(filter(array_distinct(regexp_extract_all(text, {_literal(IDENTIFIER)}, 0)),"
-            " identifier -> startswith(identifier, prefix)))"
+            f"array_size(filter({spoken}, identifier -> startswith(identifier, prefix)))"
         ),
     }
     for signature, body in definitions.items():

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callweave.functions.cues import DEFAULT_CUES, Cues
-from callweave.functions.identifiers import IDENTIFIER, identifiers
-from callweave.functions.text import cue
+from callweave.functions.identifiers import identifiers
+from callweave.functions.text import has_cue
 from callweave.functions.values import bind
 
 SUMMARY_SENTENCES = 3
@@ -24,53 +24,30 @@ def summary(
     length: int = SUMMARY_SENTENCES,
 ) -> Column:
     """The most telling sentences in their original order, then any identifier that they lack."""
-    ranked = F.sort_array(
-        F.transform(
-            call_sentences,
-            lambda sentence, position: F.struct(
-                (-_salience(sentence, cues)).alias("rank"),
-                sentence.alias("sentence"),
-                position.alias("position"),
-            ),
-        )
-    )
-    best = F.slice(bind(ranked, _repeats_last), 1, length)
-    return bind(
-        F.sort_array(best["place"])["sentence"],
-        lambda kept: F.array_join(
-            F.concat(
-                kept, F.array_except(spoken_identifiers, identifiers(F.array_join(kept, " ")))
-            ),
-            " ",
-        ),
+
+    def ranked(sentence: Column, position: Column) -> Column:
+        place = F.struct(position.alias("position"), sentence.alias("sentence"))
+        return F.struct((-_salience(sentence, cues)).alias("rank"), place.alias("place"))
+
+    def with_missing_identifiers(kept: Column) -> Column:
+        missing = F.array_except(spoken_identifiers, identifiers(F.array_join(kept, " ")))
+        return F.array_join(F.concat(kept, missing), " ")
+
+    # A sentence is quoted twice only if the call has too few different ones.
+    candidates = bind(
+        F.array_distinct(call_sentences),
+        lambda fresh: F.when(F.array_size(fresh) >= length, fresh).otherwise(call_sentences),
     )
+    best = F.slice(F.sort_array(F.transform(candidates, ranked)), 1, length)
+    return bind(F.sort_array(best["place"])["sentence"], with_missing_identifiers)
 
 
 def _salience(sentence: Column, cues: Cues) -> Column:
     intent_phrases = [phrase for _, phrases in cues.intents for phrase in phrases]
-    reason = cue([*cues.purpose_verb, *cues.issue, *intent_phrases])
-    outcome = cue([*cues.resolution, *cues.settled, *cues.promise])
+    reason = has_cue(sentence, [*cues.purpose_verb, *cues.issue, *intent_phrases])
+    outcome = has_cue(sentence, [*cues.resolution, *cues.settled, *cues.promise])
+    courtesy = has_cue(sentence, [*_COURTESIES, *cues.care, *cues.closing])
     content = (
-        F.when(sentence.endswith("?"), F.when(sentence.rlike(reason), 1).otherwise(-1))
-        .when(sentence.rlike(reason) | sentence.rlike(outcome), 3)
-        .when(sentence.rlike(IDENTIFIER), 0.25)
-        .when(sentence.rlike(cue([*_COURTESIES, *cues.care, *cues.closing])), -1)
-        .otherwise(0)
+        F.when(sentence.endswith("?"), -1).when(reason | outcome, 2).when(courtesy, -1).otherwise(0)
     )
     return content + F.least(F.length(sentence) / _FULL_LENGTH, F.lit(1.0))
-
-
-def _repeats_last(ranked: Column) -> Column:
-    """Move each sentence that equals its neighbour in the ranking behind all the fresh ones."""
-    return F.sort_array(
-        F.transform(
-            ranked,
-            lambda entry, rank: F.struct(
-                entry["sentence"].eqNullSafe(F.get(ranked, rank - 1)["sentence"]).alias("repeat"),
-                rank.alias("rank"),
-                F.struct(
-                    entry["position"].alias("position"), entry["sentence"].alias("sentence")
-                ).alias("place"),
-            ),
-        )
-    )

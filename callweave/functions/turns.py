@@ -24,7 +24,8 @@ _NAME_LINES = (
 )
 _OPENING_HEADER = rf"\A{_NAME_LINES}"
 _HEADER_ANYWHERE = rf"(?dm)^{_NAME_LINES}"
-_TRANSCRIPT_TURN = rf"(?=[^ \t\r\n])(?:(\p{{L}}++):{_PAD})?{_REST_OF_LINE}"
+_LABEL = r"\A\p{L}++:"
+_FIRST_LABEL = rf"(?dm)^{_PAD}(\p{{L}}++):"
 _WRITTEN_TURN = rf"(?dm)^{_PAD}\*?+ *+(\p{{L}}++) *+:([^\n]*+)"
 _NAME_WORD = r"\p{Lu}[\p{L}'-]*+"
 
@@ -33,34 +34,35 @@ def turns(conversation: Column) -> Column:
     """One ``(label, by_representative, utterance)`` per non-empty line after any name header.
 
     Whoever has the first ``Name:`` label is the representative. Unlabelled lines alternate,
-    starting with the representative. ``label`` is empty on those lines.
+    starting with the representative. ``label`` is null on those lines.
     """
 
-    def attribute(labels: Column, utterances: Column) -> Column:
+    def attribute(body: Column) -> Column:
+        lines = F.array_remove(F.transform(F.split(body, "\n"), unpadded), "")
         return bind(
-            F.get(F.array_remove(labels, ""), 0),
+            F.when(body.contains(":"), F.regexp_extract(body, _FIRST_LABEL, 1)),
             lambda first_label: F.transform(
-                utterances,
-                lambda utterance, index: _turn(labels[index], first_label, index, utterance),
+                lines, lambda line, index: _turn(line, index, first_label)
             ),
         )
 
-    return bind(
-        F.regexp_replace(conversation, _OPENING_HEADER, ""),
-        lambda body: bind(
-            matches(body, _TRANSCRIPT_TURN, 1),
-            lambda labels: attribute(labels, matches(body, _TRANSCRIPT_TURN, 2)),
-        ),
-    )
+    has_header = conversation.rlike(_OPENING_HEADER)
+    without_header = F.regexp_replace(conversation, _OPENING_HEADER, "")
+    return bind(F.when(has_header, without_header).otherwise(conversation), attribute)
 
 
-def _turn(label: Column, first_label: Column, index: Column, utterance: Column) -> Column:
-    by_representative = F.when(label == "", index % 2 == 0).otherwise(label == first_label)
-    return F.struct(
-        label.alias("label"),
-        by_representative.alias("by_representative"),
-        utterance.alias("utterance"),
-    )
+def _turn(line: Column, index: Column, first_label: Column) -> Column:
+    def turn(label: Column, by_representative: Column, utterance: Column) -> Column:
+        return F.struct(
+            label.alias("label"),
+            by_representative.alias("by_representative"),
+            utterance.alias("utterance"),
+        )
+
+    label = F.substring_index(line, ":", 1)
+    labelled = turn(label, label == first_label, unpadded(F.substr(line, F.length(label) + 2)))
+    unlabelled = turn(F.lit(None), index % 2 == 0, line)
+    return F.when((first_label != "") & line.rlike(_LABEL), labelled).otherwise(unlabelled)
 
 
 def representative_utterances(call_turns: Column) -> Column:

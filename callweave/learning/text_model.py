@@ -72,7 +72,9 @@ class TextModel:
 
     @staticmethod
     def _fit_classes(examples: DataFrame, penalty: float) -> list[Transformer]:
-        classes = sorted(row.label for row in examples.select("label").distinct().take(MAX_CLASSES + 1))
+        classes = sorted(
+            row.label for row in examples.select("label").distinct().take(MAX_CLASSES + 1)
+        )
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"Cannot learn more than {MAX_CLASSES} different labels.")
         class_no = F.array_position(F.lit(classes), F.col("label")) - 1

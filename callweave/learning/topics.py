@@ -56,7 +56,7 @@ def _fit(transcripts: DataFrame, topics: int) -> PipelineModel | None:
         vectorizer,
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topics, maxIter=15, seed=1),
+        KMeans(k=topics, maxIter=15, seed=1, solver="row"),
     ]
     return Pipeline(stages=stages).fit(transcripts)
 

@@ -59,7 +59,9 @@ def reconcile(raw: DataFrame, dialogues: DataFrame, enriched: DataFrame) -> Data
         "surplus_enriched": "sum(greatest(enriched_rows - dialogue_rows, 0))",
         "in_step": "bool_and(raw_rows = dialogue_rows AND dialogue_rows = enriched_rows)",
     }
-    return copies.groupBy("datetime").agg(*[F.expr(sql).alias(name) for name, sql in totals.items()])
+    return copies.groupBy("datetime").agg(
+        *[F.expr(sql).alias(name) for name, sql in totals.items()]
+    )
 
 
 def feed_profile(raw_calls: DataFrame) -> DataFrame:

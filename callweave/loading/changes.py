@@ -13,6 +13,7 @@ from callweave.functions.values import name_too_long
 from callweave.loading.enrichers import Enricher, dialogue_rows, enriched_rows
 from callweave.loading.loader import SOURCE_VERSION, derive_stages
 from callweave.loading.store import RUN, CallStore, as_rejects, fingerprinted
+from callweave.operators.skew import fits_broadcast
 from callweave.operators.versions import newest
 from callweave.sources.call_files import NAME_TOO_LONG
 from callweave.sources.table import Table
@@ -38,7 +39,7 @@ def merge_changes(store: CallStore, changes: DataFrame, enricher: Enricher | Non
 
     run, names = store.next_run(), winners.select("audiofile")
     upserts = winners.where("change_kind = 'upsert'").withColumn("load_run", F.lit(run))
-    upserts = _with_origin(upserts, store.raw if enricher is None else store.enriched)
+    upserts = _with_origin(upserts, store.raw)
     store.raw.merge(names, fingerprinted(upserts, "load_run", "change_id", "origin"), {RUN: run})
     if enricher is not None:
         for source, target, build in (
@@ -77,11 +78,18 @@ def _unapplied_winners(store: CallStore, changes: DataFrame) -> DataFrame:
     )
 
 
-def _with_origin(upserts: DataFrame, table: Table) -> DataFrame:
-    known = table.read().select(_name_column(table)).toDF("audiofile").distinct()
-    return upserts.join(known.withColumn("origin", F.lit("updated")), "audiofile", "left").fillna(
-        {"origin": "inserted"}
+def _with_origin(upserts: DataFrame, raw: Table) -> DataFrame:
+    """Mark upserts ``updated`` or ``inserted``. One already applied to ``raw`` keeps its mark."""
+    names, stored = upserts.select("audiofile"), raw.read()
+    if fits_broadcast(names):
+        stored = stored.join(F.broadcast(names), "audiofile", "left_semi")
+    known = stored.groupBy("audiofile").agg(F.max(F.struct("change_id", "origin")).alias("known"))
+    origin = (
+        F.when(F.isnull("known"), "inserted")
+        .when(F.col("known.change_id") == F.col("change_id"), F.col("known.origin"))
+        .otherwise("updated")
     )
+    return upserts.join(known, "audiofile", "left").withColumn("origin", origin)
 
 
 def _name_column(table: Table) -> str:

@@ -120,8 +120,8 @@ class ReplayEnricher:
     log: DataFrame
 
     def add_dialogue(self, calls: DataFrame) -> DataFrame:
-        answered = self._with_answers(calls, ["dialogue"])
-        return answered.withColumn("extracted_info", F.col("answers.dialogue_reply")).drop("answers")
+        dialogue = F.col("answers.dialogue_reply").alias("extracted_info")
+        return self._with_answers(calls, ["dialogue"]).select(*calls.columns, dialogue)
 
     def add_findings(self, dialogues: DataFrame) -> DataFrame:
         answered = self._with_answers(dialogues, MODEL_TASKS)

@@ -61,7 +61,9 @@ def components(
             break
         merged = checkpoint(_merge_neighbours(links, link_count, pass_no, links_per_chunk))
         merges.append(merged)
-        links = checkpoint(_rename(checkpoint(_rename(links, "low", merged)), "high", merged)
+        half_renamed = checkpoint(_rename(links, "low", merged))
+        links = checkpoint(
+            _rename(half_renamed, "high", merged)
             .where("low <> high")
             .selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
             .distinct()

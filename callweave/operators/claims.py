@@ -20,7 +20,8 @@ from callweave.workspace import checkpoint
 def _calls_about(calls: DataFrame, identifier: str, *fields: str) -> DataFrame:
     """The dated calls that quote an ``identifier``, with ``fields`` in place of the transcript."""
     dated = calls.where("datetime IS NOT NULL").select("audiofile", "datetime", "conversation")
-    quoting = computed_once(with_call_fields(dated, identifier)).where(F.col(identifier) != NOT_FOUND)
+    searched = computed_once(with_call_fields(dated, identifier))
+    quoting = searched.where(F.col(identifier) != NOT_FOUND)
     return with_call_fields(quoting, *fields).select("audiofile", identifier, "datetime", *fields)
 
 
@@ -53,13 +54,14 @@ def follow_up_calls(calls: DataFrame, within_days: int = 7) -> DataFrame:
     """Whether each call's policy rang again soon, set against whether the call seemed resolved."""
     about_policy = checkpoint(_calls_about(calls, "policy_number", "resolved"))
     days = _calendar("policy_number")
+    soon_after = F.sum("count").over(days.rangeBetween(1, within_days))
     later = (
         about_policy.groupBy("policy_number", "datetime")
         .count()
         .select(
             "policy_number",
             "datetime",
-            F.zeroifnull(F.sum("count").over(days.rangeBetween(1, within_days))).alias("later_calls"),
+            F.zeroifnull(soon_after).alias("later_calls"),
             F.lead("datetime").over(days).alias("next_call_date"),
         )
     )

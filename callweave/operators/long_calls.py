@@ -57,7 +57,9 @@ def summarize_and_score(
     summaries = reduce(DataFrame.unionByName, levels).where("finished")
 
     summary = F.col("text")
-    lost = F.array_except(distinct_identifiers(F.col("conversation")), distinct_identifiers(summary))
+    lost = F.array_except(
+        distinct_identifiers(F.col("conversation")), distinct_identifiers(summary)
+    )
     findings = summaries.join(_mean_sentiments(answers), "text_id")
     return lookup_join(keyed, findings, ["text_id"]).select(
         *calls.columns,

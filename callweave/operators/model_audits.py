@@ -66,7 +66,9 @@ def summary_faithfulness(raw_calls: DataFrame, log: DataFrame) -> DataFrame:
     is_spoken, is_written = F.col("spoken"), F.isnotnull("reply_id")
 
     def listed(condition: Column) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.when(condition, F.col("identifier")))), ",")
+        return F.array_join(
+            F.sort_array(F.collect_list(F.when(condition, F.col("identifier")))), ","
+        )
 
     return (
         spoken.unionByName(written, allowMissingColumns=True)

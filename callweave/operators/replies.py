@@ -142,7 +142,9 @@ class LogReplay:
         # Spark applies the bound in every task before the shuffle, so a busy name stays small.
         self._tries = checkpoint(
             task_replies(log.where("audiofile IS NOT NULL"), task)
-            .select("audiofile", "reply_id", "reply", F.row_number().over(in_order).alias("attempt"))
+            .select(
+                "audiofile", "reply_id", "reply", F.row_number().over(in_order).alias("attempt")
+            )
             .where(F.col("attempt") <= max_attempts + 1)
             .withColumn("can_retry", F.lead("reply_id").over(in_order).isNotNull())
         )

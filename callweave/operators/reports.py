@@ -10,7 +10,7 @@ from callweave.functions.values import usable_duration
 from callweave.operators.projection import computed_once
 from callweave.operators.rules import intent, with_call_fields
 from callweave.operators.sentiment import Lexicon
-from callweave.operators.skew import lookup_join, number_rows
+from callweave.operators.skew import lookup_join
 from callweave.sources.table import KeyedTable
 from callweave.workspace import checkpoint
 
@@ -114,7 +114,8 @@ def dashboard_totals(calls: DataFrame, details: DataFrame) -> DataFrame:
     }
     return (
         details.join(calls.select("audiofile", "datetime"), "audiofile")
-        .withColumns({name: F.coalesce(value, F.lit("unknown")) for name, value in dimensions.items()})
+        .withColumns(dimensions)
+        .fillna("unknown", list(dimensions))
         .cube(*dimensions)
         .agg(
             F.count("*").alias("calls"),
@@ -142,18 +143,17 @@ def surges(
     )
     days_known = F.datediff("datetime", daily.select(F.min("datetime")).scalar())
     recent = F.when(days_known >= baseline_days, F.zeroifnull(F.sum("calls").over(days_before)))
+    surge = f"calls >= {least_calls} AND calls * {baseline_days} > recent * {factor}"
     return daily.withColumn("recent", recent).selectExpr(
-        "datetime",
-        "call_intent",
-        "calls",
-        f"recent / {baseline_days} AS baseline",
-        f"(calls >= {least_calls} AND calls * {baseline_days} > recent * {factor}) IS TRUE AS surge",
+        *daily.columns, f"recent / {baseline_days} AS baseline", f"({surge}) IS TRUE AS surge"
     )
 
 
 def duration_quantiles(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Typical and long handling times per intent and overall, to a rank error of 1 / accuracy."""
-    timed = calls.where(F.isnotnull("conversation") & usable_duration(F.col("duration")).isNotNull())
+    timed = calls.where(
+        F.isnotnull("conversation") & usable_duration(F.col("duration")).isNotNull()
+    )
     return (
         timed.select(intent(F.col("conversation")).alias("call_intent"), "duration")
         .rollup("call_intent")

@@ -39,7 +39,7 @@ def explode_turns(calls: DataFrame, column: str = "conversation") -> DataFrame:
     return exploded.select(
         *kept,
         (F.col("_no") + 1).alias("turn_no"),
-        F.nullif("_turn.label", F.lit("")).alias("label"),
+        "_turn.label",
         role.alias("speaker_role"),
         "_turn.utterance",
     )
@@ -133,7 +133,7 @@ def _customer_findings(cues: Cues) -> dict[str, Column]:
     return {
         "customer_name": turns.customer_name(F.col("transcript"), lines, F.col("turns")),
         "issue": text.first_match(lines, text.line_with_cue(cues.issue)),
-        "purpose_of_call": F.rtrim(text.first_match(lines, purpose, 1), F.lit(".!?")),
+        "purpose_of_call": F.rtrim(text.first_match(lines, purpose, 1), F.lit(text.SENTENCE_ENDS)),
         "response_mode": text.first_cued_label(lines, cues.channels, cues.default_channel),
     }
 

@@ -16,16 +16,30 @@ ROWS_PER_SLICE = 100_000
 # half a megabyte. Any other key holds under a ten-thousandth of the rows and is handled unsplit.
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 10_000
+MAX_BROADCAST_BYTES = 64 << 20
+_SAMPLED_PER_SLICE = 200
 
 
 class HotKeys:
-    """The keys of ``rows`` that are too large for one task, found by a pass over the keys alone."""
+    """The keys of ``rows`` that are too large for one task, found by a pass over the keys alone.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE):
+    Unless ``exact`` sizes are needed they are estimated from a sample, which keeps the shuffle of
+    this pass tiny. The estimate only decides how finely a key is cut, never what the result is.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        rows_per_slice: int = ROWS_PER_SLICE,
+        exact: bool = False,
+    ):
         self._key = digest(*keys)
+        one_in = 1 if exact else max(1, rows_per_slice // _SAMPLED_PER_SLICE)
+        counted = rows.select(*keys).sample(1 / one_in, seed=0) if one_in > 1 else rows
         largest = (
-            rows.groupBy(self._key.alias("hot_key"))
-            .agg(F.count("*").alias("hot_rows"))
+            counted.groupBy(self._key.alias("hot_key"))
+            .agg(F.expr(f"count(*) * {one_in} AS hot_rows"))
             .where(f"hot_rows > {rows_per_slice}")
             .orderBy(F.desc("hot_rows"))
             .take(MAX_HOT_KEYS)
@@ -78,6 +92,12 @@ def lookup_join(
     return sliced.join(hot.replicate(lookup), [*keys, "slice_no"], how).drop("slice_no")
 
 
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``rows``, measured and not estimated, are small enough to copy to every executor."""
+    size = rows.selectExpr("sum(32 + octet_length(to_json(struct(*))))").first()[0]
+    return (size or 0) <= max_bytes
+
+
 def repeat_rows(rows: DataFrame, copies: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, spreading big counts over tasks."""
     return (

@@ -22,7 +22,9 @@ def most_negative_unrated(
 ) -> DataFrame:
     """Each representative's most negative calls that nobody has rated yet."""
     unrated = calls.join(reviews.select("audiofile").distinct(), "audiofile", "left_anti")
-    scored = lexicon.score(unrated).select("audiofile", "datetime", "conversation", "call_sentiment")
+    scored = lexicon.score(unrated).select(
+        "audiofile", "datetime", "conversation", "call_sentiment"
+    )
     negative = computed_once(scored).where("call_sentiment < 0")
     named = with_call_fields(negative, "representative", "call_quality").drop("conversation")
     worst_first = Window.partitionBy("representative").orderBy("call_sentiment", "audiofile")

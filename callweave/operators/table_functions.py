@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callweave.functions.identifiers import IDENTIFIER
 from callweave.functions.prompts import DIALOGUE_PROMPT, Prompt
+from callweave.functions.values import digest
 from callweave.operators.skew import ROWS_PER_SLICE, HotKeys
 
-# A partition function is handed at most this many texts at once, which bounds a task's memory.
+# The texts of a hot partition are handed over this many at a time, to bound a task's memory.
 MAX_ROWS_PER_CALL = 10_000
 
 
@@ -85,16 +86,17 @@ class PartitionFunction:
 
             def eval(self, row):
                 self.held.append(row)
-                # A partition whose size comes with its rows need not be held to the end.
-                if len(self.held) >= MAX_ROWS_PER_CALL and "partition_rows" in row:
+                # The rows of a hot partition bring its size along, so they need not all be held.
+                if len(self.held) >= MAX_ROWS_PER_CALL and getattr(row, "hot_rows", None):
                     yield from self.terminate()
 
             def terminate(self):
                 held, self.held = self.held, []
-                built = build([row[text_column] for row in held]) if held else []
-                for row, values in zip(held, built, strict=True):
-                    size = row["partition_rows"] if "partition_rows" in row else len(held)
-                    yield (*[row[name] for name in passed_names], size, *values)
+                if held:
+                    size = getattr(held[0], "hot_rows", None) or len(held)
+                    built = build([row[text_column] for row in held])
+                    for row, values in zip(held, built, strict=True):
+                        yield (*[row[name] for name in passed_names], size, *values)
 
         added = StructType.fromDDL(f"partition_rows BIGINT, {returns}")
         schema = StructType([*passes.toNullable().fields, *added.fields])
@@ -107,13 +109,11 @@ class PartitionFunction:
 
         ``partition_rows`` is still the size of the whole partition.
         """
-        hot = HotKeys(rows, partition_by, rows_per_slice)
-        keys = [*partition_by, "slice_no"]
-        size = F.coalesce("hot_rows", F.count("*").over(Window.partitionBy(*keys)))
-        sized = hot.slice(rows).withColumn("partition_rows", size).drop("hot_rows")
+        keyed = rows.withColumn("partition_id", digest(*partition_by))
         return rows.sparkSession.sql(
-            f"SELECT * FROM {_quoted(self.name)}(TABLE({{rows}}) PARTITION BY ({_quoted(*keys)}))",
-            rows=sized,
+            f"SELECT * FROM {_quoted(self.name)}"
+            "(TABLE({rows}) PARTITION BY (partition_id, slice_no))",
+            rows=HotKeys(keyed, ["partition_id"], rows_per_slice, exact=True).slice(keyed),
         )
 
 

@@ -45,7 +45,9 @@ def common_customer_phrases(calls: DataFrame, length: int = 3, one_in: int = 500
     said = calls.select(F.explode(customer_utterances(turns(F.col("conversation")))).alias("text"))
     phrase = F.explode(bind(words(F.col("text")), lambda spoken: phrases(spoken, length)))
     counts = checkpoint(
-        said.select(phrase.alias("phrase")).groupBy("phrase").agg(F.count("*").alias("count_estimate"))
+        said.select(phrase.alias("phrase"))
+        .groupBy("phrase")
+        .agg(F.count("*").alias("count_estimate"))
     )
     total = counts.select(F.sum("count_estimate")).scalar()
     return counts.withColumn("total_phrases", total).where(

@@ -49,7 +49,9 @@ def learn_promoter_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_speaker_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who says each sentence of the transcripts without line breaks, and of held-out samples."""
     samples = read_input(spark, data_dir, "speaker_samples")
-    return speakers.sentence_roles(_calls(spark, data_dir), samples, new_folder(spark, "role-model"))
+    return speakers.sentence_roles(
+        _calls(spark, data_dir), samples, new_folder(spark, "role-model")
+    )
 
 
 def label_run_on_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,13 @@ def representative_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intent_quality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals of the model's records by month, intent and quality, with subtotals."""
-    shown = ("call_intent", "call_quality", "first_call_resolution", "promoter_score", "claim_number")
+    shown = (
+        "call_intent",
+        "call_quality",
+        "first_call_resolution",
+        "promoter_score",
+        "claim_number",
+    )
     details = typed_details(read_input(spark, data_dir, "model_replies"), shown)
     calls = latest_versions(read_input(spark, data_dir, "raw_calls"))
     return reports.dashboard_totals(calls, details)

@@ -11,6 +11,7 @@ from pathlib import Path
 
 from callweave.functions.prompts import DIALOGUE_PROMPT, EXTRACTION_PROMPT, SUMMARY_PROMPT
 
+_FOLDER = Path(__file__).parent
 _WORDING = {
     "dialogue_head": DIALOGUE_PROMPT.head,
     "dialogue_tail": DIALOGUE_PROMPT.tail,
@@ -20,7 +21,12 @@ _WORDING = {
 }
 
 
-def statement(name: str, folder: Path = Path(__file__).parent) -> str:
+def stated_results() -> set[str]:
+    """The names of all statements."""
+    return {file.stem for file in _FOLDER.glob("*.sql")}
+
+
+def statement(name: str, folder: Path = _FOLDER) -> str:
     """The complete SQL of ``name.sql`` in ``folder``."""
     text = (folder / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda used: _expanded(used[1]), text)

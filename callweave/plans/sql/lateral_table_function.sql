@@ -3,7 +3,8 @@ WITH texts AS (
     FROM (SELECT DISTINCT conversation FROM raw_calls)
 ), tokens AS (
     SELECT *,
-        1 - length(token) + sum(length(token)) OVER (PARTITION BY text_id ORDER BY place) AS start_at
+        1 - length(token) + sum(length(token)) OVER (PARTITION BY text_id ORDER BY place)
+            AS start_at
     FROM (SELECT text_id, unnest(parts) AS token, generate_subscripts(parts, 1) AS place FROM texts)
 ), mentions AS (
     SELECT *, row_number() OVER (PARTITION BY text_id ORDER BY place) AS mention_no

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
 from callweave.operators.projection import conform
-from callweave.operators.skew import lookup_join
+from callweave.operators.skew import fits_broadcast, lookup_join
 from callweave.sources.filesystem import Location
 
 Progress = Mapping[str, int]
@@ -98,20 +98,26 @@ class Table:
 
         Only the key columns of the whole table are read, and only files with a match are rewritten.
         """
-        current = self.version()
+        current, on = self.version(), keys.columns
+        marks = keys.distinct().withColumn("matched", F.lit(True))
+        few = fits_broadcast(keys)
+
+        def marked(stored: DataFrame) -> DataFrame:
+            if few:
+                return stored.join(F.broadcast(marks), on, "left")
+            return lookup_join(stored, marks, on)
+
         file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
+        # One short row per file, which is no more than Spark itself holds to plan the scan.
         files = (
-            self._scan(current.parts, file)
-            .groupBy("file", *keys.columns)
-            .count()
-            .join(keys.distinct().withColumn("matched", F.lit(True)), keys.columns, "left")
+            marked(self._scan(current.parts, file))
             .groupBy("file")
-            .agg(F.sum("count").alias("rows"), F.count("matched").alias("matches"))
+            .agg(F.count("*").alias("rows"), F.count("matched").alias("matches"))
             .collect()
         )
         untouched = {file.file: file.rows for file in files if not file.matches}
         touched = self._scan(file.file for file in files if file.matches)
-        survivors = lookup_join(touched, keys, keys.columns, "left_anti")
+        survivors = marked(touched).where("matched IS NULL").drop("matched")
         self._write(current, untouched, survivors.unionByName(conform(rows, self.schema)), progress)
 
     @cached_property

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -69,15 +69,15 @@ class Outages:
     def follow(self, log: DataFrame, run: Run) -> StreamingQuery:
         """Update the stored bursts after each batch of ``log``."""
         errors = log.where(F.col("error_code").isin(*SERVICE_ERRORS)).select(
-            "task_name", "requested_at", self._slot("requested_at").alias("slot"), "reply_id", "audiofile"
+            "task_name", "requested_at", "reply_id", "audiofile"
         )
-        return run.for_each_batch(errors, self._add)
+        return run.for_each_batch(errors.withColumn("slot", self._slot("requested_at")), self._add)
 
     def read(self, least_errors: int = 2) -> DataFrame:
         """The bursts so far. A lone error is stored, as it may grow, but is not an outage."""
         return self._bursts.read().where(F.col("errors") >= least_errors)
 
-    def _slot(self, moment: str):
+    def _slot(self, moment: str) -> Column:
         return time_slot(F.col(moment), self._gap_seconds)
 
     def _add(self, errors: DataFrame, receipt: Progress) -> None:

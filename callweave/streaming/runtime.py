@@ -50,7 +50,10 @@ class Run:
         return self._start(stream, stream.writeStream.format("parquet").option("path", path))
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, Progress], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, Progress], object],
+        mode: str = "append",
     ) -> StreamingQuery:
         """Call ``handle(batch, receipt)``. A batch that is replayed comes with the same receipt."""
 

@@ -33,7 +33,19 @@ PHRASES = (
     "|POL3-CLM1|</transcript>|</con>|</question>|{x} %s \\n|\"quoted\", text|$1|\u00a0|\u2028|\x85"
 ).split("|")
 JOINTS = (" ", " ", " ", ". ", ". ", "!  ", "? ", "... ", ".", ", ", "\t", ". \t", "\r", "")
-LABELS = ("", "", "", "Ana: ", "Bo:", "Ana :", "ana: ", "Émile:\t", "A1: ", "Customer: ", "* Ana : ")
+LABELS = (
+    "",
+    "",
+    "",
+    "Ana: ",
+    "Bo:",
+    "Ana :",
+    "ana: ",
+    "Émile:\t",
+    "A1: ",
+    "Customer: ",
+    "* Ana : ",
+)
 HEADERS = (
     "Representative: Ana Berg\nCustomer: Bo Lind\n\n",
     " Representative:Ana \r\n\tCustomer:  Bo  Lind\r\n \r\n",
@@ -65,20 +77,33 @@ DETAIL_VALUES = {
 }
 INTENTS = ("File Claim", "Claim Status", "file claim", None)
 DURATIONS = (None, 0.0, -0.0, -1.0, 12.5, 12.5, 300.0, 86399.0, float("nan"), float("inf"))
-WORDS = {"good": 2, "bad": -2, "happy": 3, "sorry": -1, "problem": -1, "no": -1, "é": 1, "issue": -3}
+WORDS = {
+    "good": 2,
+    "bad": -2,
+    "happy": 3,
+    "sorry": -1,
+    "problem": -1,
+    "no": -1,
+    "é": 1,
+    "issue": -3,
+}
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write all input tables to ``folder``; those not given are empty. Needs a running session."""
     for name, columns in INPUT_TABLES.items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
 class AwkwardTables(random.Random):
     """Makes the same tables for the same seed."""
 
+    _name_count = 100
+
     def tables(self, calls: int = 1500) -> dict[str, list[dict]]:
         self._name_count = calls // 2
         return {
@@ -103,7 +128,9 @@ class AwkwardTables(random.Random):
         return (self.choice(HEADERS) if self.random() < 0.2 else "") + "".join(lines)
 
     def _utterance(self) -> str:
-        return "".join(self.choice(PHRASES) + self.choice(JOINTS) for _ in range(self.randint(0, 9)))
+        return "".join(
+            self.choice(PHRASES) + self.choice(JOINTS) for _ in range(self.randint(0, 9))
+        )
 
     def _name(self) -> str | None:
         ordinary = f"call_{self.randrange(self._name_count)}.wav"
@@ -112,11 +139,15 @@ class AwkwardTables(random.Random):
     def _moment(self) -> datetime:
         """Instants that often coincide or lie just on and just off a round interval."""
         day = self.choice([(1, 31), (2, 1), (3, 9), (4, 14), (4, 15), (6, 1)])
-        offset = timedelta(minutes=10 * self.randrange(40), microseconds=self.choice([0, 0, 0, 1, -1]))
+        offset = timedelta(
+            minutes=10 * self.randrange(40), microseconds=self.choice([0, 0, 0, 1, -1])
+        )
         return datetime(2025, *day) + offset
 
     def _call(self) -> dict:
-        day = date(2025, 1, 1) + timedelta(self.choice([self.randrange(120), self.randrange(120), 60]))
+        day = date(2025, 1, 1) + timedelta(
+            self.choice([self.randrange(120), self.randrange(120), 60])
+        )
         return {
             "datetime": day if self.random() < 0.95 else None,
             "audiofile": self._name(),
@@ -142,7 +173,9 @@ class AwkwardTables(random.Random):
             return self.choice(ODD_JSON)
         wrong_kinds = (None, True, 3, [], {"a": 1})
         record = {
-            key: self.choice(DETAIL_VALUES.get(key, ("x", "")) if self.random() < 0.9 else wrong_kinds)
+            key: self.choice(
+                DETAIL_VALUES.get(key, ("x", "")) if self.random() < 0.9 else wrong_kinds
+            )
             for key in [*DETAIL_KEYS, "issue", "a.b"]
             if self.random() < 0.9
         }
@@ -155,9 +188,14 @@ class AwkwardTables(random.Random):
             "dialogue": self.choice(["", "Sure, here it is:\n\n"]) + (self.transcript() or ""),
             "details": self._details(),
             "summary": self._utterance(),
-            "sentiment": self.choice(["0.5", " -1\n", "\v2\f", "1e-1", "+1", ".5", "5.", "NaN", ""]),
+            "sentiment": self.choice(
+                ["0.5", " -1\n", "\v2\f", "1e-1", "+1", ".5", "5.", "NaN", ""]
+            ),
         }[task]
-        usage = {"prompt_tokens": self.choice([None, 2**31 - 1]), "reply_tokens": self.choice([None, 7])}
+        usage = {
+            "prompt_tokens": self.choice([None, 2**31 - 1]),
+            "reply_tokens": self.choice([None, 7]),
+        }
         return {
             "reply_id": reply_id - 5,
             "audiofile": self._name() if self.random() < 0.95 else "unknown.wav",
@@ -194,10 +232,8 @@ class AwkwardTables(random.Random):
         return {"sample_id": sample_id, "sentence": sentence, "role_label": role}
 
     def csv_text(self, records: int) -> str:
-        header = self.choices(
-            [CALL_COLUMNS, [name.upper() for name in CALL_COLUMNS], [*CALL_COLUMNS, ""], ["a,b", "c"]],
-            [5, 5, 1, 1],
-        )[0]
+        right_headers = [CALL_COLUMNS, [name.upper() for name in CALL_COLUMNS]]
+        header = self.choices([*right_headers, [*CALL_COLUMNS, ""], ["a,b", "c"]], [5, 5, 1, 1])[0]
         lines = [header] + [self._csv_fields() for _ in range(records)]
         line_ends = self.choice([["\n"], ["\r\n"], ["\n", "\r\n", "\n\n", "\r\n\r\n"]])
         text = "".join(",".join(map(self._quoted, line)) + self.choice(line_ends) for line in lines)
@@ -213,7 +249,9 @@ class AwkwardTables(random.Random):
             self.choice(["", " ", "C:\\audio\\", "#1", "null", '"', "\\N"]),
             self.choice(odd_durations) if self.random() < 0.2 else self.choice(["7", "-1.50"]),
         ]
-        return self.choices([fields, fields[:4], [*fields, ""], [" "], [""] * 5], [20, 1, 1, 1, 1])[0]
+        return self.choices(
+            [fields, fields[:4], [*fields, ""], [" "], [""] * 5], [20, 1, 1, 1, 1]
+        )[0]
 
     def _quoted(self, field: str) -> str:
         needs_quotes = any(mark in field for mark in ',"\r\n') or self.random() < 0.2
@@ -221,7 +259,14 @@ class AwkwardTables(random.Random):
 
     def _landing_files(self) -> list[dict]:
         texts = {f"calls_{n}.csv": self.csv_text(self.choice([0, 1, 5, 40])) for n in range(24)}
-        odd_names = ("süd 100%.csv", "a+b%20[1]{x}*#?.csv", "x=1.csv", "_a.csv", ".b.csv", "c:d.csv")
+        odd_names = (
+            "süd 100%.csv",
+            "a+b%20[1]{x}*#?.csv",
+            "x=1.csv",
+            "_a.csv",
+            ".b.csv",
+            "c:d.csv",
+        )
         texts |= {name: ",".join(CALL_COLUMNS) + f"\n,{name},,," for name in odd_names}
         texts |= {name: self.csv_text(3) for name in ("UPPER.CSV", "calls.csv.gz", "receipt.json")}
         texts |= {"empty.csv": "", "blank.csv": "\ufeff\r\n\n", "copy.csv": texts["calls_3.csv"]}

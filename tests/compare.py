@@ -49,7 +49,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(_in_order(actual), _in_order(expected)):
         assert got.keys() == wanted.keys()
-        differing = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        differing = {
+            name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])
+        }
         assert not differing, f"{differing} in {got}"
 
 
