@@ -7,37 +7,39 @@ from pyspark.sql import functions as F
 
 from callweave.functions.values import bind
 
-# The first character of a JSON text tells its kind; anything else starts a number.
-_KIND_BY_FIRST_CHARACTER = {
-    "{": "object",
-    "[": "array",
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
+# JSON kinds by how Spark's name for a variant's type begins.
+_KINDS = {
+    "OBJE": "object",
+    "ARRA": "array",
+    "STRI": "string",
+    "BOOL": "boolean",
+    "VOID": "null",
+    "BIGI": "number",
+    "DECI": "number",
+    "DOUB": "number",
 }
 
 
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one standard JSON value without a repeated key.
+def parse_json(text: Column) -> Column:
+    """``text`` as a variant if it is exactly one standard JSON value without a repeated key.
 
     Spark's parser stops after the first value and would read ``42 calls`` as 42. So the text is
     parsed as the first element of an array whose second element must be a marker. The marker is
     the text's own hash, which the text cannot contain.
     """
     marker = F.md5(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
-    return F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == marker, F.lit(False))
+    return bind(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "string") == marker,
+            F.variant_get(pair, "$[0]", "variant"),
+        ),
+    )
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON object."""
-    return text.isNotNull() & text.rlike(r"\A[ \t\r\n]*+\{") & is_json(text)
-
-
-def parse_json(text: Column) -> Column:
-    """``text`` as a variant if all of it is one JSON value, else null."""
-    return F.when(is_json(text), F.try_parse_json(text))
+    """Whether ``text`` is exactly one JSON object. Never null."""
+    return text.rlike(r"\A[ \t\r\n]*+\{") & parse_json(text).isNotNull()
 
 
 def salvage_object(text: Column) -> Column:
@@ -48,12 +50,8 @@ def salvage_object(text: Column) -> Column:
 
 def json_kind(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null`` for a variant."""
-
-    def kind(first: Column) -> Column:
-        known = F.create_map(*[F.lit(x) for pair in _KIND_BY_FIRST_CHARACTER.items() for x in pair])
-        return F.coalesce(F.try_element_at(known, first), F.when(first.isNotNull(), "number"))
-
-    return bind(F.substring(F.to_json(value), 1, 1), kind)
+    kinds = F.create_map(*[F.lit(text) for pair in _KINDS.items() for text in pair])
+    return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 4))
 
 
 def members(value: Column) -> Column:
@@ -68,16 +66,16 @@ def key_count(value: Column) -> Column:
 
 def string_member(value: Column, key: str) -> Column:
     """The member under exactly ``key`` if it is a JSON string, else null."""
-    path = f'$["{key}"]'
-    return F.when(_member_type(value, path) == "STRING", F.try_variant_get(value, path, "string"))
+    return _member(value, key, "STRING", "string")
 
 
 def number_member(value: Column, key: str) -> Column:
     """The member under exactly ``key`` if it is a JSON number, else null."""
-    path = f'$["{key}"]'
-    is_number = _member_type(value, path).rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, F.try_variant_get(value, path, "double"))
+    return _member(value, key, "BIGINT|DECIMAL|DOUBLE", "double")
 
 
-def _member_type(value: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+def _member(value: Column, key: str, stored_types: str, result_type: str) -> Column:
+    path = f'$["{key}"]'
+    stored_type = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    fits = stored_type.rlike(rf"\A(?:{stored_types})")
+    return F.when(fits, F.try_variant_get(value, path, result_type))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -20,6 +21,7 @@ from callweave.workspace import checkpoint
 VOCABULARY_SIZE = 8_192
 MAX_CLASSES = 1_000
 
+_LEAST_EXAMPLES_PER_TASK = 1_500
 _MAX_ITERATIONS = 60
 _TOLERANCE = 1e-4
 _WORD_OR_STOP = r"\p{L}+|[.!?]"
@@ -49,6 +51,8 @@ class TextModel:
         count = examples.count()
         if not count:
             return False
+        # Every step of the optimizer is a Spark job, which nearly empty tasks only slow down.
+        examples = examples.coalesce(ceil(count / _LEAST_EXAMPLES_PER_TASK))
         vectorizer = CountVectorizer(
             inputCol="terms",
             outputCol="features",

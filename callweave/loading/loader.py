@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
@@ -28,35 +29,42 @@ SOURCE_VERSION = "source_version"
 class Delivery:
     """Calls offered to a load, parted into those that fit the tables and those that do not.
 
-    A delivery with a ``receipt``, such as a stream's batch number, is taken in only once.
+    An incremental load passes over a delivery whose ``receipt`` it has already taken in, and
+    compares any other with the stored rows unless all of it is known to be new.
     """
 
     calls: DataFrame
     rejects: DataFrame
-    receipt: Progress | None = None
+    receipt: Progress = field(default_factory=dict)
+    all_new: bool = False
 
     @classmethod
     def of_folder(cls, folder: LandingFolder) -> Delivery:
-        """The records of all CSV files in a landing folder."""
-        return cls.of_files(folder.files(CSV_SUFFIX))
+        """The records of all CSV files in a landing folder, loaded before or not."""
+        files = folder.files(CSV_SUFFIX)
+        return cls(*_parted_records(files), receipt={f"folder {files.state}": 0})
 
     @classmethod
-    def of_files(cls, files: LandedFiles, receipt: Progress | None = None) -> Delivery:
-        """The records of the given CSV files."""
-        records = call_records(files.csv_blocks())
-        accepted = F.col("outcome") == ACCEPTED
-        rejects = records.where(~accepted).selectExpr(
-            "file_name AS source", "outcome AS reason", "record"
-        )
-        return cls(records.where(accepted).select(*CALL_COLUMNS), rejects, receipt)
+    def of_new_files(cls, files: LandedFiles, receipt: Progress) -> Delivery:
+        """The records of CSV files that have just arrived."""
+        return cls(*_parted_records(files), receipt, all_new=True)
 
     @classmethod
-    def of_rows(cls, calls: DataFrame, receipt: Progress | None = None) -> Delivery:
+    def of_rows(cls, calls: DataFrame) -> Delivery:
         """Calls that are already typed. Only an over-long file name can keep one out."""
         calls = calls.select(*CALL_COLUMNS)
         too_long = name_too_long(F.col("audiofile"))
         rejects = calls.where(too_long).withColumn("reason", F.lit(NAME_TOO_LONG))
-        return cls(calls.where(~too_long), as_rejects(rejects, "calls", "reason"), receipt)
+        return cls(calls.where(~too_long), as_rejects(rejects, "calls", "reason"))
+
+
+def _parted_records(files: LandedFiles) -> tuple[DataFrame, DataFrame]:
+    records = call_records(files.csv_blocks())
+    accepted = F.col("outcome") == ACCEPTED
+    return (
+        records.where(accepted).select(*CALL_COLUMNS),
+        records.where(~accepted).selectExpr("file_name AS source", "outcome AS reason", "record"),
+    )
 
 
 @dataclass(frozen=True)
@@ -86,19 +94,20 @@ def load(
     run, only_missing = store.next_run(), mode != "append"
     raw, quarantined = ingest(store, delivery, run, only_missing)
     dialogues, enriched = derive_stages(store, enricher, run, only_missing)
-    return LoadStatus(run, raw, dialogues, enriched, quarantined)
+    status = LoadStatus(run, raw, dialogues, enriched, quarantined)
+    logging.getLogger(__name__).info("%s", status)
+    return status
 
 
 def ingest(
     store: CallStore, delivery: Delivery, run: int, only_missing: bool = False
 ) -> tuple[int, int]:
     """The first stage alone. Returns the rows added to the raw table and to the quarantine."""
-    receipt = dict(delivery.receipt or {})
-    compare = only_missing and not receipt
+    receipt, compare = delivery.receipt, only_missing and not delivery.all_new
     added = quarantined = 0
-    if not store.quarantine.has_reached(receipt):
+    if not (only_missing and store.quarantine.has_reached(receipt)):
         quarantined = store.reject(delivery.rejects, once=compare, progress=receipt)
-    if not store.raw.has_reached(receipt):
+    if not (only_missing and store.raw.has_reached(receipt)):
         calls = fingerprinted(delivery.calls)
         if compare and store.raw.version().row_count:
             calls = missing_rows(calls, store.raw.read())

@@ -23,7 +23,9 @@ from callweave.operators.projection import computed_once
 from callweave.operators.skew import lookup_join
 from callweave.workspace import checkpoint
 
+# The most links that a task holds in memory at once.
 LINKS_PER_CHUNK = 1_000_000
+_LEAST_LINKS_PER_TASK = 2_000
 
 
 def link_cases(calls: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
@@ -94,7 +96,9 @@ def _merge_neighbours(
         for chunk in _chunks(batches, links_per_chunk):
             yield from _merge_chunk(chunk).to_batches(max_chunksize=1 << 16)
 
-    ranked = links.repartition(ceil(link_count / links_per_chunk), "high", "low").select(
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(link_count / links_per_chunk), min(cores, link_count // _LEAST_LINKS_PER_TASK))
+    ranked = links.repartition(tasks, "high", "low").select(
         "low",
         "high",
         F.xxhash64("low", F.lit(pass_no)).alias("low_rank"),

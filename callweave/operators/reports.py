@@ -10,7 +10,7 @@ from callweave.functions.values import usable_duration
 from callweave.operators.projection import computed_once
 from callweave.operators.rules import intent, with_call_fields
 from callweave.operators.sentiment import Lexicon
-from callweave.operators.skew import lookup_join
+from callweave.operators.skew import lookup_join, number_rows
 from callweave.sources.table import KeyedTable
 from callweave.workspace import checkpoint
 
@@ -81,28 +81,14 @@ def scorecard(calls: DataFrame, lexicon: Lexicon, least_calls_to_rank: int = 5)
             F.avg("promoter_score").alias("mean_promoter"),
             F.expr("avg(int(call_quality = 'Good'))").alias("good_share"),
         )
-        .selectExpr("*", f"IF(calls >= {least_calls_to_rank}, mean_promoter, NULL) AS score")
+        .selectExpr("*", f"IF(calls >= {least_calls_to_rank}, -mean_promoter, NULL) AS standing")
     )
-    return lookup_join(cards, _score_ranks(cards), ["score"]).drop("score")
-
-
-def _score_ranks(cards: DataFrame) -> DataFrame:
-    """The rank of each score, counted within bands of a hundredth and then across the bands.
-
-    Scores lie from 10 to 100, so the one step that sees every band sees at most 9,001 rows.
-    """
-    holders = (
-        cards.where("score IS NOT NULL")
-        .groupBy("score", F.floor(F.col("score") * 100).alias("band"))
-        .count()
-    )
-    count = F.col("count")
-    in_higher_bands = F.sum(count).over(Window.orderBy(F.desc("band"))) - count
-    higher_in_band = F.sum(count).over(Window.partitionBy("band").orderBy(F.desc("score"))) - count
-    bands = holders.groupBy("band").agg(F.sum(count).alias("count"))
-    return holders.join(bands.select("band", in_higher_bands.alias("ahead")), "band").select(
-        "score", (1 + F.col("ahead") + higher_in_band).cast("int").alias("promoter_rank")
+    ranks = (
+        number_rows(cards.where("standing IS NOT NULL"), [], ["standing", "representative"])
+        .groupBy("standing")
+        .agg(F.min("row_no").cast("int").alias("promoter_rank"))
     )
+    return lookup_join(cards, ranks, ["standing"]).drop("standing")
 
 
 def dashboard_totals(calls: DataFrame, details: DataFrame) -> DataFrame:

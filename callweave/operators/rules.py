@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,23 +60,26 @@ def with_call_fields(
     - ``call_summary``, with ``sentence_count`` and the spoken ``identifiers``;
     - ``turns``, ``representative_lines`` and ``customer_lines``, to build further rules on.
     """
-    steps = _rule_steps(cues)
+    steps = _rule_steps(cues, calls.sparkSession.sparkContext)
     unknown = set(fields).difference(*steps)
     if unknown:
         raise ValueError(f"No rule gives {sorted(unknown)}.")
-    working = calls.select(F.struct("*").alias("call"), F.col(column).alias("transcript"))
+    working = calls.selectExpr("struct(*) AS call", f"`{column}` AS transcript")
     owed = set(fields)
     for step in steps:
         if owed:
             working = working.withColumns(step)
             owed -= step.keys()
     kept = [f"call.`{name}`" for name in calls.columns if name not in fields]
-    return working.select(*kept, *fields)
+    return working.selectExpr(*kept, *fields)
 
 
 @lru_cache(maxsize=8)
-def _rule_steps(cues: Cues) -> tuple[dict[str, Column], ...]:
-    """Columns in the order in which they build on each other, so that none is computed twice."""
+def _rule_steps(cues: Cues, context: SparkContext) -> tuple[dict[str, Column], ...]:
+    """Columns in the order in which they build on each other, so that none is computed twice.
+
+    Building them takes thousands of calls into the JVM, so they are kept for each ``context``.
+    """
     transcript, call_turns = F.col("transcript"), F.col("turns")
     return (
         {

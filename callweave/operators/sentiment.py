@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,10 @@ class Lexicon:
             return self._with_joined_valence(rows, name, word_list)
         return rows.withColumn(name, bind(word_list, self._inline_valence))
 
+    @cached_property
+    def _inline_terms(self) -> list[Column]:
+        return [F.lit(term) for term in self._inline]
+
     def _sign(self, word_list: Column, index: Column) -> Column:
         return F.when(F.get(word_list, index - 1).isin(self._negators), -1).otherwise(1)
 
@@ -58,7 +63,7 @@ class Lexicon:
         scores = F.transform(
             word_list,
             lambda word, index: F.when(
-                word.isin(list(self._inline)), valences[word] * self._sign(word_list, index)
+                word.isin(self._inline_terms), valences[word] * self._sign(word_list, index)
             ).otherwise(0),
         )
         return F.aggregate(scores, F.lit(0).cast("bigint"), lambda total, score: total + score)

@@ -19,8 +19,8 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
     This is an aggregate and not a window, so each task sends on at most one row per key.
     """
-    values = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_row"))
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    chosen = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"))
     return chosen.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
 
 

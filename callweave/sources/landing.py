@@ -64,27 +64,31 @@ class LandingFolder:
 
     def file_sizes(self, suffix: str = "") -> dict[str, int]:
         """The size of each file in the folder whose name ends so. An absent folder holds none."""
-        system, folder = arrow_fs.FileSystem.from_uri(self._uri)
-        entries = system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
-        return {
-            entry.base_name: entry.size
-            for entry in entries
-            if entry.is_file and entry.base_name.endswith(suffix)
-        }
+        return {entry.base_name: entry.size for entry in self._entries(suffix)}
 
     def files(self, suffix: str = "") -> LandedFiles:
-        """The files that lie in the folder now."""
-        return self.known_files(self.file_sizes(suffix))
+        """The files that lie in the folder now, with a ``state`` that changes when they do."""
+        entries = self._entries(suffix)
+        stamps = sorted((entry.path, entry.size, entry.mtime_ns) for entry in entries)
+        state = hashlib.sha256(repr(stamps).encode()).hexdigest()
+        sizes = {entry.base_name: entry.size for entry in entries}
+        return LandedFiles(self.spark, self._uri, sizes, state)
 
     def known_files(self, sizes: dict[str, int]) -> LandedFiles:
         """Files of this folder whose names and sizes are already known."""
         return LandedFiles(self.spark, self._uri, sizes)
 
+    def _entries(self, suffix: str) -> list[arrow_fs.FileInfo]:
+        system, folder = arrow_fs.FileSystem.from_uri(self._uri)
+        entries = system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
+        return [entry for entry in entries if entry.is_file and entry.base_name.endswith(suffix)]
+
 
 class LandedFiles:
     """A fixed choice of landed files. Only names and sizes are held; tasks read the content."""
 
-    def __init__(self, spark: SparkSession, uri: str, sizes: dict[str, int]):
+    def __init__(self, spark: SparkSession, uri: str, sizes: dict[str, int], state: str = ""):
+        self.state = state
         self._uri = uri
         self._largest = max(sizes.values(), default=0)
         total = sum(sizes.values())

@@ -39,12 +39,12 @@ def load_landing_files(
         }
         if sizes:
             receipt = {f"file {name}": 0 for name in sizes}
-            load(store, Delivery.of_files(folder.known_files(sizes), receipt), enricher)
+            load(store, Delivery.of_new_files(folder.known_files(sizes), receipt), enricher)
 
     def load_batch(announced: DataFrame, receipt: Progress) -> None:
         # One name and size per file, and a batch has at most MAX_FILES_PER_BATCH of them.
         files = folder.known_files(dict(announced.collect()))
-        load(store, Delivery.of_files(files, receipt), enricher)
+        load(store, Delivery.of_new_files(files, receipt), enricher)
         load_unannounced()
 
     load_unannounced()

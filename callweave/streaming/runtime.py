@@ -7,11 +7,13 @@ State therefore lives for good. It holds no transcripts and is kept in RocksDB,
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from callweave.functions.values import digest
@@ -39,11 +41,13 @@ def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
 class Run:
     """Where a query saves its progress, and whether it stops once it has caught up.
 
-    Starting a job again with the same ``checkpoint`` continues where it stopped.
+    Starting a job again with the same ``checkpoint`` continues where it stopped. The first start
+    fixes the number of ``state_partitions``, by default the session's shuffle partitions.
     """
 
     checkpoint: str
     stop_when_done: bool = False
+    state_partitions: int | None = None
 
     def to_parquet(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Append the stream's rows to ``path``, each exactly once."""
@@ -66,16 +70,28 @@ class Run:
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         if self.stop_when_done:
             writer = writer.trigger(availableNow=True)
+        conf = stream.sparkSession.conf
+        wanted = {name: conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            wanted["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings when it starts, so they can be taken back at once.
-        settings = stream.sparkSession.conf
-        unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
-        try:
-            for name in unset:
-                settings.set(name, _STATE_SETTINGS[name])
+        with _settings(conf, wanted):
             return writer.option("checkpointLocation", self.checkpoint).start()
-        finally:
-            for name in unset:
-                settings.unset(name)
+
+
+@contextmanager
+def _settings(conf: RuntimeConfig, wanted: dict[str, str]) -> Iterator[None]:
+    earlier = {name: conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
 
 
 def first_seen(stream: DataFrame, *columns: str) -> DataFrame:

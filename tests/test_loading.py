@@ -9,9 +9,11 @@ import pytest
 from callweave.loading.audit import reconcile
 from callweave.loading.changes import merge_changes
 from callweave.loading.enrichers import ModelEnricher, ModelNames, RuleEnricher
-from callweave.loading.loader import Delivery, load
+from callweave.loading.loader import Delivery, ingest, load
 from callweave.loading.store import CallStore
 from callweave.operators.rules import with_call_fields
+from callweave.schemas import CALL_COLUMNS
+from callweave.sources.landing import LandingFolder
 from tests.fakes import FailsAtFindings, RecordingModel, call, change, frame
 
 CALLS = [call("a"), call("a"), call(None, None), call("b" * 100, "Good."), call("c" * 101)]
@@ -40,8 +42,8 @@ def model(tmp_path):
     return RecordingModel(tmp_path, answer)
 
 
-def offer(spark, calls, receipt=None):
-    return Delivery.of_rows(frame(spark, "raw_calls", calls), receipt)
+def offer(spark, calls):
+    return Delivery.of_rows(frame(spark, "raw_calls", calls))
 
 
 def sizes(store):
@@ -72,7 +74,11 @@ def test_bad_answers_cost_only_their_own_columns(spark, store, model):
     ]
     load(store, offer(spark, calls), ModelEnricher(model.client(), MODELS))
     rows = store.enriched.read().selectExpr(
-        "audio_file_name", "to_json(call_details)", "call_sentiment", "response_given", "model_error"
+        "audio_file_name",
+        "to_json(call_details)",
+        "call_sentiment",
+        "response_given",
+        "model_error",
     )
     assert {row[0]: tuple(row[1:]) for row in rows.collect()} == {
         "fine": ('{"Issue":"none"}', 0.5, None, None),
@@ -99,7 +105,7 @@ def test_append_multiplies_rows_and_replace_starts_over(spark, store, lexicon):
 
 def test_a_failed_run_is_finished_from_storage_alone(spark, tmp_path, lexicon):
     def attempt(enricher):
-        return load(CallStore(spark, str(tmp_path)), offer(spark, CALLS, {"feed": 0}), enricher)
+        return load(CallStore(spark, str(tmp_path)), offer(spark, CALLS), enricher)
 
     with pytest.raises(Exception, match="power cut"):
         attempt(FailsAtFindings(lexicon))
@@ -113,6 +119,20 @@ def test_a_failed_run_is_finished_from_storage_alone(spark, tmp_path, lexicon):
     assert (reject.reason, json.loads(reject.record)["audiofile"]) == ("name_too_long", "c" * 101)
 
 
+def test_a_folder_is_read_again_only_when_it_has_changed(spark, tmp_path, store):
+    def ingested():
+        delivery = Delivery.of_folder(LandingFolder(spark, str(tmp_path)))
+        return ingest(store, delivery, store.next_run(), only_missing=True)
+
+    text = ",".join(CALL_COLUMNS) + "\n,a.wav,,,1\n,a.wav,,,soon\n"
+    (tmp_path / "first.csv").write_text(text)
+    assert ingested() == (1, 1)
+    version = store.raw.version()
+    assert ingested() == (0, 0) and store.raw.version() == version
+    (tmp_path / "second.csv").write_text(text)
+    assert ingested() == (1, 1)
+
+
 def test_a_merge_enriches_only_upserts_and_can_be_repeated(spark, store, model):
     enricher = ModelEnricher(model.client(), MODELS)
     load(store, offer(spark, CALLS), enricher)

@@ -58,7 +58,8 @@ def test_null_text_gives_nulls_and_blank_text_the_defaults(spark):
 
 
 def test_labels_outrank_alternation(spark):
-    text = "Representative: Ana Berg\r\nCustomer: Bo\r\n\r\nAna: One.\nAna:Two.\n\nBo:\n  four: x \nfive"
+    header = "Representative: Ana Berg\r\nCustomer: Bo\r\n\r\n"
+    text = header + "Ana: One.\nAna:Two.\n\nBo:\n  four: x \nfive"
     turns = explode_turns(frame(spark, "conversation STRING", [(text,)])).collect()
     assert [tuple(turn) for turn in turns] == [
         (1, "Ana", "representative", "One."),

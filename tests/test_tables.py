@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from callweave.functions.json_values import parse_json
 from callweave.sources.table import KeyedTable, Table
 from tests.fakes import frame
 
@@ -20,6 +21,15 @@ def test_rows_are_fitted_by_name_and_absent_columns_are_null(spark, tmp_path):
     assert contents(table) == [("💥💥💥", 1, None)] * 2
 
 
+@pytest.mark.parametrize(
+    "document", ["null", "{}", "[]", '{"":1,"A":{},"a":[null],"a b.c":1.5}', "[" * 300 + "]" * 300]
+)
+def test_any_json_value_survives_storage(spark, tmp_path, document):
+    table = Table(spark, str(tmp_path), "document VARIANT")
+    table.append(spark.range(0, 3, 1, 1).select(parse_json(F.lit(document)).alias("document")))
+    assert table.read().select(F.to_json("document")).collect() == [(document,)] * 3
+
+
 def test_a_failed_write_leaves_no_trace_and_text_is_never_cut(spark, tmp_path):
     table = Table(spark, str(tmp_path), "name VARCHAR(3)")
     table.append(frame(spark, "name STRING", [("old",)]))
