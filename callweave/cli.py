@@ -22,6 +22,7 @@ from callweave.operators.sentiment import Lexicon
 from callweave.operators.table_functions import register_mentions_function
 from callweave.plans.hosted_model import hosted_enricher
 from callweave.session import build_session
+from callweave.sources.call_files import CSV_SUFFIX
 from callweave.sources.landing import LandingFolder
 from callweave.streaming.loading import load_landing_files
 from callweave.streaming.runtime import Run
@@ -53,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="callweave", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not the configured one")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
@@ -94,7 +95,10 @@ def _run_job(options: argparse.Namespace) -> None:
 def _run_sql(options: argparse.Namespace) -> None:
     """Query loaded_calls, call_dialogues, enriched_calls and quarantined_records."""
     spark = _session(options)
-    CallStore(spark, options.store).register_views()
+    store = CallStore(spark, options.store)
+    if not store.raw.version().number:
+        raise SystemExit(f"{options.store} holds no call tables.")
+    store.register_views()
     register_sql_functions(spark)
     register_mentions_function(spark)
     _deliver(spark.sql(options.statement), options.output)
@@ -103,9 +107,12 @@ def _run_sql(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> None:
     """Load the CSV files of a landing folder and print the rows added per table."""
     spark = _session(options)
-    delivery = Delivery.of_folder(LandingFolder(spark, options.landing))
-    store = CallStore(spark, options.store)
-    print(json.dumps(asdict(load(store, delivery, _enricher(spark, options), options.mode))))
+    folder, store = LandingFolder(spark, options.landing), CallStore(spark, options.store)
+    # Otherwise a mistyped folder would empty the tables in replace mode.
+    if not folder.file_sizes(CSV_SUFFIX):
+        raise SystemExit(f"{options.landing} holds no CSV files.")
+    status = load(store, Delivery.of_folder(folder), _enricher(spark, options), options.mode)
+    print(json.dumps(asdict(status)))
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -116,8 +123,15 @@ def _watch(options: argparse.Namespace) -> None:
     load_landing_files(folder, store, _enricher(spark, options), run).awaitTermination()
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return name, value
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
-    return build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    return build_session(options.master, dict(options.conf))
 
 
 def _enricher(spark: SparkSession, options: argparse.Namespace) -> Enricher:

@@ -22,7 +22,7 @@ VOCABULARY_SIZE = 8_192
 MAX_CLASSES = 1_000
 
 _LEAST_EXAMPLES_PER_TASK = 1_500
-_MAX_ITERATIONS = 60
+_MAX_ITERATIONS = 25
 _TOLERANCE = 1e-4
 _WORD_OR_STOP = r"\p{L}+|[.!?]"
 
@@ -51,8 +51,6 @@ class TextModel:
         count = examples.count()
         if not count:
             return False
-        # Every step of the optimizer is a Spark job, which nearly empty tasks only slow down.
-        examples = examples.coalesce(ceil(count / _LEAST_EXAMPLES_PER_TASK))
         vectorizer = CountVectorizer(
             inputCol="terms",
             outputCol="features",
@@ -61,7 +59,10 @@ class TextModel:
             minDF=min(self.least_examples_per_term, count),
         ).fit(examples)
         fit = self._fit_classes if dict(examples.dtypes)["label"] == "string" else self._fit_number
-        stages = fit(vectorizer.transform(examples), self.penalty / count)
+        # Every step of the optimizer is a Spark job, so its tasks should be neither nearly empty
+        # nor laden with the vocabulary.
+        vectors = checkpoint(vectorizer.transform(examples).select("features", "label"))
+        stages = fit(vectors.coalesce(ceil(count / _LEAST_EXAMPLES_PER_TASK)), self.penalty / count)
         PipelineModel([vectorizer, *stages]).save(self.path)
         return True
 

@@ -1,13 +1,14 @@
-"""Grouping calls into topics without labels: k-means on normalised TF-IDF vectors.
+"""Grouping calls into topics without labels: k-means on the directions of TF-IDF vectors.
 
 The two tables that are broadcast here hold one short row per topic.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,62 +21,60 @@ from callweave.workspace import checkpoint
 _RAREST_SHARE = 0.005
 _COMMONEST_SHARE = 0.3
 
+# A term that is given to every call, so that counting terms also counts calls.
+_EVERY_CALL = ""
+
 
 def call_topics(calls: DataFrame, topics: int = 12, words_per_topic: int = 5) -> DataFrame:
     """The ``topic_no`` of every call that has any words, and the words that mark that topic."""
+    terms = F.array_append(F.array_distinct(words(F.col("conversation"))), _EVERY_CALL)
     worded = checkpoint(
         calls.where(F.col("conversation").rlike(LETTER_RUN)).select(
-            "audiofile",
-            digest("conversation").alias("transcript"),
-            F.array_distinct(words(F.col("conversation"))).alias("terms"),
+            "audiofile", digest("conversation").alias("transcript"), terms.alias("terms")
         )
     )
     # Each transcript counts once, or a much repeated recorded message would shape the topics.
     model = _fit(checkpoint(worded.dropDuplicates(["transcript"]).select("terms")), topics)
-    assigned = model.transform(worded) if model else worded.withColumn("prediction", F.lit(0))
-    assigned = assigned.select("audiofile", "terms", (F.col("prediction") + 1).alias("topic_no"))
+    assigned = model.transform(worded).selectExpr(
+        "audiofile", "terms", "prediction + 1 AS topic_no"
+    )
     descriptions = F.broadcast(_descriptions(assigned, words_per_topic))
     return assigned.join(descriptions, "topic_no", "left").select(
         "audiofile", "topic_no", "topic_words"
     )
 
 
-def _fit(transcripts: DataFrame, topics: int) -> PipelineModel | None:
-    """The topic model, or None if no word sets any calls apart."""
-    vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol="present",
-        binary=True,
-        vocabSize=VOCABULARY_SIZE,
-        minDF=_RAREST_SHARE,
-        maxDF=_COMMONEST_SHARE,
+def _fit(transcripts: DataFrame, topics: int) -> PipelineModel:
+    telling = CountVectorizer(
+        inputCol="terms", vocabSize=VOCABULARY_SIZE, minDF=_RAREST_SHARE, maxDF=_COMMONEST_SHARE
     ).fit(transcripts)
-    if not vectorizer.vocabulary:
-        return None
-    stages = [
-        vectorizer,
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topics, maxIter=15, seed=1, solver="row"),
-    ]
-    return Pipeline(stages=stages).fit(transcripts)
+    vectorizer = CountVectorizerModel.from_vocabulary(
+        [_EVERY_CALL, *sorted(telling.vocabulary)], inputCol="terms", outputCol="present"
+    )
+    rarity = IDF(inputCol="present").fit(vectorizer.transform(transcripts)).idf
+    # A trace of weight on the common term gives a direction even to calls without a telling word.
+    weights = Vectors.dense([1e-3, *rarity[1:]])
+    weigher = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
+    vectors = checkpoint(weigher.transform(vectorizer.transform(transcripts)).select("features"))
+    clusters = KMeans(k=topics, distanceMeasure="cosine", solver="row", maxIter=15, seed=1)
+    return PipelineModel([vectorizer, weigher, clusters.fit(vectors)])
 
 
 def _descriptions(assigned: DataFrame, words_per_topic: int) -> DataFrame:
     """Per topic, the words that are common in it and much less so among all calls."""
-    # An empty term in every call counts the calls themselves in the same pass.
     counts = checkpoint(
-        assigned.select("topic_no", F.explode(F.array_append("terms", "")).alias("term"))
+        assigned.select("topic_no", F.explode("terms").alias("term"))
         .groupBy("topic_no", "term")
         .count()
         .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("term")))
     )
-    topic_shares = counts.where("term = ''").selectExpr("topic_no", "share AS topic_share")
+    is_word = F.col("term") != _EVERY_CALL
+    topic_shares = counts.where(~is_word).selectExpr("topic_no", "share AS topic_share")
     weight = F.col("count") * F.log(F.col("share") / F.col("topic_share"))
     best_first = Window.partitionBy("topic_no").orderBy(weight.desc(), "term")
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return (
-        counts.where("term <> ''")
+        counts.where(is_word)
         .join(F.broadcast(topic_shares), "topic_no")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= words_per_topic)

@@ -1,4 +1,4 @@
-"""Corrections and deletions of loaded calls.
+"""Changing loaded calls: corrections, deletions, and second tries after model failures.
 
 A change names a recording and replaces or removes all of its rows. Changes may arrive twice and
 out of order, so the store remembers the last one applied to each name, deletions included.
@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.values import name_too_long
-from callweave.loading.enrichers import Enricher, dialogue_rows, enriched_rows
-from callweave.loading.loader import SOURCE_VERSION, derive_stages
+from callweave.loading.enrichers import Enricher
+from callweave.loading.loader import SOURCE_VERSION, later_stages, run_later_stages
 from callweave.loading.store import RUN, CallStore, as_rejects, fingerprinted
-from callweave.operators.skew import fits_broadcast
+from callweave.operators.skew import KeySet
 from callweave.operators.versions import newest
 from callweave.sources.call_files import NAME_TOO_LONG
 from callweave.sources.table import Table
@@ -31,26 +31,41 @@ def merge_changes(store: CallStore, changes: DataFrame, enricher: Enricher | Non
     if enricher is None and store.dialogues.version().row_count:
         raise ValueError("This store has derived tables, so merging into it needs an enricher.")
     winners = checkpoint(_unapplied_winners(store, _valid_changes(store, changes)))
-    affected = winners.count()
-    if not affected:
+    names = KeySet(winners.select("audiofile"))
+    if not names.count:
         return 0
     if enricher is not None:
-        derive_stages(store, enricher, store.next_run())
+        run_later_stages(store, enricher, store.next_run())
 
-    run, names = store.next_run(), winners.select("audiofile")
-    upserts = winners.where("change_kind = 'upsert'").withColumn("load_run", F.lit(run))
-    upserts = _with_origin(upserts, store.raw)
-    store.raw.merge(names, fingerprinted(upserts, "load_run", "change_id", "origin"), {RUN: run})
+    run = store.next_run()
+    upserts = _with_origin(
+        winners.where("change_kind = 'upsert'").withColumn("load_run", F.lit(run)),
+        replaced=names.matching(store.raw.read(), "audiofile"),
+    )
+    new_rows = fingerprinted(upserts, "load_run", "change_id", "origin")
+    store.raw.merge("audiofile", names, new_rows, {RUN: run})
     if enricher is not None:
-        for source, target, build in (
-            (store.raw, store.dialogues, dialogue_rows),
-            (store.dialogues, store.enriched, enriched_rows),
-        ):
+        for source, target, build in later_stages(store):
             changed = source.read().where(F.col("load_run") == run)
             progress = {RUN: run, SOURCE_VERSION: source.version().number}
-            target.merge(names.toDF(_name_column(target)), build(changed, enricher), progress)
+            target.merge(_name_column(target), names, build(changed, enricher), progress)
     store.applied_changes.upsert(winners)
-    return affected
+    return names.count
+
+
+def retry_failed_requests(store: CallStore, enricher: Enricher) -> int:
+    """Enrich the calls with a ``model_error`` again, as after an outage, and return how many.
+
+    A dialogue that was written well the first time is kept and not asked for again.
+    """
+    run_later_stages(store, enricher, store.next_run())
+    for source, target, build in later_stages(store):
+        with_error = target.read().where("model_error IS NOT NULL").select("row_digest")
+        failed = KeySet(checkpoint(with_error.distinct()))
+        if failed.count:
+            again = build(failed.matching(source.read(), "row_digest"), enricher)
+            target.merge("row_digest", failed, again, {SOURCE_VERSION: source.version().number})
+    return failed.count
 
 
 def _valid_changes(store: CallStore, changes: DataFrame) -> DataFrame:
@@ -78,12 +93,10 @@ def _unapplied_winners(store: CallStore, changes: DataFrame) -> DataFrame:
     )
 
 
-def _with_origin(upserts: DataFrame, raw: Table) -> DataFrame:
-    """Mark upserts ``updated`` or ``inserted``. One already applied to ``raw`` keeps its mark."""
-    names, stored = upserts.select("audiofile"), raw.read()
-    if fits_broadcast(names):
-        stored = stored.join(F.broadcast(names), "audiofile", "left_semi")
-    known = stored.groupBy("audiofile").agg(F.max(F.struct("change_id", "origin")).alias("known"))
+def _with_origin(upserts: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Mark upserts ``updated`` or ``inserted``. One that replaces itself keeps its first mark."""
+    last_change = F.max(F.struct("change_id", "origin"))
+    known = replaced.groupBy("audiofile").agg(last_change.alias("known"))
     origin = (
         F.when(F.isnull("known"), "inserted")
         .when(F.col("known.change_id") == F.col("change_id"), F.col("known.origin"))

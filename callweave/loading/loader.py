@@ -93,7 +93,7 @@ def load(
     store.create(replace=mode == "replace")
     run, only_missing = store.next_run(), mode != "append"
     raw, quarantined = ingest(store, delivery, run, only_missing)
-    dialogues, enriched = derive_stages(store, enricher, run, only_missing)
+    dialogues, enriched = run_later_stages(store, enricher, run, only_missing)
     status = LoadStatus(run, raw, dialogues, enriched, quarantined)
     logging.getLogger(__name__).info("%s", status)
     return status
@@ -115,20 +115,28 @@ def ingest(
     return added, quarantined
 
 
-def derive_stages(
+def run_later_stages(
     store: CallStore, enricher: Enricher, run: int, only_missing: bool = True
 ) -> tuple[int, int]:
     """The second and third stage. Returns the rows added to the dialogue and enriched tables."""
-
-    def derive(source: Table, target: Table, build: Callable[..., DataFrame]) -> int:
+    added = []
+    for source, target, build in later_stages(store):
         progress = {RUN: run, SOURCE_VERSION: source.version().number}
         pending = _pending_rows(source, target) if only_missing else source.read()
         if pending is None:
-            return 0
-        return target.append(build(pending.withColumn("load_run", F.lit(run)), enricher), progress)
-
-    dialogues = derive(store.raw, store.dialogues, dialogue_rows)
-    return dialogues, derive(store.dialogues, store.enriched, enriched_rows)
+            added.append(0)
+        else:
+            rows = build(pending.withColumn("load_run", F.lit(run)), enricher)
+            added.append(target.append(rows, progress))
+    return tuple(added)
+
+
+def later_stages(store: CallStore) -> list[tuple[Table, Table, Callable[..., DataFrame]]]:
+    """For each derived table: its source, the table itself, and how its rows are built."""
+    return [
+        (store.raw, store.dialogues, dialogue_rows),
+        (store.dialogues, store.enriched, enriched_rows),
+    ]
 
 
 def _pending_rows(source: Table, target: Table) -> DataFrame | None:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from callweave.functions.identifiers import distinct_identifiers, identifier_kind
 from callweave.operators.projection import computed_once
-from callweave.operators.skew import lookup_join
+from callweave.operators.skew import ROWS_PER_SLICE, lookup_join
 from callweave.workspace import checkpoint
 
 # The most links that a task holds in memory at once.
@@ -63,24 +63,31 @@ def components(
             break
         merged = checkpoint(_merge_neighbours(links, link_count, pass_no, links_per_chunk))
         merges.append(merged)
-        half_renamed = checkpoint(_rename(links, "low", merged))
+        half_renamed = _rename(links, "low", merged, link_count)
         links = checkpoint(
-            _rename(half_renamed, "high", merged)
+            _rename(half_renamed, "high", merged, link_count)
             .where("low <> high")
             .selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
             .distinct()
         )
+    if not merges:
+        return nodes.selectExpr("node", "node AS component")
     # The merges are chained from the last and smallest back to the first.
-    final = None
-    for merged in reversed([nodes.selectExpr("node", "node AS component"), *merges]):
-        final = merged if final is None else _rename(merged, "component", final)
-    return final.select("node", "component")
+    final = merges.pop()
+    for merged in reversed(merges):
+        final = _rename(merged, "component", final, merged.count())
+    return nodes.join(final, "node", "left").selectExpr(
+        "node", "coalesce(component, node) AS component"
+    )
 
 
-def _rename(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, merged: DataFrame, row_count: int) -> DataFrame:
     """Replace the nodes in ``column`` by what they were merged into, if anything."""
     new_names = merged.selectExpr(f"node AS {column}", "component AS new_name")
-    renamed = lookup_join(rows, new_names, [column])
+    if row_count > ROWS_PER_SLICE:
+        renamed = lookup_join(rows, new_names, [column])
+    else:
+        renamed = rows.join(new_names, column, "left")
     return renamed.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 

@@ -15,11 +15,16 @@ from callweave.schemas import MODEL_TASKS
 from callweave.workspace import checkpoint
 
 
-def _spoken_identifiers(raw_calls: DataFrame) -> DataFrame:
-    """Pairs of recording and identifier; a row without identifiers gives one null, to be seen."""
-    identifier = F.explode_outer(distinct_identifiers(F.col("conversation")))
-    named = raw_calls.where("audiofile IS NOT NULL")
-    return named.select("audiofile", identifier.alias("identifier"))
+def _with_spoken_identifiers(answers: DataFrame, raw_calls: DataFrame) -> DataFrame:
+    """Each known call's answer once per ``identifier`` in any of its transcripts.
+
+    A transcript without identifiers gives a null, so that its call is still there.
+    """
+    spoken = raw_calls.where("audiofile IS NOT NULL").select(
+        "audiofile", distinct_identifiers(F.col("conversation")).alias("identifier")
+    )
+    answered = lookup_join(spoken, answers, ["audiofile"], "inner")
+    return answered.withColumn("identifier", F.explode_outer("identifier")).distinct()
 
 
 def identifier_grounding(raw_calls: DataFrame, log: DataFrame) -> DataFrame:
@@ -42,9 +47,8 @@ def identifier_grounding(raw_calls: DataFrame, log: DataFrame) -> DataFrame:
         .when(F.col("hits") > 0, "grounded")
         .otherwise("invented")
     )
-    pairs = checkpoint(_spoken_identifiers(raw_calls).distinct())
     return (
-        lookup_join(pairs, reported, ["audiofile"], "inner")
+        _with_spoken_identifiers(reported, raw_calls)
         .groupBy("audiofile", "claim_number", "policy_number")
         .agg(F.array(*fields).alias("fields"))
         .select("audiofile", F.inline("fields"))
@@ -56,35 +60,23 @@ def identifier_grounding(raw_calls: DataFrame, log: DataFrame) -> DataFrame:
 
 def summary_faithfulness(raw_calls: DataFrame, log: DataFrame) -> DataFrame:
     """The identifiers that each call's newest summary dropped, and those that it invented."""
-    spoken = _spoken_identifiers(raw_calls).withColumn("spoken", F.lit(True))
-    written = newest_replies(log, "summary").select(
-        "audiofile",
-        F.explode(F.array_append(distinct_identifiers(F.col("reply")), None)).alias("identifier"),
-        F.lit(False).alias("spoken"),
-        "reply_id",
+    summaries = newest_replies(log, "summary").select(
+        "audiofile", "reply_id", distinct_identifiers(F.col("reply")).alias("written")
     )
-    is_spoken, is_written = F.col("spoken"), F.isnotnull("reply_id")
-
-    def listed(condition: Column) -> Column:
-        return F.array_join(
-            F.sort_array(F.collect_list(F.when(condition, F.col("identifier")))), ","
-        )
-
+    spoken = F.col("identifier")
+    is_written = F.array_contains("written", spoken)
+    dropped = F.collect_list(F.when(~is_written, spoken))
+    invented = F.array_except("written", F.collect_list(F.when(is_written, spoken)))
     return (
-        spoken.unionByName(written, allowMissingColumns=True)
-        .groupBy("audiofile", "identifier")
-        .agg(F.bool_or(is_spoken).alias("spoken"), F.max("reply_id").alias("reply_id"))
-        .groupBy("audiofile")
+        _with_spoken_identifiers(summaries, raw_calls)
+        .groupBy("audiofile", "reply_id", "written")
         .agg(
-            F.max("reply_id").alias("reply_id"),
-            F.count(F.when(is_spoken, F.col("identifier"))).cast("int").alias("spoken_count"),
-            listed(~is_written).alias("dropped"),
-            listed(~is_spoken).alias("invented"),
-            F.bool_or(is_spoken).alias("known_call"),
+            F.count(spoken).cast("int").alias("spoken_count"),
+            F.array_join(F.sort_array(dropped), ",").alias("dropped"),
+            F.array_join(F.sort_array(invented), ",").alias("invented"),
         )
-        .where("known_call AND reply_id IS NOT NULL")
         .withColumn("faithful", F.expr("dropped = '' AND invented = ''"))
-        .drop("known_call")
+        .drop("written")
     )
 
 

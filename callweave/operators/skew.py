@@ -92,10 +92,30 @@ def lookup_join(
     return sliced.join(hot.replicate(lookup), [*keys, "slice_no"], how).drop("slice_no")
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether ``rows``, measured and not estimated, are small enough to copy to every executor."""
-    size = rows.selectExpr("sum(32 + octet_length(to_json(struct(*))))").first()[0]
-    return (size or 0) <= max_bytes
+class KeySet:
+    """Distinct values of one text or binary column, to be looked for in large tables.
+
+    Their size is measured, not estimated. If it is small they are broadcast and the tables are not
+    shuffled at all; otherwise they are joined. ``keys`` is read often and should be checkpointed.
+    """
+
+    def __init__(self, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        self._keys = keys.toDF("key")
+        self.count, size = self._keys.selectExpr("count(*)", "sum(32 + octet_length(key))").first()
+        self._few = (size or 0) <= max_broadcast_bytes
+
+    def mark(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add ``matched``, which tells whether ``column`` holds one of the keys."""
+        marks = self._keys.selectExpr(f"key AS `{column}`", "true AS matched")
+        if self._few:
+            marked = rows.join(F.broadcast(marks), column, "left")
+        else:
+            marked = lookup_join(rows, marks, [column])
+        return marked.withColumn("matched", F.isnotnull("matched"))
+
+    def matching(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` holds one of the keys."""
+        return self.mark(rows, column).where("matched").drop("matched")
 
 
 def repeat_rows(rows: DataFrame, copies: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:

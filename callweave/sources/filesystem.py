@@ -16,18 +16,22 @@ class Location:
         self._jvm = spark.sparkContext._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
-        self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._system = self._path.getFileSystem(self._settings)
 
     def arrow_uri(self) -> str:
         """The full address of this location in the form that ``pyarrow.fs`` takes inside tasks."""
         uri = self._system.makeQualified(self._path).toUri().toASCIIString()
         return re.sub(r"\As3[an]:", "s3:", uri)
 
-    def file_sizes(self) -> Iterator[int]:
-        """The size of each file at or below this location, listed lazily."""
+    def parquet_files(self) -> Iterator[tuple[int, int]]:
+        """The size and the number of row groups of each Parquet file here, read lazily."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         listing = self._system.listFiles(self._path, True)
         while listing.hasNext():
-            yield listing.next().getLen()
+            file = listing.next()
+            if file.getLen() and file.getPath().getName().endswith(".parquet"):
+                yield file.getLen(), len(reader.readFooter(self._settings, file).getBlocks())
 
     def has(self, name: str) -> bool:
         """Whether this folder holds ``name``."""

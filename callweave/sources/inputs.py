@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import islice
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from callweave.schemas import INPUT_TABLES
 from callweave.sources.filesystem import Location
 
-_ROW_GROUP_BYTES = 128 << 20
+_SMALL_TABLE_BYTES = 1 << 30
 _LEAST_TASK_BYTES = 128 << 10
 
+# By default Spark cuts a file no finer than this, however many row groups it has.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def read_input(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
     """Scan an input table under its declared schema.
 
-    Ask for ``spread`` before heavy work on each row. A table with too few row groups to occupy
-    the cluster is then dealt out over its cores. A large table is never shuffled for this.
+    Ask for ``spread`` before heavy work on each row. A small table with too few row groups to
+    occupy half of the cores is then dealt out over them. No other table is shuffled for this.
     """
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
     rows = spark.read.schema(INPUT_TABLES[table]).parquet(path)
-    if not spread:
-        return rows
+    tasks = _tasks_to_spread_over(spark, path) if spread else None
+    return rows.repartition(tasks) if tasks else rows
+
+
+def _tasks_to_spread_over(spark: SparkSession, path: str) -> int | None:
     cores = spark.sparkContext.defaultParallelism
-    sizes = list(islice(filter(None, Location(spark, path).file_sizes()), cores))
-    busy_tasks = sum(ceil(size / _ROW_GROUP_BYTES) for size in sizes)
-    useful_tasks = min(cores, sum(sizes) // _LEAST_TASK_BYTES)
-    return rows.repartition(useful_tasks) if useful_tasks > 2 * busy_tasks else rows
+    table_bytes = busy_tasks = 0
+    for size, row_groups in Location(spark, path).parquet_files():
+        table_bytes += size
+        busy_tasks += min(row_groups, ceil(size / _LEAST_SPLIT_BYTES))
+        if table_bytes > _SMALL_TABLE_BYTES or 2 * busy_tasks > cores:
+            return None
+    useful_tasks = min(cores, table_bytes // _LEAST_TASK_BYTES)
+    return useful_tasks if useful_tasks >= 2 * busy_tasks else None

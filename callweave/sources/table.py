@@ -9,17 +9,18 @@ deleted: replaced data just drops off the list. A table takes one writer at a ti
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VarcharType
+from pyspark.sql.types import StructType
 
 from callweave.operators.projection import conform
-from callweave.operators.skew import fits_broadcast, lookup_join
+from callweave.operators.skew import KeySet
 from callweave.sources.filesystem import Location
 
 Progress = Mapping[str, int]
@@ -93,31 +94,25 @@ class Table:
         """Make ``rows``, which may be derived from this table, its whole content."""
         return self._write(self.version(), {}, rows, progress)
 
-    def merge(self, keys: DataFrame, rows: DataFrame, progress: Progress | None = None) -> None:
-        """In one step, remove every row that matches one of ``keys`` and add ``rows``.
+    def merge(
+        self, column: str, keys: KeySet, rows: DataFrame, progress: Progress | None = None
+    ) -> None:
+        """In one step, remove every row whose ``column`` holds one of ``keys`` and add ``rows``.
 
-        Only the key columns of the whole table are read, and only files with a match are rewritten.
+        Only that column of the whole table is read, and only files with a match are rewritten.
         """
-        current, on = self.version(), keys.columns
-        marks = keys.distinct().withColumn("matched", F.lit(True))
-        few = fits_broadcast(keys)
-
-        def marked(stored: DataFrame) -> DataFrame:
-            if few:
-                return stored.join(F.broadcast(marks), on, "left")
-            return lookup_join(stored, marks, on)
-
+        current = self.version()
         file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
         # One short row per file, which is no more than Spark itself holds to plan the scan.
         files = (
-            marked(self._scan(current.parts, file))
+            keys.mark(self._scan(current.parts, file), column)
             .groupBy("file")
-            .agg(F.count("*").alias("rows"), F.count("matched").alias("matches"))
+            .agg(F.count("*").alias("rows"), F.bool_or("matched").alias("touched"))
             .collect()
         )
-        untouched = {file.file: file.rows for file in files if not file.matches}
-        touched = self._scan(file.file for file in files if file.matches)
-        survivors = marked(touched).where("matched IS NULL").drop("matched")
+        untouched = {file.file: file.rows for file in files if not file.touched}
+        touched = self._scan(file.file for file in files if file.touched)
+        survivors = keys.mark(touched, column).where("NOT matched").drop("matched")
         self._write(current, untouched, survivors.unionByName(conform(rows, self.schema)), progress)
 
     @cached_property
@@ -134,17 +129,14 @@ class Table:
                 step //= 2
         return number
 
-    def _scan(self, parts: Iterable[str], *extra) -> DataFrame:
-        stored = StructType(
-            [
-                StructField(column.name, StringType())
-                if isinstance(column.dataType, VarcharType)
-                else column
-                for column in self.schema
-            ]
-        )
+    @cached_property
+    def _file_columns(self) -> str:
+        """Files hold plain strings; a length limit is enforced when writing."""
+        return re.sub(r"(?i)\bVARCHAR\(\d+\)", "STRING", self._columns)
+
+    def _scan(self, parts: Iterable[str], *extra: Column) -> DataFrame:
         paths = [f"{self.path}/{part}" for part in parts]
-        rows = self.spark.read.schema(stored).parquet(*paths)
+        rows = self.spark.read.schema(self._file_columns).parquet(*paths)
         rows = rows.select("*", *extra) if extra else rows
         return rows if paths else rows.limit(0)
 

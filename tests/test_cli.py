@@ -26,6 +26,14 @@ def test_load_and_query(spark, tmp_path, word_list, capsys):
     assert tuple(spark.read.parquet(f"{tmp_path}/out").first()) == ("POL5", "Policy Renewal")
 
 
+def test_mistyped_folders_are_refused(spark, tmp_path):
+    typo = str(tmp_path / "typo")
+    with pytest.raises(SystemExit, match="no CSV files"):
+        main(["load", "--landing", typo, "--store", typo, "--words", typo, "--mode", "replace"])
+    with pytest.raises(SystemExit, match="no call tables"):
+        main(["sql", "SELECT 1", "--store", typo])
+
+
 def test_list_and_run_jobs(spark, sample_dir, capsys):
     main(["jobs"])
     assert "\ncall_intent: " in capsys.readouterr().out

@@ -7,7 +7,7 @@ from dataclasses import astuple
 import pytest
 
 from callweave.loading.audit import reconcile
-from callweave.loading.changes import merge_changes
+from callweave.loading.changes import merge_changes, retry_failed_requests
 from callweave.loading.enrichers import ModelEnricher, ModelNames, RuleEnricher
 from callweave.loading.loader import Delivery, ingest, load
 from callweave.loading.store import CallStore
@@ -88,6 +88,19 @@ def test_bad_answers_cost_only_their_own_columns(spark, store, model):
     }
 
 
+def test_only_failed_requests_are_tried_again(spark, tmp_path, store, model):
+    calls = [call("fine"), *[call("refused", "Unspeakable")] * 2]
+    load(store, offer(spark, calls), ModelEnricher(model.client(), MODELS))
+    (tmp_path / "later").mkdir()
+    recovered = RecordingModel(tmp_path / "later", lambda name, prompt: "1")
+    enricher = ModelEnricher(recovered.client())
+    assert [retry_failed_requests(store, enricher) for _ in range(2)] == [1, 0]
+    assert len(recovered.prompts()) == 2 * 4
+    rows = store.enriched.read().select("audio_file_name", "prompted_conversation", "model_error")
+    assert sorted(rows.collect()) == [("fine", "plain", None), *[("refused", "1", None)] * 2]
+    assert in_step(store)
+
+
 def test_append_multiplies_rows_and_replace_starts_over(spark, store, lexicon):
     enricher, once = RuleEnricher(lexicon), offer(spark, [call("a")])
     for _ in range(2):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callweave.functions.json_values import parse_json
+from callweave.operators.skew import KeySet
 from callweave.sources.table import KeyedTable, Table
 from tests.fakes import frame
 
@@ -57,9 +58,8 @@ def test_another_session_finds_the_latest_of_many_versions(spark, tmp_path):
     assert reader.version().number == 20
 
 
-@pytest.mark.parametrize("few_keys", [True, False])
-def test_a_merge_rewrites_only_the_files_that_hold_a_key(spark, tmp_path, monkeypatch, few_keys):
-    monkeypatch.setattr("callweave.sources.table.fits_broadcast", lambda keys: few_keys)
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1000])
+def test_a_merge_rewrites_only_the_files_that_hold_a_key(spark, tmp_path, max_broadcast_bytes):
     table = Table(spark, str(tmp_path / "odd name %20"), COLUMNS)
     table.append(frame(spark, COLUMNS, [("kept", 1), (None, 2)]).coalesce(1))
     untouched = set(table.read().inputFiles())
@@ -68,8 +68,8 @@ def test_a_merge_rewrites_only_the_files_that_hold_a_key(spark, tmp_path, monkey
     )
     table.append(frame(spark, COLUMNS, [("gone", 7)]))
     before = table.version()
-    keys = frame(spark, "name STRING", [("old",), ("old",), ("gone",), ("new",)])
-    table.merge(keys, frame(spark, COLUMNS, [("old", 8), ("new", 9)]))
+    keys = KeySet(frame(spark, "name STRING", [("old",), ("gone",), ("new",)]), max_broadcast_bytes)
+    table.merge("name", keys, frame(spark, COLUMNS, [("old", 8), ("new", 9)]))
     assert contents(table) == [
         ("kept", 1),
         ("near", 5),
