@@ -56,13 +56,11 @@ def words(text: Column, pattern: str = LETTER_RUN) -> Column:
 
 def phrases(word_list: Column, length: int) -> Column:
     """Every ``length`` neighbouring words, joined by spaces. Pass a plain or bound column."""
-    last_words = F.slice(word_list, length, F.array_size(word_list))
-    return F.transform(
-        last_words,
-        lambda last, start: F.concat_ws(
-            " ", *[word_list[start + step] for step in range(length - 1)], last
-        ),
-    )
+    joined = word_list
+    for start in range(2, length + 1):
+        following = F.slice(word_list, start, F.array_size(word_list))
+        joined = F.zip_with(joined, following, lambda left, word: F.concat(left, F.lit(" "), word))
+    return F.slice(joined, 1, F.greatest(F.array_size(word_list) - length + 1, F.lit(0)))
 
 
 def sentence_lines(utterances: Column) -> Column:

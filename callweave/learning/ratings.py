@@ -2,7 +2,7 @@
 
 A call's label is the last usable one given to it. One label in five, by ``review_id``, is held
 out as ``test`` so that each model can be judged on calls that it has not seen. The input holds
-one row per recording, each with a transcript.
+one row per recording; those without a transcript are left out.
 """
 
 from __future__ import annotations
@@ -73,9 +73,9 @@ def _learn(
         .otherwise("train")
     )
     labelled = checkpoint(
-        calls.join(labels, "audiofile", "left").select(
-            "audiofile", "conversation", "label", data_split.alias("data_split")
-        )
+        calls.where("conversation IS NOT NULL")
+        .join(labels, "audiofile", "left")
+        .select("audiofile", "conversation", "label", data_split.alias("data_split"))
     )
     extra_terms = F.array(*[F.concat_ws("=", F.lit(name), name) for name in findings])
     described = with_call_fields(labelled, *findings).withColumn(

@@ -38,11 +38,14 @@ def merge_changes(store: CallStore, changes: DataFrame, enricher: Enricher | Non
         run_later_stages(store, enricher, store.next_run())
 
     run = store.next_run()
-    upserts = _with_origin(
-        winners.where("change_kind = 'upsert'").withColumn("load_run", F.lit(run)),
-        replaced=names.matching(store.raw.read(), "audiofile"),
+    replaced = checkpoint(
+        names.matching(store.raw.read(), "audiofile").select(
+            "audiofile", "row_digest", "change_id", "origin"
+        )
     )
-    new_rows = fingerprinted(upserts, "load_run", "change_id", "origin")
+    store.superseded.append(replaced)
+    upserts = winners.where("change_kind = 'upsert'").withColumn("load_run", F.lit(run))
+    new_rows = fingerprinted(_with_origin(upserts, replaced), "load_run", "change_id", "origin")
     store.raw.merge("audiofile", names, new_rows, {RUN: run})
     if enricher is not None:
         for source, target, build in later_stages(store):

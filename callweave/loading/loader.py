@@ -109,8 +109,8 @@ def ingest(
         quarantined = store.reject(delivery.rejects, once=compare, progress=receipt)
     if not (only_missing and store.raw.has_reached(receipt)):
         calls = fingerprinted(delivery.calls)
-        if compare and store.raw.version().row_count:
-            calls = missing_rows(calls, store.raw.read())
+        if compare:
+            calls = store.unseen(calls)
         added = store.raw.append(calls.withColumn("load_run", F.lit(run)), {RUN: run, **receipt})
     return added, quarantined
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,7 @@ class CallStore:
             "audiofile STRING, changed_at TIMESTAMP_NTZ, change_id BIGINT",
             keys=["audiofile"],
         )
+        self.superseded = Table(spark, f"{path}/superseded", "row_digest BINARY")
 
     @property
     def stages(self) -> tuple[Table, Table, Table]:
@@ -59,9 +62,19 @@ class CallStore:
 
         Later stages go first, so an interruption never leaves rows whose source is gone.
         """
-        for table in (self.applied_changes.history, *reversed(self.stages), self.quarantine):
+        corrections = (self.applied_changes.history, self.superseded) if replace else ()
+        for table in (*corrections, *reversed(self.stages), self.quarantine):
             table.create(replace)
 
+    def unseen(self, calls: DataFrame) -> DataFrame:
+        """Those of the fingerprinted ``calls`` that the raw table lacks and has never held.
+
+        Rows that a correction has removed count as held, or the next load would bring them back.
+        """
+        tables = [table for table in (self.raw, self.superseded) if table.version().row_count]
+        seen = [table.read().select("row_digest") for table in tables]
+        return missing_rows(calls, reduce(DataFrame.union, seen)) if seen else calls
+
     def next_run(self) -> int:
         """A number above that of every run that has written to the tables."""
         return 1 + max(table.version().progress.get(RUN, 0) for table in self.stages)

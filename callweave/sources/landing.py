@@ -129,6 +129,9 @@ class LandedFiles:
         number of quotes before it, so a first pass counts the quotes in each range of such files
         and a running sum tells every range whether it starts inside a quoted field (the two-pass
         scheme of Ge and others, SIGMOD 2019).
+
+        Spark estimates the result's size from the listing and so takes it for tiny. Store what is
+        read before joining it in a way that could be broadcast.
         """
         uri = self._uri
 

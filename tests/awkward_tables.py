@@ -137,7 +137,7 @@ class AwkwardTables(random.Random):
         return self.choices(["recording.wav", self.choice(ODD_NAMES), ordinary], [3, 1, 6])[0]
 
     def _moment(self) -> datetime:
-        """Instants that often coincide or lie just on and just off a round interval."""
+        """Instants that often coincide or lie just on and just off a ten-minute mark."""
         day = self.choice([(1, 31), (2, 1), (3, 9), (4, 14), (4, 15), (6, 1)])
         offset = timedelta(
             minutes=10 * self.randrange(40), microseconds=self.choice([0, 0, 0, 1, -1])

@@ -146,7 +146,7 @@ def test_a_folder_is_read_again_only_when_it_has_changed(spark, tmp_path, store)
     assert ingested() == (1, 1)
 
 
-def test_a_merge_enriches_only_upserts_and_can_be_repeated(spark, store, model):
+def test_a_merge_enriches_only_upserts_and_outlasts_repeats_and_reloads(spark, store, model):
     enricher = ModelEnricher(model.client(), MODELS)
     load(store, offer(spark, CALLS), enricher)
     asked_before = len(model.prompts())
@@ -162,6 +162,7 @@ def test_a_merge_enriches_only_upserts_and_can_be_repeated(spark, store, model):
     versions = [table.version() for table in store.stages]
     assert merge_changes(store, frame(spark, "call_changes", changes), enricher) == 0
     assert [table.version() for table in store.stages] == versions
+    assert load(store, offer(spark, CALLS), enricher).raw_rows == 0
     assert len(model.prompts()) - asked_before == 2 * 4
     rows = store.enriched.read().select("audio_file_name", "raw_conversation", "origin").collect()
     assert Counter(map(tuple, rows)) == Counter(
