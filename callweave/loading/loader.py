@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from callweave.functions.values import name_too_long
 from callweave.loading.enrichers import Enricher, dialogue_rows, enriched_rows
 from callweave.loading.store import RUN, CallStore, as_rejects, fingerprinted
+from callweave.operators.skew import evenly_spread
 from callweave.operators.versions import missing_rows
 from callweave.schemas import CALL_COLUMNS
 from callweave.sources.call_files import ACCEPTED, CSV_SUFFIX, NAME_TOO_LONG, call_records
@@ -24,6 +25,8 @@ Mode = Literal["incremental", "append", "replace"]
 # A derived table records under this name which version of its source table it reflects.
 SOURCE_VERSION = "source_version"
 
+COMPACT_AT_SMALL_PARTS = 100
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -94,6 +97,8 @@ def load(
     run, only_missing = store.next_run(), mode != "append"
     raw, quarantined = ingest(store, delivery, run, only_missing)
     dialogues, enriched = run_later_stages(store, enricher, run, only_missing)
+    if len(store.raw.version().small_parts) >= COMPACT_AT_SMALL_PARTS:
+        _compact(store)
     status = LoadStatus(run, raw, dialogues, enriched, quarantined)
     logging.getLogger(__name__).info("%s", status)
     return status
@@ -125,9 +130,11 @@ def run_later_stages(
         pending = _pending_rows(source, target) if only_missing else source.read()
         if pending is None:
             added.append(0)
-        else:
-            rows = build(pending.withColumn("load_run", F.lit(run)), enricher)
-            added.append(target.append(rows, progress))
+            continue
+        # The enriched table inherits the balance of the dialogue table's files.
+        pending = evenly_spread(pending) if source is store.raw else pending
+        rows = build(pending.withColumn("load_run", F.lit(run)), enricher)
+        added.append(target.append(rows, progress))
     return tuple(added)
 
 
@@ -139,6 +146,14 @@ def later_stages(store: CallStore) -> list[tuple[Table, Table, Callable[..., Dat
     ]
 
 
+def _compact(store: CallStore) -> None:
+    """Gather the small files that frequent loads leave behind. The stages must have caught up."""
+    store.quarantine.compact()
+    store.raw.compact()
+    for source, target, _ in later_stages(store):
+        target.compact({SOURCE_VERSION: source.version().number})
+
+
 def _pending_rows(source: Table, target: Table) -> DataFrame | None:
     """The rows of ``source`` that ``target`` lacks, or None if it is known to lack none.
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import count
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +19,11 @@ from pyspark.sql import functions as F
 
 from callweave.functions.identifiers import distinct_identifiers, identifier_kind
 from callweave.operators.projection import computed_once
-from callweave.operators.skew import ROWS_PER_SLICE, lookup_join
+from callweave.operators.skew import ROWS_PER_SLICE, lookup_join, tasks_for
 from callweave.workspace import checkpoint
 
 # The most links that a task holds in memory at once.
 LINKS_PER_CHUNK = 1_000_000
-_LEAST_LINKS_PER_TASK = 2_000
 
 
 def link_cases(calls: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
@@ -103,8 +101,7 @@ def _merge_neighbours(
         for chunk in _chunks(batches, links_per_chunk):
             yield from _merge_chunk(chunk).to_batches(max_chunksize=1 << 16)
 
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    tasks = max(ceil(link_count / links_per_chunk), min(cores, link_count // _LEAST_LINKS_PER_TASK))
+    tasks = tasks_for(links.sparkSession, link_count, links_per_chunk)
     ranked = links.repartition(tasks, "high", "low").select(
         "low",
         "high",

@@ -28,12 +28,16 @@ class ModelClient:
 
     A failed request is halved until the prompts at fault stand alone. Those are tried ``retries``
     more times, with a doubling pause, and then fail by themselves without stopping the job.
+
+    If ``outage_after`` different prompts fail in a row, the service is taken to be down and the
+    task fails, so that a job stops early instead of slowly filling a table with errors.
     """
 
     start_backend: Callable[[], Backend]
     request_size: int = 32
     retries: int = 2
     pause_seconds: float = 1.0
+    outage_after: int | None = None
 
     def __post_init__(self) -> None:
         if self.request_size < 1 or self.retries < 0:
@@ -67,14 +71,24 @@ class ModelClient:
     def _answer_all(
         self, backend: Callable[[], Backend], model: str, prompts: list[str | None]
     ) -> pa.Array:
-        to_send = [prompt for prompt in prompts if prompt is not None]
-        answers = (
-            answer
-            for start in range(0, len(to_send), self.request_size)
-            for answer in self._ask(backend(), model, to_send[start : start + self.request_size])
-        )
+        answers = self._answers(backend, model, [text for text in prompts if text is not None])
         return pa.array([{} if prompt is None else next(answers) for prompt in prompts], _ANSWER)
 
+    def _answers(
+        self, backend: Callable[[], Backend], model: str, prompts: list[str]
+    ) -> Iterator[dict]:
+        failed_in_a_row = set()
+        for start in range(0, len(prompts), self.request_size):
+            request = prompts[start : start + self.request_size]
+            for prompt, answer in zip(request, self._ask(backend(), model, request)):
+                if "reply" in answer:
+                    failed_in_a_row.clear()
+                else:
+                    failed_in_a_row.add(prompt)
+                    if len(failed_in_a_row) == self.outage_after:
+                        raise ConnectionError(f"{model} is down: {answer['error_text'].decode()}")
+                yield answer
+
     def _ask(self, backend: Backend, model: str, prompts: list[str], tries: int = 0) -> list[dict]:
         try:
             replies = list(backend(model, prompts))

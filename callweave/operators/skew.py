@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callweave.functions.values import digest
@@ -16,8 +17,10 @@ ROWS_PER_SLICE = 100_000
 # half a megabyte. Any other key holds under a ten-thousandth of the rows and is handled unsplit.
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 10_000
+
 MAX_BROADCAST_BYTES = 64 << 20
 _SAMPLED_PER_SLICE = 200
+_LEAST_ROWS_PER_TASK = 1_000
 
 
 class HotKeys:
@@ -102,12 +105,12 @@ class KeySet:
     def __init__(self, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self._keys = keys.toDF("key")
         self.count, size = self._keys.selectExpr("count(*)", "sum(32 + octet_length(key))").first()
-        self._few = (size or 0) <= max_broadcast_bytes
+        self.is_small = (size or 0) <= max_broadcast_bytes
 
     def mark(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``matched``, which tells whether ``column`` holds one of the keys."""
         marks = self._keys.selectExpr(f"key AS `{column}`", "true AS matched")
-        if self._few:
+        if self.is_small:
             marked = rows.join(F.broadcast(marks), column, "left")
         else:
             marked = lookup_join(rows, marks, [column])
@@ -118,13 +121,41 @@ class KeySet:
         return self.mark(rows, column).where("matched").drop("matched")
 
 
-def repeat_rows(rows: DataFrame, copies: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Repeat each row as often as its ``copies`` column says, spreading big counts over tasks."""
+def tasks_for(spark: SparkSession, row_count: int, rows_per_task: int = ROWS_PER_SLICE) -> int:
+    """Enough tasks to keep each within ``rows_per_task``, and one per core if that is worth it."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_PER_TASK)
+    return max(1, worthwhile, ceil(row_count / rows_per_task))
+
+
+def evenly_spread(rows: DataFrame) -> DataFrame:
+    """Deal out stored rows again if one task would get much more than a core's share of them.
+
+    Worth it before costly work on each row. Counting the rows of each task reads no column.
+    """
+    # The lower 33 bits of this id number the rows within a task.
+    place_in_task = F.monotonically_increasing_id() % (1 << 33)
+    places = rows.select(place_in_task.alias("place"))
+    row_count, last_place = places.selectExpr("count(*)", "coalesce(max(place), 0)").first()
+    fair_share = row_count / rows.sparkSession.sparkContext.defaultParallelism
+    if last_place < 1.5 * max(fair_share, _LEAST_ROWS_PER_TASK):
+        return rows
+    return rows.repartition(tasks_for(rows.sparkSession, row_count))
+
+
+def repeat_rows(
+    rows: DataFrame, copies: str, total_copies: int, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """Repeat each row as often as its ``copies`` column says, spreading big counts over tasks.
+
+    The number of tasks follows from ``total_copies``, as the few bytes shuffled say nothing of it.
+    """
+    tasks = tasks_for(rows.sparkSession, total_copies, rows_per_slice)
+    portion = max(1, rows_per_slice // 10)
     return (
         rows.where(f"{copies} > 0")
-        .withColumn(copies, F.expr(f"explode(sequence({copies}, 1, -{rows_per_slice}))"))
-        .hint("rebalance")
-        .withColumn(copies, F.expr(f"explode(sequence(1, least({copies}, {rows_per_slice})))"))
+        .withColumn(copies, F.expr(f"explode(sequence({copies}, 1, -{portion}))"))
+        .repartition(tasks)
+        .withColumn(copies, F.expr(f"explode(sequence(1, least({copies}, {portion})))"))
         .drop(copies)
     )
 

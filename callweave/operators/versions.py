@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.values import digest
-from callweave.operators.skew import repeat_rows
+from callweave.operators.skew import KeySet, repeat_rows
+from callweave.workspace import checkpoint
 
 # The latest delivery wins. The other columns settle ties, so that input order never matters.
 VERSION_ORDER = ("landed_at", "conversation", "presigned_url_path", "datetime", "duration")
@@ -54,13 +55,21 @@ def newest_label(reviews: DataFrame, label: str) -> DataFrame:
 def missing_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """What ``stored`` lacks: a row offered n times and stored m times comes back n - m times.
 
-    Rows are compared by their ``row_digest``, so that is the only stored column to be read.
+    Rows are compared by their ``row_digest`` alone. Stored transcripts are never read, and if
+    little is missing, only the missing ones are shuffled.
     """
-    copies = offered.groupBy("row_digest").agg(
-        F.count("*").alias("offered"), F.first(F.struct(*offered.columns)).alias("row")
+    owed = checkpoint(
+        offered.selectExpr("row_digest", "1 AS copies")
+        .union(stored.selectExpr("row_digest", "-1"))
+        .groupBy("row_digest")
+        .agg(F.sum("copies").alias("copies"))
+        .where("copies > 0")
     )
-    held = stored.groupBy("row_digest").agg(F.count("*").alias("held"))
-    owed = copies.join(held, "row_digest", "left").selectExpr(
-        "row.*", "offered - coalesce(held, 0) AS copies"
-    )
-    return repeat_rows(owed, "copies")
+    digests = KeySet(owed.select("row_digest"))
+    if not digests.count:
+        return offered.limit(0)
+    candidates = digests.matching(offered, "row_digest") if digests.is_small else offered
+    # Without the hint, rows fresh from a landing folder could be mistaken for few and broadcast.
+    one_of_each = candidates.dropDuplicates(["row_digest"]).hint("merge")
+    total_copies = owed.select(F.sum("copies")).first()[0]
+    return repeat_rows(one_of_each.join(owed, "row_digest"), "copies", total_copies)

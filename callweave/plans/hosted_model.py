@@ -31,7 +31,7 @@ def hosted_enricher(spark: SparkSession) -> ModelEnricher:
         task: spark.conf.get(f"spark.callweave.model.{task}", getattr(_CHAT_MODELS, task))
         for task in MODEL_TASKS
     }
-    client = ModelClient(ChatService.of_session(spark))
+    client = ModelClient(ChatService.of_session(spark), outage_after=30)
     return ModelEnricher(client, ModelNames(**names), SENTIMENT_PROMPT)
 
 

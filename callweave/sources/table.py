@@ -25,6 +25,8 @@ from callweave.sources.filesystem import Location
 
 Progress = Mapping[str, int]
 
+SMALL_PART_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Version:
@@ -38,6 +40,10 @@ class Version:
     def row_count(self) -> int:
         return sum(self.parts.values())
 
+    @property
+    def small_parts(self) -> dict[str, int]:
+        return {part: rows for part, rows in self.parts.items() if rows < SMALL_PART_ROWS}
+
 
 class Table:
     """A bag of rows under a declared schema. It has no key, and repeated rows are kept."""
@@ -94,6 +100,14 @@ class Table:
         """Make ``rows``, which may be derived from this table, its whole content."""
         return self._write(self.version(), {}, rows, progress)
 
+    def compact(self, progress: Progress | None = None) -> None:
+        """Rewrite the rows of many small appends as few files."""
+        current = self.version()
+        small = current.small_parts
+        large = {part: rows for part, rows in current.parts.items() if part not in small}
+        files = max(1, sum(small.values()) // SMALL_PART_ROWS)
+        self._write(current, large, self._scan(small).coalesce(files), progress)
+
     def merge(
         self, column: str, keys: KeySet, rows: DataFrame, progress: Progress | None = None
     ) -> None:

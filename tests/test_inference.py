@@ -5,6 +5,7 @@ import json
 import urllib.request
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from callweave.functions.prompts import SUMMARY_PROMPT
@@ -71,6 +72,14 @@ def test_a_passing_fault_is_retried(spark, first_answer):
     assert tuple(prompts(spark, "a").select(answer).first()[0]) == ("fine", None)
 
 
+def test_an_outage_stops_the_job_but_copies_of_a_bad_prompt_do_not(spark, echo):
+    answer = echo.client(outage_after=2).complete("m", F.col("prompt"))
+    repeats = prompts(spark, "poison 1", "poison 1", "fine", "poison 2").coalesce(1)
+    assert len(repeats.select(answer).collect()) == 4
+    with pytest.raises(PythonException, match="m is down: ValueError: refused"):
+        prompts(spark, "poison 1", "poison 2").coalesce(1).select(answer).collect()
+
+
 def test_the_cache_asks_once_per_model_and_prompt_but_retries_failures(spark, tmp_path, echo):
     def run(model, *texts):
         cache = ReplyCache(spark, str(tmp_path / "cache"))

@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 import pytest
 
@@ -116,6 +116,15 @@ def test_append_multiplies_rows_and_replace_starts_over(spark, store, lexicon):
         load(store, once, enricher, "overwrite")
 
 
+def test_frequent_small_loads_are_compacted(spark, store, model, monkeypatch):
+    monkeypatch.setattr("callweave.loading.loader.COMPACT_AT_SMALL_PARTS", 2)
+    enricher = ModelEnricher(model.client(), MODELS)
+    for name in "abc":
+        load(store, replace(offer(spark, [call(name)]), all_new=True), enricher)
+    assert [len(rows.inputFiles()) for rows in store.read_stages()] == [1, 1, 1]
+    assert sizes(store) == [3, 3, 3] and len(model.prompts()) == 3 * 4
+
+
 def test_a_failed_run_is_finished_from_storage_alone(spark, tmp_path, lexicon):
     def attempt(enricher):
         return load(CallStore(spark, str(tmp_path)), offer(spark, CALLS), enricher)

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from callweave.functions.values import digest
-from callweave.operators.skew import HotKeys, lookup_join, number_rows, repeat_rows
+from callweave.operators.skew import HotKeys, evenly_spread, lookup_join, number_rows, repeat_rows
 from callweave.operators.versions import missing_rows
 from tests.compare import assert_same_rows, rows_of
 from tests.fakes import frame
@@ -44,14 +44,24 @@ def test_numbering_across_ranges_equals_one_window(skewed, keys, many_partitions
     assert numbered.orderBy("id").collect() == expected.orderBy("id").collect()
 
 
-def test_many_copies_are_made_by_many_tasks(spark, many_partitions):
+def test_many_copies_are_made_by_many_tasks(spark):
     counts = {"many": 1001, "even": 20, "one": 1, "none": 0, "surplus": -3}
-    rows = repeat_rows(frame(spark, "name STRING, copies BIGINT", counts.items()), "copies", 10)
+    wanted = frame(spark, "name STRING, copies BIGINT", counts.items())
+    rows = repeat_rows(wanted, "copies", total_copies=1022, rows_per_slice=100)
     made = rows.select("name", F.spark_partition_id().alias("task")).collect()
     assert sorted(row.name for row in made) == ["even"] * 20 + ["many"] * 1001 + ["one"]
     assert len({row.task for row in made if row.name == "many"}) > 4
 
 
+def test_rows_are_dealt_out_only_if_one_task_holds_too_many(spark):
+    cores = spark.sparkContext.defaultParallelism
+    even = spark.range(0, 10_000 * cores, 1, cores)
+    assert evenly_spread(even) is even
+    spread = evenly_spread(even.where("id < 10000"))
+    per_task = [row["count"] for row in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 10_000 and len(per_task) == min(cores, 10)
+
+
 def test_missing_rows_is_a_bag_difference(skewed):
     rows = skewed.select("id", "key", "note", digest("key", "note").alias("row_digest"))
     offered, stored = rows.where("id < 2000").drop("id"), rows.where("id > 1200").drop("id")
