@@ -5,9 +5,11 @@ The two tables that are broadcast here hold one short row per topic.
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,26 +36,32 @@ def call_topics(calls: DataFrame, topics: int = 12, words_per_topic: int = 5) ->
         )
     )
     # Each transcript counts once, or a much repeated recorded message would shape the topics.
-    model = _fit(checkpoint(worded.dropDuplicates(["transcript"]).select("terms")), topics)
-    assigned = model.transform(worded).selectExpr(
-        "audiofile", "terms", "prediction + 1 AS topic_no"
-    )
+    transcripts = checkpoint(worded.dropDuplicates(["transcript"]).select("terms"))
+    count = transcripts.count()
+    if not count:
+        return worded.selectExpr("audiofile", "1 AS topic_no", "'' AS topic_words")
+    clustered = _fit(transcripts, count, topics).transform(worded)
+    assigned = clustered.selectExpr("audiofile", "terms", "prediction + 1 AS topic_no")
     descriptions = F.broadcast(_descriptions(assigned, words_per_topic))
     return assigned.join(descriptions, "topic_no", "left").select(
         "audiofile", "topic_no", "topic_words"
     )
 
 
-def _fit(transcripts: DataFrame, topics: int) -> PipelineModel:
-    telling = CountVectorizer(
-        inputCol="terms", vocabSize=VOCABULARY_SIZE, minDF=_RAREST_SHARE, maxDF=_COMMONEST_SHARE
-    ).fit(transcripts)
+def _fit(transcripts: DataFrame, count: int, topics: int) -> PipelineModel:
+    shares = dict(
+        transcripts.select(F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg((F.count("*") / count).alias("share"))
+        .where(F.col("share").between(_RAREST_SHARE, _COMMONEST_SHARE))
+        .orderBy(F.desc("share"), "term")
+        .take(VOCABULARY_SIZE)
+    )
     vectorizer = CountVectorizerModel.from_vocabulary(
-        [_EVERY_CALL, *sorted(telling.vocabulary)], inputCol="terms", outputCol="present"
+        [_EVERY_CALL, *shares], inputCol="terms", outputCol="present"
     )
-    rarity = IDF(inputCol="present").fit(vectorizer.transform(transcripts)).idf
     # A trace of weight on the common term gives a direction even to calls without a telling word.
-    weights = Vectors.dense([1e-3, *rarity[1:]])
+    weights = Vectors.dense([1e-3, *[-log(share) for share in shares.values()]])
     weigher = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
     vectors = checkpoint(weigher.transform(vectorizer.transform(transcripts)).select("features"))
     clusters = KMeans(k=topics, distanceMeasure="cosine", solver="row", maxIter=15, seed=1)

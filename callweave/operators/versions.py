@@ -69,7 +69,6 @@ def missing_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
     if not digests.count:
         return offered.limit(0)
     candidates = digests.matching(offered, "row_digest") if digests.is_small else offered
-    # Without the hint, rows fresh from a landing folder could be mistaken for few and broadcast.
-    one_of_each = candidates.dropDuplicates(["row_digest"]).hint("merge")
+    one_of_each = candidates.dropDuplicates(["row_digest"])
     total_copies = owed.select(F.sum("copies")).first()[0]
     return repeat_rows(one_of_each.join(owed, "row_digest"), "copies", total_copies)

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from callweave.sources.filesystem import Location
 
-BLOCK_BYTES = 8 << 20
 _TASK_BYTES = 128 << 20
 _LEAST_TASK_BYTES = 256 << 10
+_BLOCKS_PER_TASK = 16
+_LEAST_BLOCK_BYTES = 512 << 10
 _UPLOADS = "_uploads"
 _QUOTE_OR_LINE_FEED = re.compile(rb'["\n]')
 
@@ -94,14 +95,11 @@ class LandedFiles:
         total = sum(sizes.values())
         cores = spark.sparkContext.defaultParallelism
         self._tasks = max(1, ceil(total / _TASK_BYTES), min(cores, total // _LEAST_TASK_BYTES))
-        self.listing = spark.createDataFrame(
-            pa.table(
-                {
-                    "file_name": pa.array(sizes.keys(), pa.string()),
-                    "size_bytes": pa.array(sizes.values(), pa.int64()),
-                }
-            )
-        )
+        # Several blocks per task let tasks come out about even although file sizes are skewed.
+        self._block_bytes = max(_LEAST_BLOCK_BYTES, total // (_BLOCKS_PER_TASK * self._tasks))
+        # A frame made from Python rows has no size estimate. With one, Spark would take the files'
+        # content to be as small as their listing, and might broadcast it.
+        self.listing = spark.createDataFrame(sizes.items(), "file_name STRING, size_bytes BIGINT")
 
     def with_checksums(self) -> DataFrame:
         """``file_name``, ``size_bytes`` and the MD5 ``checksum`` of every file."""
@@ -122,18 +120,15 @@ class LandedFiles:
             add_checksums, "file_name STRING, size_bytes BIGINT, checksum STRING"
         )
 
-    def csv_blocks(self, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def csv_blocks(self, block_bytes: int | None = None) -> DataFrame:
         """``file_name``, its ``header`` record and a ``body`` of whole records, per byte range.
 
         A large file is shared among many tasks. Whether a line feed ends a record depends on the
         number of quotes before it, so a first pass counts the quotes in each range of such files
         and a running sum tells every range whether it starts inside a quoted field (the two-pass
         scheme of Ge and others, SIGMOD 2019).
-
-        Spark estimates the result's size from the listing and so takes it for tiny. Store what is
-        read before joining it in a way that could be broadcast.
         """
-        uri = self._uri
+        uri, block_bytes = self._uri, block_bytes or self._block_bytes
 
         def read(batches: Batches) -> Batches:
             for batch in batches:

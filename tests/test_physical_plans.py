@@ -4,7 +4,7 @@ import pytest
 
 from callweave.loading.enrichers import RuleEnricher, dialogue_rows, enriched_rows
 from callweave.operators.rules import with_call_fields
-from callweave.plans import loads, model_log, prompts, reports
+from callweave.plans import landing, loads, model_log, prompts, reports
 from callweave.sources.inputs import read_input
 
 
@@ -53,5 +53,11 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, plan_of, job):
     assert ", Partial" in plan_of(job(spark, sample_dir))
 
 
+def test_landed_records_are_not_mistaken_for_a_small_table(spark, sample_dir, plan_of):
+    calls = landing.read_calls_csv(spark, sample_dir)
+    many_names = spark.range(10**9).selectExpr("string(id) AS audiofile")
+    assert "Broadcast" not in plan_of(calls.join(many_names, "audiofile"))
+
+
 def test_the_task_filter_reaches_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(task_name,details)" in plan_of(model_log.parse_model_json(spark, sample_dir))
