@@ -60,23 +60,30 @@ def identifier_grounding(raw_calls: DataFrame, log: DataFrame) -> DataFrame:
 
 def summary_faithfulness(raw_calls: DataFrame, log: DataFrame) -> DataFrame:
     """The identifiers that each call's newest summary dropped, and those that it invented."""
-    summaries = newest_replies(log, "summary").select(
-        "audiofile", "reply_id", distinct_identifiers(F.col("reply")).alias("written")
-    )
-    spoken = F.col("identifier")
-    is_written = F.array_contains("written", spoken)
-    dropped = F.collect_list(F.when(~is_written, spoken))
-    invented = F.array_except("written", F.collect_list(F.when(is_written, spoken)))
+    summaries = newest_replies(log, "summary")
+    spoken = _with_spoken_identifiers(summaries.drop("reply"), raw_calls)
+    written = summaries.withColumn("identifier", F.explode(distinct_identifiers(F.col("reply"))))
+    keys = ["audiofile", "reply_id", "identifier"]
+
+    def listed(condition: str) -> Column:
+        chosen = F.expr(f"collect_list(identifier) FILTER (WHERE {condition})")
+        return F.array_join(F.sort_array(chosen), ",")
+
     return (
-        _with_spoken_identifiers(summaries, raw_calls)
-        .groupBy("audiofile", "reply_id", "written")
+        spoken.selectExpr(*keys, "true AS in_call")
+        .union(written.selectExpr(*keys, "false"))
+        .groupBy(*keys)
+        .agg(F.expr("bool_or(in_call) AS spoken"), F.expr("bool_or(NOT in_call) AS written"))
+        .groupBy("audiofile", "reply_id")
         .agg(
-            F.count(spoken).cast("int").alias("spoken_count"),
-            F.array_join(F.sort_array(dropped), ",").alias("dropped"),
-            F.array_join(F.sort_array(invented), ",").alias("invented"),
+            F.expr("int(count(identifier) FILTER (WHERE spoken)) AS spoken_count"),
+            listed("NOT written").alias("dropped"),
+            listed("NOT spoken").alias("invented"),
+            F.bool_or("spoken").alias("known_call"),
         )
+        .where("known_call")
         .withColumn("faithful", F.expr("dropped = '' AND invented = ''"))
-        .drop("written")
+        .drop("known_call")
     )
 
 

@@ -16,28 +16,31 @@ from callweave.operators.skew import ROWS_PER_SLICE, HotKeys
 # The texts of a hot partition are handed over this many at a time, to bound a task's memory.
 MAX_ROWS_PER_CALL = 10_000
 
+_STRETCH = 32
+
 
 def register_mentions_function(spark: SparkSession, name: str = "identifier_mentions") -> str:
     """Register ``name(text)``: one row per claim or policy number, with its place in the text.
 
-    The function is written in SQL, so a lateral join with it stays inside the JVM. The text is
-    cut in front of each identifier, and the running length of the pieces gives the positions.
+    The function is written in SQL, so a lateral join with it stays inside the JVM. A ``#`` is put
+    in front of each identifier, and only the short stretches that hold one are spelt out to find
+    its position. Each earlier mark has pushed that position on by one.
     """
+    marked = f"regexp_replace(replace(text, '#', ' '), r'{IDENTIFIER}', '#$0')"
+    marks = f"""array_compact(flatten(transform(
+        regexp_extract_all({marked}, '(?s).{{1,{_STRETCH}}}', 0),
+        (stretch, n) -> transform(
+            IF(contains(stretch, '#'), split(stretch, ''), array()),
+            (letter, place) -> IF(letter = '#', n * {_STRETCH} + place + 1, NULL)
+        )
+    )))"""
     spark.sql(
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {_quoted(name)}(text STRING)
         RETURNS TABLE (mention_no INT, identifier STRING, start_at INT)
         RETURN SELECT inline(transform(
-            arrays_zip(
-                regexp_extract_all(text, r'{IDENTIFIER}', 0),
-                aggregate(
-                    split(concat(' ', text), r'(?={IDENTIFIER})'),
-                    array(0),
-                    (ends, piece) -> array_append(ends, element_at(ends, -1) + length(piece)),
-                    ends -> slice(ends, 2, size(ends) - 2)
-                )
-            ),
-            (mention, place) -> struct(place + 1, mention.`0`, mention.`1`)
+            arrays_zip(regexp_extract_all(text, r'{IDENTIFIER}', 0), {marks}),
+            (mention, earlier) -> struct(earlier + 1, mention.`0`, mention.`1` - earlier)
         ))
         """
     )

@@ -1,10 +1,12 @@
-"""Reading the model's JSON, compared with Python's own parser made strict."""
+"""Reading the model's replies. JSON is compared with Python's own parser made strict."""
 
 import json
 from collections import defaultdict
 
+from callweave.operators.model_audits import summary_faithfulness
 from callweave.plans.model_log import parse_model_json, retry_until_valid, salvage_model_json
 from tests.compare import assert_same_rows, rows_of, table_rows
+from tests.fakes import call, frame
 
 
 def refuse(_):
@@ -67,6 +69,15 @@ def test_salvage_takes_the_object_at_the_first_brace(spark, data_dir):
     assert_same_rows(rows_of(salvage_model_json(spark, data_dir)), expected)
 
 
+def test_a_summary_with_thousands_of_identifiers_is_checked(spark):
+    # The call and its summary are made up for the test.
+    numbers = [f"CLM{number}" for number in range(3000)]
+    calls = frame(spark, "raw_calls", [call("a", " ".join(numbers[1:]))])
+    summary = {"reply_id": 1, "task_name": "summary", "reply": " ".join(numbers[:-1])}
+    log = frame(spark, "model_replies", [{**summary, "audiofile": "a"}])
+    assert summary_faithfulness(calls, log).collect() == [("a", 1, 2999, "CLM2999", "CLM0", False)]
+
+
 def test_retries_stop_at_the_first_object_or_the_third_reply(spark, data_dir):
     tries = defaultdict(list)
     for row in details_replies(data_dir):

@@ -19,6 +19,8 @@ def test_mentions_are_placed_by_code_point(spark):
     register_mentions_function(spark, "mentions")
     rows = spark.sql("SELECT * FROM mentions('CLM1 💥 xPOL2 POL03,CLM1')").collect()
     assert [tuple(row) for row in rows] == [(1, "CLM1", 1), (2, "POL03", 14), (3, "CLM1", 20)]
+    many = spark.sql("SELECT start_at FROM mentions(repeat('#💥CLM1\n', 100000))").toArrow()
+    assert many["start_at"].to_pylist() == list(range(3, 700_000, 7))
 
 
 def test_a_callers_python_function_can_be_joined_and_renamed(spark):
