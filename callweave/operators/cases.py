@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from callweave.functions.identifiers import distinct_identifiers, identifier_kind
 from callweave.operators.projection import computed_once
 from callweave.operators.skew import ROWS_PER_SLICE, lookup_join, tasks_for
-from callweave.workspace import checkpoint
+from callweave.workspace import checkpoint, written
 
 # The most links that a task holds in memory at once.
 LINKS_PER_CHUNK = 1_000_000
@@ -62,7 +62,7 @@ def components(
         merged = checkpoint(_merge_neighbours(links, link_count, pass_no, links_per_chunk))
         merges.append(merged)
         half_renamed = _rename(links, "low", merged, link_count)
-        links = checkpoint(
+        links = written(
             _rename(half_renamed, "high", merged, link_count)
             .where("low <> high")
             .selectExpr("least(low, high) AS low", "greatest(low, high) AS high")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callweave.operators.skew import lookup_join
-from callweave.workspace import checkpoint
+from callweave.workspace import written
 
 # Up to this many cells, a few megabytes, the equations are solved in memory; beyond it by joins.
 MAX_CELLS_IN_MEMORY = 200_000
@@ -74,7 +74,7 @@ def _solve_by_joins(cells: DataFrame, shrinkage: float) -> DataFrame:
     couplings = cells.selectExpr(
         "stack(2, row, column, column, row) AS (unknown, other)", "count", "excess"
     )
-    state = checkpoint(
+    state = written(
         couplings.groupBy("unknown")
         .agg((F.sum("count") + shrinkage).alias("diagonal"), F.sum("excess").alias("residual"))
         .selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
@@ -90,7 +90,7 @@ def _solve_by_joins(cells: DataFrame, shrinkage: float) -> DataFrame:
             .groupBy("unknown")
             .agg(F.sum(F.col("count") * direction).alias("pull"))
         )
-        state = checkpoint(state.join(pull, "unknown"))
+        state = written(state.join(pull, "unknown"))
         image = diagonal * direction + F.col("pull")
         step = error / state.select(F.sum(direction * image)).first()[0]
         state = state.withColumns(

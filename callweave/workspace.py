@@ -36,3 +36,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the stored copy."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table whose size Spark then takes from its files.
+
+    Loops with joins need this. A checkpoint keeps the estimate of the plan behind it and each join
+    multiplies estimates, so after some twenty steps the number alone would stall the planner.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

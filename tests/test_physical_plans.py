@@ -6,6 +6,7 @@ from callweave.loading.enrichers import RuleEnricher, dialogue_rows, enriched_ro
 from callweave.operators.rules import with_call_fields
 from callweave.plans import landing, loads, model_log, prompts, reports
 from callweave.sources.inputs import read_input
+from callweave.workspace import written
 
 
 @pytest.fixture
@@ -59,5 +60,12 @@ def test_landed_records_are_not_mistaken_for_a_small_table(spark, sample_dir, pl
     assert "Broadcast" not in plan_of(calls.join(many_names, "audiofile"))
 
 
+def test_size_estimates_do_not_compound_over_written_steps(spark, plan_of):
+    rows = spark.range(100)
+    for _ in range(3):
+        rows = written(rows.join(rows.selectExpr("id"), "id"))
+    assert "Broadcast" in plan_of(spark.range(10**9).join(rows, "id"))
+
+
 def test_the_task_filter_reaches_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(task_name,details)" in plan_of(model_log.parse_model_json(spark, sample_dir))
