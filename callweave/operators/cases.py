@@ -1,29 +1,15 @@
-"""Cases: sets of claim and policy numbers that are linked by being spoken in the same calls.
-
-Connected components are found by contraction (after Boegeholz, Brand and Todor, ICDE 2020). Each
-pass merges every node with some of its neighbours and rewrites the links between the merged
-nodes, until no link is left. The graph shrinks by a constant share per pass, so even a long chain
-takes only logarithmically many. No step needs all the links of one node in one place.
-"""
+"""Cases: sets of claim and policy numbers that are linked by being spoken in the same calls."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.identifiers import distinct_identifiers, identifier_kind
+from callweave.operators.components import LINKS_PER_CHUNK, components
 from callweave.operators.projection import computed_once
-from callweave.operators.skew import ROWS_PER_SLICE, lookup_join, tasks_for
-from callweave.workspace import checkpoint, written
-
-# The most links that a task holds in memory at once.
-LINKS_PER_CHUNK = 1_000_000
+from callweave.operators.skew import lookup_join
+from callweave.workspace import checkpoint
 
 
 def link_cases(calls: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
@@ -45,100 +31,3 @@ def link_cases(calls: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> Data
     )
     sized = lookup_join(members, cases, ["component"])
     return sized.drop("component").withColumnRenamed("node", "identifier")
-
-
-def components(
-    nodes: DataFrame, links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK
-) -> DataFrame:
-    """Give each ``node`` a ``component`` name that it shares with exactly those linked to it.
-
-    ``links`` has the text columns ``low`` and ``high`` and should be cheap to read again.
-    """
-    merges = []
-    for pass_no in count():
-        link_count = links.count()
-        if not link_count:
-            break
-        merged = checkpoint(_merge_neighbours(links, link_count, pass_no, links_per_chunk))
-        merges.append(merged)
-        half_renamed = _rename(links, "low", merged, link_count)
-        links = written(
-            _rename(half_renamed, "high", merged, link_count)
-            .where("low <> high")
-            .selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
-            .distinct()
-        )
-    if not merges:
-        return nodes.selectExpr("node", "node AS component")
-    # The merges are chained from the last and smallest back to the first.
-    final = merges.pop()
-    for merged in reversed(merges):
-        final = _rename(merged, "component", final, merged.count())
-    return nodes.join(final, "node", "left").selectExpr(
-        "node", "coalesce(component, node) AS component"
-    )
-
-
-def _rename(rows: DataFrame, column: str, merged: DataFrame, row_count: int) -> DataFrame:
-    """Replace the nodes in ``column`` by what they were merged into, if anything."""
-    new_names = merged.selectExpr(f"node AS {column}", "component AS new_name")
-    if row_count > ROWS_PER_SLICE:
-        renamed = lookup_join(rows, new_names, [column])
-    else:
-        renamed = rows.join(new_names, column, "left")
-    return renamed.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
-
-
-def _merge_neighbours(
-    links: DataFrame, link_count: int, pass_no: int, links_per_chunk: int
-) -> DataFrame:
-    """Map each linked node to the best-ranked node that it reaches within any chunk of links.
-
-    Ranks are hashes that change with each pass, so no numbering of the nodes can be unlucky twice.
-    """
-
-    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, links_per_chunk):
-            yield from _merge_chunk(chunk).to_batches(max_chunksize=1 << 16)
-
-    tasks = tasks_for(links.sparkSession, link_count, links_per_chunk)
-    ranked = links.repartition(tasks, "high", "low").select(
-        "low",
-        "high",
-        F.xxhash64("low", F.lit(pass_no)).alias("low_rank"),
-        F.xxhash64("high", F.lit(pass_no)).alias("high_rank"),
-    )
-    return (
-        ranked.mapInArrow(merge_chunks, "node STRING, leader STRING, rank BIGINT")
-        .groupBy("node")
-        .agg(F.min_by("leader", "rank").alias("component"))
-    )
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    held = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        held = rows if held is None else pa.concat_tables([held, rows])
-        while len(held) >= size:
-            yield held.slice(0, size)
-            held = held.slice(size)
-    if held is not None and len(held):
-        yield held
-
-
-def _merge_chunk(links: pa.Table) -> pa.Table:
-    """Each node of the chunk with the best-ranked node that the chunk connects it to."""
-    ends = [links.select([end, f"{end}_rank"]) for end in ("low", "high")]
-    nodes = pa.concat_tables(end.rename_columns(["node", "rank"]) for end in ends)
-    nodes = nodes.group_by(["node", "rank"], use_threads=False).aggregate([]).sort_by("rank")
-    low, high = (pc.index_in(links[end], nodes["node"]).to_numpy() for end in ("low", "high"))
-    leader = np.arange(len(nodes))
-    while len(low):
-        np.minimum.at(leader, np.maximum(low, high), np.minimum(low, high))
-        while not np.array_equal(leader, further := leader[leader]):
-            leader = further
-        apart = leader[low] != leader[high]
-        low, high = leader[low[apart]], leader[high[apart]]
-    leaders = nodes.take(leader)
-    return pa.table({"node": nodes["node"], "leader": leaders["node"], "rank": leaders["rank"]})

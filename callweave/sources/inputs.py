@@ -24,7 +24,12 @@ def read_input(spark: SparkSession, data_dir: str, table: str, spread: bool = Fa
     """
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
     rows = spark.read.schema(INPUT_TABLES[table]).parquet(path)
-    tasks = _tasks_to_spread_over(spark, path) if spread else None
+    return spread_if_small(rows, path) if spread else rows
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from ``path`` if its row groups would leave most cores idle."""
+    tasks = _tasks_to_spread_over(rows.sparkSession, path)
     return rows.repartition(tasks) if tasks else rows
 
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,12 +41,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table whose size Spark then takes from its files.
 
     Loops with joins need this. A checkpoint keeps the estimate of the plan behind it and each join
     multiplies estimates, so after some twenty steps the number alone would stall the planner.
+    Spark releases the shuffles behind the table as soon as it is complete.
     """
-    folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    with setting(spark, _RELEASE_SHUFFLES_SETTING, "true"):
+        rows.write.parquet(folder, compression=compression)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of Spark's SQL settings for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
