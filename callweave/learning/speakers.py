@@ -10,13 +10,14 @@ from callweave.functions.text import sentence_lines, sentences, unpadded
 from callweave.functions.values import bind
 from callweave.learning.ratings import HOLD_OUT_ONE_IN
 from callweave.learning.text_model import TextModel, text_terms, train_and_apply
+from callweave.workspace import checkpoint
+
+EXAMPLE_CALLS = 2_000
 
 
 def sentence_roles(calls: DataFrame, samples: DataFrame, path: str) -> DataFrame:
     """A ``predicted_role`` for each held-out sample and each sentence of the run-on calls."""
-    marked = samples.where(
-        F.isnotnull("sentence") & F.col("role_label").isin(turns.REPRESENTATIVE, turns.CUSTOMER)
-    )
+    marked = _marked(samples)
     held_out = F.col("sample_id") % HOLD_OUT_ONE_IN == 0
     terms = text_terms(F.col("sentence")).alias("terms")
     examples = marked.where(~held_out).select(terms, F.col("role_label").alias("label"))
@@ -30,14 +31,75 @@ def sentence_roles(calls: DataFrame, samples: DataFrame, path: str) -> DataFrame
     unmarked = marked.where(held_out).select("sample_id", "sentence")
     unmarked = unmarked.unionByName(spoken, allowMissingColumns=True).select("*", terms)
 
-    model = TextModel(path, penalty=0.5, least_examples_per_term=1)
+    model = TextModel(path, penalty=0.5)
     return train_and_apply(model, examples, unmarked).selectExpr(
         "sample_id", "audiofile", "sentence_no", "sentence", "prediction AS predicted_role"
     )
 
 
+def roles_in_context(
+    calls: DataFrame, samples: DataFrame, path: str, example_calls: int = EXAMPLE_CALLS
+) -> DataFrame:
+    """A ``predicted_role`` for each sentence of the run-on calls, judged with its two neighbours.
+
+    Beside the marked sentences, the model learns from up to ``example_calls`` transcripts with line
+    breaks, drawn by hash, in which the lines tell who speaks.
+    """
+    conversation, call_turns = F.col("conversation"), F.col("turns")
+    calls = checkpoint(calls.select("audiofile", "conversation"))
+    lined = (
+        calls.where(conversation.contains("\n"))
+        .orderBy(F.xxhash64("audiofile"), "audiofile")
+        .limit(example_calls)
+        .select(turns.turns(conversation).alias("turns"))
+    )
+
+    def roles_of(turn: Column) -> Column:
+        role = F.when(turn["by_representative"], turns.REPRESENTATIVE).otherwise(turns.CUSTOMER)
+        return F.array_repeat(role, F.size(sentences(F.array(turn["utterance"]))))
+
+    labelled = lined.select(
+        _in_context(sentences(call_turns["utterance"]))["terms"].alias("terms"),
+        F.flatten(F.transform(call_turns, roles_of)).alias("label"),
+    )
+    examples = _marked(samples).select(
+        text_terms(F.col("sentence")).alias("terms"), F.col("role_label").alias("label")
+    )
+    examples = examples.union(labelled.select(F.inline(F.arrays_zip("terms", "label"))).dropna())
+    spoken = (
+        calls.where(~conversation.contains("\n"))
+        .select("audiofile", F.posexplode(_in_context(sentences(F.array(unpadded(conversation))))))
+        .selectExpr("audiofile", "pos + 1 AS sentence_no", "col.*")
+    )
+    return train_and_apply(TextModel(path, penalty=10), examples, spoken).selectExpr(
+        "audiofile", "sentence_no", "sentence", "prediction AS predicted_role"
+    )
+
+
+def _marked(samples: DataFrame) -> DataFrame:
+    has_role = F.col("role_label").isin(turns.REPRESENTATIVE, turns.CUSTOMER)
+    return samples.where(F.isnotnull("sentence") & has_role)
+
+
+def _in_context(call_sentences: Column) -> Column:
+    """Each ``sentence`` with its ``terms`` and, told apart by a sign, those of its neighbours."""
+
+    def described(said: Column) -> Column:
+        def signed(sign: str, index: Column) -> Column:
+            neighbour = text_terms(F.coalesce(F.get(said, index), F.lit("")))
+            return F.transform(neighbour, lambda term: F.concat(F.lit(sign), term))
+
+        def entry(sentence: Column, index: Column) -> Column:
+            terms = F.concat(text_terms(sentence), signed("<", index - 1), signed(">", index + 1))
+            return F.struct(sentence.alias("sentence"), terms.alias("terms"))
+
+        return F.transform(said, entry)
+
+    return bind(call_sentences, described)
+
+
 def dialogues_from_roles(roles: DataFrame) -> DataFrame:
-    """Each call of ``sentence_roles`` in dialogue form; a turn lasts until the role changes.
+    """Attributed sentences in dialogue form; a turn lasts until the role changes.
 
     A group here is the sentences of a single transcript, so it is no larger than one input row.
     """

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from math import ceil
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,13 +18,13 @@ from callweave.functions.text import phrases, words
 from callweave.functions.values import bind
 from callweave.workspace import checkpoint
 
-# Together these bound the size of a model, which every task receives a copy of.
-VOCABULARY_SIZE = 8_192
-MAX_CLASSES = 1_000
+# Terms are hashed into buckets, so none is dropped and a model's size does not follow the data's.
+# Where there are very many labels, each gets fewer buckets.
+TERM_BUCKETS = 1 << 16
+MAX_COEFFICIENTS = 1 << 19
+_LEAST_TERM_BUCKETS = 1 << 11
 
 _LEAST_EXAMPLES_PER_TASK = 1_500
-_MAX_ITERATIONS = 25
-_TOLERANCE = 1e-4
 _WORD_OR_STOP = r"\p{L}+|[.!?]"
 
 
@@ -38,12 +39,14 @@ class TextModel:
     """A ridge-penalised linear model on the presence of ``terms``, kept in the folder ``path``.
 
     Text labels make a classifier and numeric ones a regression. The ``penalty`` is set against
-    the summed loss, so it counts for less as examples accumulate.
+    the summed loss, so it counts for less as examples accumulate. Fitting ends when the loss changes
+    by less than ``tolerance``, or with a warning after ``max_iterations``.
     """
 
     path: str
     penalty: float
-    least_examples_per_term: int = 3
+    max_iterations: int = 100
+    tolerance: float = 1e-4
 
     def train(self, examples: DataFrame) -> bool:
         """Learn ``label`` from ``terms`` and store the model. False if there are no examples."""
@@ -51,19 +54,20 @@ class TextModel:
         count = examples.count()
         if not count:
             return False
-        vectorizer = CountVectorizer(
-            inputCol="terms",
-            outputCol="features",
-            binary=True,
-            vocabSize=VOCABULARY_SIZE,
-            minDF=min(self.least_examples_per_term, count),
-        ).fit(examples)
-        fit = self._fit_classes if dict(examples.dtypes)["label"] == "string" else self._fit_number
-        # Every step of the optimizer is a Spark job, so its tasks should be neither nearly empty
-        # nor laden with the vocabulary.
-        vectors = checkpoint(vectorizer.transform(examples).select("features", "label"))
-        stages = fit(vectors.coalesce(ceil(count / _LEAST_EXAMPLES_PER_TASK)), self.penalty / count)
-        PipelineModel([vectorizer, *stages]).save(self.path)
+        classes = []
+        if dict(examples.dtypes)["label"] == "string":
+            classes = sorted(row.label for row in examples.select("label").distinct().collect())
+        buckets = max(_LEAST_TERM_BUCKETS, MAX_COEFFICIENTS // max(1, len(classes)))
+        hasher = HashingTF(inputCol="terms", outputCol="features", binary=True)
+        hasher.setNumFeatures(min(TERM_BUCKETS, buckets))
+        # Every step of the optimizer is a Spark job, so its tasks should not be nearly empty.
+        vectors = checkpoint(hasher.transform(examples).select("features", "label"))
+        vectors = vectors.coalesce(ceil(count / _LEAST_EXAMPLES_PER_TASK))
+        if classes:
+            stages = self._fit_classes(vectors, self.penalty / count, classes)
+        else:
+            stages = self._fit_number(vectors, self.penalty / count)
+        PipelineModel([hasher, *stages]).save(self.path)
         return True
 
     def apply(self, rows: DataFrame) -> DataFrame:
@@ -75,31 +79,33 @@ class TextModel:
         confidence = F.nanvl(F.array_max(vector_to_array("probability")), F.lit(1.0))
         return scored.select(*rows.columns, "prediction", confidence.alias("confidence"))
 
-    @staticmethod
-    def _fit_classes(examples: DataFrame, penalty: float) -> list[Transformer]:
-        classes = sorted(
-            row.label for row in examples.select("label").distinct().take(MAX_CLASSES + 1)
-        )
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"Cannot learn more than {MAX_CLASSES} different labels.")
+    def _fit_classes(
+        self, examples: DataFrame, penalty: float, classes: list[str]
+    ) -> list[Transformer]:
         class_no = F.array_position(F.lit(classes), F.col("label")) - 1
-        learner = _ridge(LogisticRegression, penalty, labelCol="class_no", predictionCol="guess_no")
+        learner = LogisticRegression(labelCol="class_no", predictionCol="guess_no")
         return [
-            learner.fit(examples.withColumn("class_no", class_no)),
+            self._fit_ridge(learner, examples.withColumn("class_no", class_no), penalty),
             IndexToString(inputCol="guess_no", outputCol="prediction", labels=classes),
         ]
 
-    @staticmethod
-    def _fit_number(examples: DataFrame, penalty: float) -> list[Transformer]:
+    def _fit_number(self, examples: DataFrame, penalty: float) -> list[Transformer]:
         # Spark divides the penalty by the spread of the labels; this takes that out again.
         spread = examples.select(F.stddev_pop("label")).first()[0]
-        return [_ridge(LinearRegression, penalty * spread, solver="l-bfgs").fit(examples)]
+        return [self._fit_ridge(LinearRegression(solver="l-bfgs"), examples, penalty * spread)]
+
+    def _fit_ridge(self, learner: Estimator, examples: DataFrame, penalty: float) -> Transformer:
+        model = learner.setParams(
+            regParam=penalty, standardization=False, maxIter=self.max_iterations, tol=self.tolerance
+        ).fit(examples)
+        warn_if_unfinished(model.summary.totalIterations, self.max_iterations)
+        return model
 
 
-def _ridge(learner: type[Estimator], penalty: float, **settings: str) -> Estimator:
-    return learner(
-        regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, **settings
-    )
+def warn_if_unfinished(iterations: int, max_iterations: int) -> None:
+    """Say so if a fit was ended by its limit and not by converging."""
+    if iterations >= max_iterations:
+        logging.getLogger(__name__).warning("A fit had not converged after %d steps.", iterations)
 
 
 def train_and_apply(model: TextModel, examples: DataFrame, rows: DataFrame) -> DataFrame:

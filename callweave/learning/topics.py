@@ -5,30 +5,40 @@ The two tables that are broadcast here hold one short row per topic.
 
 from __future__ import annotations
 
-from math import log
-
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions.text import LETTER_RUN, words
 from callweave.functions.values import digest
-from callweave.learning.text_model import VOCABULARY_SIZE
+from callweave.learning.text_model import warn_if_unfinished
 from callweave.workspace import checkpoint
 
-# A word in a smaller share of the calls is mostly a name, and one in a larger share is small talk.
-_RAREST_SHARE = 0.005
+# Words are hashed into this many buckets, so none is dropped however many there are.
+WORD_BUCKETS = 1 << 14
+
+# A word in a larger share of the calls than this is small talk, and gets no weight.
 _COMMONEST_SHARE = 0.3
 
+# Rare words are mostly names. Below about this share a word's weight fades, but never to nothing.
+_FADING_SHARE = 0.01
+
 # A term that is given to every call, so that counting terms also counts calls.
 _EVERY_CALL = ""
 
 
-def call_topics(calls: DataFrame, topics: int = 12, words_per_topic: int = 5) -> DataFrame:
-    """The ``topic_no`` of every call that has any words, and the words that mark that topic."""
+def call_topics(
+    calls: DataFrame, topics: int = 12, words_per_topic: int = 5, max_iterations: int = 50
+) -> DataFrame:
+    """The ``topic_no`` of every call that has any words, and the words that mark that topic.
+
+    Clustering ends when the topics no longer move, or with a warning after ``max_iterations``.
+    """
     terms = F.array_append(F.array_distinct(words(F.col("conversation"))), _EVERY_CALL)
     worded = checkpoint(
         calls.where(F.col("conversation").rlike(LETTER_RUN)).select(
@@ -37,10 +47,9 @@ def call_topics(calls: DataFrame, topics: int = 12, words_per_topic: int = 5) ->
     )
     # Each transcript counts once, or a much repeated recorded message would shape the topics.
     transcripts = checkpoint(worded.dropDuplicates(["transcript"]).select("terms"))
-    count = transcripts.count()
-    if not count:
+    if transcripts.isEmpty():
         return worded.selectExpr("audiofile", "1 AS topic_no", "'' AS topic_words")
-    clustered = _fit(transcripts, count, topics).transform(worded)
+    clustered = _fit(transcripts, topics, max_iterations).transform(worded)
     assigned = clustered.selectExpr("audiofile", "terms", "prediction + 1 AS topic_no")
     descriptions = F.broadcast(_descriptions(assigned, words_per_topic))
     return assigned.join(descriptions, "topic_no", "left").select(
@@ -48,24 +57,21 @@ def call_topics(calls: DataFrame, topics: int = 12, words_per_topic: int = 5) ->
     )
 
 
-def _fit(transcripts: DataFrame, count: int, topics: int) -> PipelineModel:
-    shares = dict(
-        transcripts.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg((F.count("*") / count).alias("share"))
-        .where(F.col("share").between(_RAREST_SHARE, _COMMONEST_SHARE))
-        .orderBy(F.desc("share"), "term")
-        .take(VOCABULARY_SIZE)
-    )
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        [_EVERY_CALL, *shares], inputCol="terms", outputCol="present"
-    )
+def _fit(transcripts: DataFrame, topics: int, max_iterations: int) -> PipelineModel:
+    hasher = HashingTF(inputCol="terms", outputCol="present", binary=True, numFeatures=WORD_BUCKETS)
+    hashed = hasher.transform(transcripts)
+    shares = hashed.select(Summarizer.mean(F.col("present"))).first()[0].toArray()
+    telling = (shares > 0) & (shares <= _COMMONEST_SHARE)
+    weights = -np.log(np.where(telling, shares, 1)) * np.sqrt(shares / (shares + _FADING_SHARE))
     # A trace of weight on the common term gives a direction even to calls without a telling word.
-    weights = Vectors.dense([1e-3, *[-log(share) for share in shares.values()]])
-    weigher = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
-    vectors = checkpoint(weigher.transform(vectorizer.transform(transcripts)).select("features"))
-    clusters = KMeans(k=topics, distanceMeasure="cosine", solver="row", maxIter=15, seed=1)
-    return PipelineModel([vectorizer, weigher, clusters.fit(vectors)])
+    weights[hasher.indexOf(_EVERY_CALL)] = 1e-3
+    weigher = ElementwiseProduct(
+        scalingVec=Vectors.dense(weights), inputCol="present", outputCol="features"
+    )
+    learner = KMeans(k=topics, distanceMeasure="cosine", solver="row", maxIter=max_iterations, seed=1)
+    clusters = learner.fit(checkpoint(weigher.transform(hashed).select("features")))
+    warn_if_unfinished(clusters.summary.numIter, max_iterations)
+    return PipelineModel([hasher, weigher, clusters])
 
 
 def _descriptions(assigned: DataFrame, words_per_topic: int) -> DataFrame:

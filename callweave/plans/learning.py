@@ -56,7 +56,9 @@ def learn_speaker_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_run_on_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transcripts without line breaks as named dialogues, which the rules leave as one turn."""
-    return speakers.dialogues_from_roles(learn_speaker_roles(spark, data_dir))
+    calls, samples = _calls(spark, data_dir), read_input(spark, data_dir, "speaker_samples")
+    roles = speakers.roles_in_context(calls, samples, new_folder(spark, "role-model"))
+    return speakers.dialogues_from_roles(roles)
 
 
 def discover_call_topics(spark: SparkSession, data_dir: str) -> DataFrame:

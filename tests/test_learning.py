@@ -7,8 +7,10 @@ from statistics import mean
 import pytest
 
 from callweave.learning import ratings, speakers, topics
+from callweave.learning.text_model import TextModel, train_and_apply
 from callweave.plans import learning
 from callweave.plans.sql import statement
+from tests.awkward_tables import write_tables
 from tests.compare import run_sql, table_rows
 from tests.fakes import call, frame
 
@@ -140,6 +142,38 @@ def test_speaker_roles_cover_every_sentence(spark, data_dir, sample_dir):
         assert accuracy((guessed[key], marked[key]) for key in marked) >= 0.75
 
 
+def test_no_term_is_dropped_and_no_number_of_labels_is_refused(spark, tmp_path, caplog):
+    examples = spark.range(3 * 1_100).selectExpr(
+        "transform(sequence(1, 9), n -> concat(id % 1100, '-', n)) AS terms",
+        "string(id % 1100) AS label",
+    )
+    model = TextModel(str(tmp_path / "model"), penalty=0.1, max_iterations=2)
+    scored = train_and_apply(model, examples, examples)
+    assert scored.where("prediction <> label").count() == 0
+    assert "not converged" in caplog.text
+
+
+def test_run_on_calls_get_the_speakers_that_their_lines_had(spark, sample_dir, tmp_path):
+    calls = run_sql(statement("latest_call_versions"), sample_dir).to_pylist()
+    lines = {}
+    for one in calls[::4]:
+        text = one["conversation"] or ""
+        if re.fullmatch(r"(?:[^\s:][^\n:]*[.!?]\n){3,}[^\s:][^\n:]*", text) and len(text) < 2_000:
+            lines[one["audiofile"]] = text.split("\n")
+            one["conversation"] = text.replace("\n", " ")
+    tables = {"raw_calls": calls, "speaker_samples": table_rows(sample_dir, "speaker_samples")}
+    rows = learning.label_run_on_calls(spark, write_tables(tmp_path, tables)).collect()
+    pairs = []
+    for row in (row for row in rows if row.audiofile in lines):
+        header, _, _, *turns = row.dialogue.split("\n")
+        representative = header.split(" ")[1]
+        said = [turn.split(": ", 1) for turn in turns]
+        guessed = [speaker == representative for speaker, text in said for _ in text.split()]
+        known = [n % 2 == 0 for n, line in enumerate(lines.pop(row.audiofile)) for _ in line.split()]
+        pairs += zip(guessed, known, strict=True)
+    assert not lines and len(pairs) > 5_000 and accuracy(pairs) >= 0.95
+
+
 def test_attributed_sentences_become_a_named_dialogue(spark):
     # This call is made up for the test.
     said = [
