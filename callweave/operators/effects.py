@@ -7,30 +7,22 @@ gradients with the diagonal as preconditioner.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from callweave.operators.skew import lookup_join
+from callweave.operators.skew import HotKeys
 from callweave.workspace import written
 
-# Up to this many cells, a few megabytes, the equations are solved in memory; beyond it by joins.
-MAX_CELLS_IN_MEMORY = 200_000
-
-_TOLERANCE = 1e-26
+_TOLERANCE = 1e-22
 _MAX_STEPS = 10_000
 
 
-def row_effects(
-    cells: DataFrame, shrinkage: float, max_cells_in_memory: int = MAX_CELLS_IN_MEMORY
-) -> DataFrame:
+def row_effects(cells: DataFrame, shrinkage: float) -> DataFrame:
     """Per ``row``, its ``count``, ``total`` and ``adjusted_mean``: the mean plus the row's effect.
 
     ``cells`` has one ``count`` and ``total`` per ``row`` and ``column`` and is read many times.
     """
-    size, mean = cells.selectExpr("count(*)", "sum(total) / sum(count)").first()
-    mean = F.lit(mean).cast("double")
+    mean = F.lit(cells.selectExpr("sum(total) / sum(count)").first()[0]).cast("double")
     # Rows and columns become unknowns of one kind, told apart by a prefix.
     centred = cells.select(
         F.concat(F.lit("r"), F.col("row").cast("string")).alias("row"),
@@ -38,64 +30,52 @@ def row_effects(
         F.col("count").cast("double"),
         (F.col("total") - F.col("count") * mean).alias("excess"),
     )
-    solve = _solve_in_memory if size <= max_cells_in_memory else _solve_by_joins
     rows = cells.groupBy("row").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
     own_unknown = F.col("unknown") == F.concat(F.lit("r"), F.col("row").cast("string"))
-    return rows.join(solve(centred, shrinkage), own_unknown).select(
+    return rows.join(_solve(centred, shrinkage), own_unknown).select(
         *rows.columns, (mean + F.col("effect")).alias("adjusted_mean")
     )
 
 
-def _solve_in_memory(cells: DataFrame, shrinkage: float) -> DataFrame:
-    table = cells.toArrow()
-    ends = pa.chunked_array([*table["row"].chunks, *table["column"].chunks], table["row"].type)
-    unknowns = ends.combine_chunks().dictionary_encode()
-    own = unknowns.indices.to_numpy()
-    other = np.roll(own, len(table))
-    count, excess = (np.tile(table[name].to_numpy(), 2) for name in ("count", "excess"))
-
-    diagonal = np.bincount(own, count) + shrinkage
-    residual = np.bincount(own, excess)
-    effect, direction = np.zeros(len(diagonal)), residual / diagonal
-    error = first_error = residual @ direction
-    for _ in range(_MAX_STEPS):
-        if error <= _TOLERANCE * first_error:
-            solved = pa.table({"unknown": unknowns.dictionary, "effect": effect})
-            return cells.sparkSession.createDataFrame(solved)
-        image = diagonal * direction + np.bincount(own, count * direction[other])
-        step = error / (direction @ image)
-        effect, residual = effect + step * direction, residual - step * image
-        previous, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous * direction
-    raise ArithmeticError("The effects did not converge.")
-
-
-def _solve_by_joins(cells: DataFrame, shrinkage: float) -> DataFrame:
+def _solve(cells: DataFrame, shrinkage: float) -> DataFrame:
+    """Each step is one job, as both of its sums are taken together (Chronopoulos and Gear, 1989)."""
     couplings = cells.selectExpr(
         "stack(2, row, column, column, row) AS (unknown, other)", "count", "excess"
     )
+    hot = HotKeys(couplings, ["other"])
+    couplings = written(hot.slice(couplings).drop("hot_rows"))
     state = written(
         couplings.groupBy("unknown")
         .agg((F.sum("count") + shrinkage).alias("diagonal"), F.sum("excess").alias("residual"))
-        .selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
+        .selectExpr("*", "0D AS effect", "0D AS direction", "0D AS image")
     )
-    diagonal, direction, residual = F.col("diagonal"), F.col("direction"), F.col("residual")
-    weighted_error = F.sum(residual * residual / diagonal)
-    error = first_error = state.select(weighted_error).first()[0]
+    residual, pull = F.col("residual"), F.col("pull")
+    guess = residual / F.col("diagonal")
+    first_error = last_error = last_step = None
     for _ in range(_MAX_STEPS):
+        guesses = hot.replicate(state.select(F.col("unknown").alias("other"), guess.alias("guess")))
+        pulls = couplings.join(guesses, ["other", "slice_no"])
+        parts = state.withColumn("pull", residual).unionByName(
+            pulls.selectExpr("unknown", "count * guess AS pull"), allowMissingColumns=True
+        )
+        sums = [F.sum(name).alias(name) for name in parts.columns[1:]]
+        observed = Observation()
+        totals = F.sum(guess * residual).alias("error"), F.sum(guess * pull).alias("curvature")
+        state = written(parts.groupBy("unknown").agg(*sums).observe(observed, *totals))
+        error, curvature = observed.get["error"] or 0.0, observed.get["curvature"]
+        first_error = first_error or error
         if error <= _TOLERANCE * first_error:
             return state.select("unknown", "effect")
-        pull = (
-            lookup_join(couplings, state.selectExpr("unknown AS other", "direction"), ["other"])
-            .groupBy("unknown")
-            .agg(F.sum(F.col("count") * direction).alias("pull"))
-        )
-        state = written(state.join(pull, "unknown"))
-        image = diagonal * direction + F.col("pull")
-        step = error / state.select(F.sum(direction * image)).first()[0]
+        carried = error / last_error if last_error else 0.0
+        step = error / (curvature - (carried * error / last_step if last_step else 0.0))
+        direction, image = guess + carried * F.col("direction"), pull + carried * F.col("image")
         state = state.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
-        ).drop("pull")
-        previous, error = error, state.select(weighted_error).first()[0]
-        state = state.withColumn("direction", residual / diagonal + error / previous * direction)
+            {
+                "direction": direction,
+                "image": image,
+                "effect": F.col("effect") + step * direction,
+                "residual": residual - step * image,
+            }
+        )
+        last_error, last_step = error, step
     raise ArithmeticError("The effects did not converge.")

@@ -85,16 +85,23 @@ def test_adjusted_scores_equal_a_dense_solve(spark, data_dir):
     assert_same_rows(rows_of(reports.adjusted_representative_scores(spark, data_dir)), expected)
 
 
-def test_effects_beyond_the_memory_bound_are_solved_by_joins(spark):
+def test_effects_of_unbalanced_cells_equal_a_dense_solve(spark):
     dice = random.Random(1)
     ratings = [(name, rater, dice.randint(10, 100)) for name in "abc" for rater in range(2)]
     cells = frame(
         spark, "row STRING, column INT, total BIGINT, count BIGINT", [(*r, 1) for r in ratings[1:]]
     )
-    solved = row_effects(cells, 5.0, max_cells_in_memory=0).select("row", "adjusted_mean")
+    solved = row_effects(cells, 5.0).select("row", "adjusted_mean")
     assert dict(solved.collect()) == pytest.approx(adjusted_by_dense_solve(ratings[1:]), rel=1e-10)
 
 
+def test_effects_of_many_cells_with_one_busy_column(spark):
+    # Each row is rated once, 30 or 70, by the same rater; shrinkage leaves a sixth of the 20.
+    cells = spark.range(250_000).selectExpr("id row", "0 column", "1 count", "30 + id % 2 * 40 total")
+    solved = row_effects(cells, 5.0).selectExpr("total", "round(adjusted_mean * 6, 6)").distinct()
+    assert sorted(solved.collect()) == [(30, 280), (70, 320)]
+
+
 def test_sketches_estimate_distinct_identifiers_also_when_fed_in_parts(spark, data_dir, tmp_path):
     mentions = defaultdict(list)
     for row in table_rows(data_dir, "raw_calls"):
