@@ -30,6 +30,25 @@ def latest_versions(raw_calls: DataFrame) -> DataFrame:
     return newest(raw_calls.where("audiofile IS NOT NULL"), ["audiofile"], VERSION_ORDER)
 
 
+def latest_values(raw_calls: DataFrame, column: str) -> DataFrame:
+    """``audiofile`` and one narrow ``column`` of each current row, without shuffling all the text.
+
+    Transcripts are compared only for the names whose latest deliveries disagree in that column.
+    """
+    named = raw_calls.where("audiofile IS NOT NULL")
+    value = F.struct(column)
+    deliveries = named.groupBy("audiofile", "landed_at").agg(
+        F.max(column).alias(column), (F.min(value) != F.max(value)).alias("is_tied")
+    )
+    latest = checkpoint(newest(deliveries, ["audiofile"], ["landed_at"]))
+    settled = latest.where("NOT is_tied").select("audiofile", column)
+    tied = KeySet(latest.where("is_tied").select("audiofile"))
+    if not tied.count:
+        return settled
+    by_text = latest_versions(tied.matching(named, "audiofile"))
+    return settled.unionByName(by_text.select("audiofile", column))
+
+
 def latest_transcripts(raw_calls: DataFrame) -> DataFrame:
     """The current rows that have a transcript."""
     return latest_versions(raw_calls).where("conversation IS NOT NULL")

@@ -41,17 +41,20 @@ def telling_terms(
 
 
 def common_customer_phrases(calls: DataFrame, length: int = 3, one_in: int = 500) -> DataFrame:
-    """The phrases that make up at least one in ``one_in`` of all that customers say."""
+    """The phrases that make up at least one in ``one_in`` of all that customers say.
+
+    A first pass finds at most twice ``one_in`` candidates with a mergeable summary that misses no
+    frequent phrase. A second counts only those, exactly, so no other phrase is ever shuffled.
+    """
     said = calls.select(F.explode(customer_utterances(turns(F.col("conversation")))).alias("text"))
     phrase = F.explode(bind(words(F.col("text")), lambda spoken: phrases(spoken, length)))
-    counts = checkpoint(
-        said.select(phrase.alias("phrase"))
-        .groupBy("phrase")
-        .agg(F.count("*").alias("count_estimate"))
-    )
+    spoken = said.select(phrase.alias("phrase"))
+    candidates = spoken.freqItems(["phrase"], support=0.5 / one_in).first()[0]
+    candidate = F.when(F.col("phrase").isin(candidates), F.col("phrase")).alias("phrase")
+    counts = checkpoint(spoken.groupBy(candidate).agg(F.count("*").alias("count_estimate")))
     total = counts.select(F.sum("count_estimate")).scalar()
     return counts.withColumn("total_phrases", total).where(
-        f"count_estimate * {one_in} >= total_phrases"
+        f"phrase IS NOT NULL AND count_estimate * {one_in} >= total_phrases"
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callweave.operators import cases, claims, reports, supervision, vocabulary
 from callweave.operators.replies import typed_details
 from callweave.operators.sentiment import Lexicon
-from callweave.operators.versions import latest_transcripts, latest_versions
+from callweave.operators.versions import latest_transcripts, latest_values
 from callweave.sources.inputs import read_input
 from callweave.workspace import new_folder
 
@@ -43,7 +43,7 @@ def intent_quality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "claim_number",
     )
     details = typed_details(read_input(spark, data_dir, "model_replies"), shown)
-    calls = latest_versions(read_input(spark, data_dir, "raw_calls"))
+    calls = latest_values(read_input(spark, data_dir, "raw_calls"), "datetime")
     return reports.dashboard_totals(calls, details)
 
 
