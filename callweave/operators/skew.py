@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callweave.functions.sql_text import quoted_name
 from callweave.functions.values import digest
 from callweave.workspace import checkpoint
 
@@ -54,10 +55,12 @@ class HotKeys:
     def slice(self, rows: DataFrame) -> DataFrame:
         """Add ``slice_no`` and, for rows of a hot key, that key's size as ``hot_rows``.
 
-        The slice follows from the input partition. Unlike a hash this separates identical rows,
-        and unlike a random number it comes out the same when a lost task is run again.
+        The slice follows from a hash of the row, which parts the rows of one input partition, and
+        from that partition, which parts identical rows. Neither changes when a task is run again.
         """
-        slice_no = F.when(F.isnull("hot_rows"), 0).otherwise(F.spark_partition_id() % self._slices)
+        hashable = [rows[quoted_name(name)] for name, kind in rows.dtypes if _is_hashable(kind)]
+        salt = F.xxhash64(F.spark_partition_id(), *hashable) if self.found else F.lit(0)
+        slice_no = F.when(F.isnull("hot_rows"), 0).otherwise(F.pmod(salt, self._slices))
         return self._with_sizes(rows).withColumn("slice_no", slice_no)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -73,6 +76,10 @@ class HotKeys:
         return rows.join(F.broadcast(sizes), self._key == F.col("hot_key"), "left").drop("hot_key")
 
 
+def _is_hashable(column_type: str) -> bool:
+    return "map<" not in column_type and "variant" not in column_type
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

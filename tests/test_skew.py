@@ -24,9 +24,17 @@ def test_salted_join_equals_plain_join(spark, skewed, how):
     assert_same_rows(rows_of(salted), rows_of(skewed.join(lookup, "key", how)))
 
 
-def test_hot_and_null_keys_are_cut_into_slices(skewed):
-    slices = HotKeys(skewed, ["key"], rows_per_slice=100).slice(skewed)
-    assert slices.groupBy("key", "slice_no").count().agg(F.max("count")).first()[0] == 125
+@pytest.mark.parametrize("input_partitions", [8, 1])
+def test_hot_and_null_keys_are_cut_into_slices(skewed, input_partitions):
+    rows = skewed.coalesce(input_partitions)
+    slices = HotKeys(rows, ["key"], rows_per_slice=100).slice(rows)
+    assert slices.groupBy("key", "slice_no").count().agg(F.max("count")).first()[0] <= 125
+
+
+def test_identical_rows_are_parted_by_their_input_partitions(spark):
+    rows = spark.range(0, 3000, 1, 30).selectExpr("'hot' AS key", "parse_json('1') AS unhashable")
+    slices = HotKeys(rows, ["key"], rows_per_slice=100).slice(rows)
+    assert slices.select("slice_no").distinct().count() > 10
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
