@@ -14,15 +14,15 @@ from typing import get_args, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from callweave import plans
-from callweave.functions.sql import register_sql_functions
+from callweave.loading.deliveries import Delivery
 from callweave.loading.enrichers import Enricher, RuleEnricher
-from callweave.loading.loader import Delivery, Mode, load
-from callweave.loading.store import CallStore
+from callweave.loading.loader import Mode, load
+from callweave.loading.store import CallStore, declared_columns
 from callweave.operators.sentiment import Lexicon
-from callweave.operators.table_functions import register_mentions_function
+from callweave.operators.sql_functions import register_sql_functions
+from callweave.operators.table_functions import register_prompt_function
 from callweave.plans.hosted_model import hosted_enricher
 from callweave.session import build_session
-from callweave.sources.call_files import CSV_SUFFIX
 from callweave.sources.landing import LandingFolder
 from callweave.streaming.loading import load_landing_files
 from callweave.streaming.runtime import Run
@@ -68,6 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("job", choices=available_jobs(), metavar="JOB")
     running.add_argument("--data", required=True, help="folder of the input tables")
     querying.add_argument("statement")
+    querying.add_argument("--words", help="Parquet word list for sentiment_of")
+    querying.add_argument("--model", action="store_true", help="offer the model functions")
     loading.add_argument("--mode", choices=get_args(Mode), default="incremental")
     for subparser in (running, querying):
         subparser.add_argument("--output", help="new Parquet folder; without it, show some rows")
@@ -99,19 +101,25 @@ def _run_sql(options: argparse.Namespace) -> None:
     if not store.raw.version().number:
         raise SystemExit(f"{options.store} holds no call tables.")
     store.register_views()
-    register_sql_functions(spark)
-    register_mentions_function(spark)
+    lexicon = _lexicon(spark, options) if options.words else None
+    if options.model:
+        hosted = hosted_enricher(spark)
+        register_sql_functions(spark, lexicon, hosted.client, hosted.models)
+    else:
+        register_sql_functions(spark, lexicon)
+    register_prompt_function(spark, declared_columns(store.raw.read()).schema)
     _deliver(spark.sql(options.statement), options.output)
 
 
 def _load(options: argparse.Namespace) -> None:
     """Load the CSV files of a landing folder and print the rows added per table."""
     spark = _session(options)
-    folder, store = LandingFolder(spark, options.landing), CallStore(spark, options.store)
+    delivery = Delivery.of_folder(LandingFolder(spark, options.landing))
     # Otherwise a mistyped folder would empty the tables in replace mode.
-    if not folder.file_sizes(CSV_SUFFIX):
+    if delivery.files.listing.isEmpty():
         raise SystemExit(f"{options.landing} holds no CSV files.")
-    status = load(store, Delivery.of_folder(folder), _enricher(spark, options), options.mode)
+    store = CallStore(spark, options.store)
+    status = load(store, delivery, _enricher(spark, options), options.mode)
     print(json.dumps(asdict(status)))
 
 
@@ -135,9 +143,11 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 
 def _enricher(spark: SparkSession, options: argparse.Namespace) -> Enricher:
-    if options.model:
-        return hosted_enricher(spark)
-    return RuleEnricher(Lexicon(spark.read.parquet(options.words)))
+    return hosted_enricher(spark) if options.model else RuleEnricher(_lexicon(spark, options))
+
+
+def _lexicon(spark: SparkSession, options: argparse.Namespace) -> Lexicon:
+    return Lexicon(spark.read.parquet(options.words))
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

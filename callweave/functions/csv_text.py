@@ -1,8 +1,8 @@
 """Records and fields of CSV text.
 
-Spark's CSV source turns CRLF inside a quoted field into LF, which would alter transcripts, and it
-cannot report a file's header or a record's number of fields. Two patterns do both exactly. They
-never backtrack, so broken quoting yields odd records but no error.
+Spark's CSV source cannot report a record as written, its number of fields or its file's header,
+all of which the quarantine needs. Two patterns do. A quote counts only at the start of a field and
+only if it is closed; any other is plain text, so broken quoting yields odd records but no error.
 """
 
 from __future__ import annotations
@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from callweave.functions.text import matches
 
-_QUOTED = r'"[^"]*+"?+'
-_RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n))++'
-_FIELD_AFTER_COMMA = rf',((?:{_QUOTED}|[^",]++)*+)'
+# These patterns mean the same to Java and to Python.
+REST_OF_QUOTED = r'[^"]*+(?:""[^"]*+)*+"'
+OPENING_QUOTE = r'(?<![^,\n])"'
+RECORD = rf'(?:[^"\r\n]++|{OPENING_QUOTE}{REST_OF_QUOTED}|"|\r(?!\n))++'
+
+_FIELD_AFTER_COMMA = rf',((?:"{REST_OF_QUOTED})?+[^,]*+)'
 
 
 def csv_records(text: Column) -> Column:
     """The records of ``text`` as written, without their line ends. Empty lines are skipped."""
-    return matches(text, _RECORD)
+    return matches(text, RECORD)
 
 
 def csv_fields(record: Column) -> Column:
@@ -28,9 +31,10 @@ def csv_fields(record: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inside_quotes = F.substring(field, 2, F.length(field) - 2)
     return (
         F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.replace(inside_quotes, F.lit('""'), F.lit('"')))
+        .when(is_quoted, F.replace(inside_quotes, F.lit('""'), F.lit('"')))
         .otherwise(field)
     )

@@ -116,8 +116,8 @@ DETAIL_COLUMNS = tuple(field.column for field in DETAIL_FIELDS)
 
 def details_document() -> Column:
     """The 15 detail columns of a row as one variant object under their JSON keys."""
-    pairs = ", ".join(f"'{field.key}', {field.column}" for field in DETAIL_FIELDS)
-    return F.to_variant_object(F.expr(f"named_struct({pairs})"))
+    keyed = [F.col(field.column).alias(field.key) for field in DETAIL_FIELDS]
+    return F.to_variant_object(F.struct(*keyed))
 
 
 def typed_fields(document: Column, columns: Iterable[str] = DETAIL_COLUMNS) -> list[Column]:

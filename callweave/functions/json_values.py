@@ -48,6 +48,21 @@ def salvage_object(text: Column) -> Column:
     return F.when(start > 0, F.try_parse_json(F.substr(text, start)))
 
 
+def json_text(value: Column) -> Column:
+    """A variant as JSON text.
+
+    A number beyond the range of doubles is held as infinity, which Spark writes as a string. It is
+    written as a number again, unless that would also turn a real string into one.
+    """
+
+    def with_numbers(text: Column) -> Column:
+        unquoted = F.regexp_replace(text, r'(?<![^:,\[])"(-?)Infinity"(?![^,\]}])', "$11e999")
+        same_types = F.schema_of_variant(F.try_parse_json(unquoted)) == F.schema_of_variant(value)
+        return F.when(text.contains('Infinity"') & same_types, unquoted).otherwise(text)
+
+    return bind(F.to_json(value), with_numbers)
+
+
 def json_kind(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null`` for a variant."""
     kinds = F.create_map(*[F.lit(text) for pair in _KINDS.items() for text in pair])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,13 +33,11 @@ class Prompt:
         """The whole prompt for ``text``."""
         return F.concat(F.lit(self.head), self.tagged(text), F.lit(self.tail))
 
-    def render(self, text: str | None) -> tuple[str | None, str | None]:
-        """The tagged text and the whole prompt for one value, for use in table functions."""
-        if text is None:
-            return None, None
-        escaped = text.replace(self._closing, self._escaped_closing)
-        tagged = f"<{self.tag}>{escaped}{self._closing}"
-        return tagged, self.head + tagged + self.tail
+    def render(self, texts: pa.ChunkedArray) -> tuple[pa.ChunkedArray, pa.ChunkedArray]:
+        """The tagged texts and the whole prompts for an Arrow array, for use in table functions."""
+        escaped = pc.replace_substring(texts, self._closing, self._escaped_closing)
+        tagged = pc.binary_join_element_wise(f"<{self.tag}>", escaped, self._closing, "")
+        return tagged, pc.binary_join_element_wise(self.head, tagged, self.tail, "")
 
     @property
     def _closing(self) -> str:

@@ -40,7 +40,7 @@ def merge_changes(store: CallStore, changes: DataFrame, enricher: Enricher | Non
     run = store.next_run()
     replaced = checkpoint(
         names.matching(store.raw.read(), "audiofile").select(
-            "audiofile", "row_digest", "change_id", "origin"
+            "audiofile", "row_digest", "file_name", "change_id", "origin"
         )
     )
     store.superseded.append(replaced)
@@ -53,6 +53,7 @@ def merge_changes(store: CallStore, changes: DataFrame, enricher: Enricher | Non
             progress = {RUN: run, SOURCE_VERSION: source.version().number}
             target.merge(_name_column(target), names, build(changed, enricher), progress)
     store.applied_changes.upsert(winners)
+    store.refresh_views()
     return names.count
 
 
@@ -68,6 +69,7 @@ def retry_failed_requests(store: CallStore, enricher: Enricher) -> int:
         if failed.count:
             again = build(failed.matching(source.read(), "row_digest"), enricher)
             target.merge("row_digest", failed, again, {SOURCE_VERSION: source.version().number})
+    store.refresh_views()
     return failed.count
 
 

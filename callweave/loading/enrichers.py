@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.cues import DEFAULT_CUES, Cues
 from callweave.functions.json_values import parse_json
 from callweave.functions.prompts import DIALOGUE_PROMPT, EXTRACTION_PROMPT, SUMMARY_PROMPT, Prompt
-from callweave.operators.inference import ModelClient
+from callweave.operators.inference import ModelClient, ModelNames
+from callweave.operators.long_calls import WORDING_LENGTH, PiecewiseModel
 from callweave.operators.replies import newest_answers, sentiment_value
 from callweave.operators.rules import with_call_fields
 from callweave.operators.sentiment import Lexicon
 from callweave.operators.skew import lookup_join
-from callweave.schemas import ENRICHED_NAMES, MODEL_TASKS
+from callweave.schemas import ANSWER_COLUMNS, ENRICHED_NAMES, MODEL_TASKS
 
 
 class Enricher(Protocol):
@@ -58,55 +59,77 @@ class RuleEnricher:
         return with_call_fields(scored, "call_details", "call_summary", cues=self.cues)
 
 
-@dataclass(frozen=True)
-class ModelNames:
-    """The model that the backend is asked to use for each task."""
-
-    dialogue: str = "llama2-70b-chat"
-    details: str = "llama3-8b"
-    summary: str = "summarize"
-    sentiment: str = "sentiment"
-
-
 @dataclass(frozen=True)
 class ModelEnricher:
-    """Makes four requests per transcript to a language model.
+    """Makes four requests per transcript to a language model, and notes which model answered.
 
     Details are drawn from the model's own dialogue, summary and sentiment from the transcript.
     A sentiment model gets the bare transcript; give a ``sentiment_prompt`` to use a chat model.
+    With an ``input_limit`` no prompt has more characters than that, and longer texts go in pieces.
     A failed request leaves null in its column and its reason in ``model_error``.
     """
 
     client: ModelClient
     models: ModelNames = ModelNames()
     sentiment_prompt: Prompt | None = None
+    input_limit: int | None = None
 
     def add_dialogue(self, calls: DataFrame) -> DataFrame:
-        answer = self.client.complete(self.models.dialogue, F.col("oneshot_prompt"))
-        answered = calls.withColumn("answer", answer)
-        return answered.withColumns(
-            {"extracted_info": F.col("answer.reply"), "model_error": F.col("answer.error_text")}
-        ).drop("answer")
+        return self._add(calls, ["dialogue"])
 
     def add_findings(self, dialogues: DataFrame) -> DataFrame:
-        transcript = F.col("conversation")
-        to_score = self.sentiment_prompt.around(transcript) if self.sentiment_prompt else transcript
-        requests = {
-            "details": (self.models.details, EXTRACTION_PROMPT.around(F.col("extracted_info"))),
-            "summary": (self.models.summary, SUMMARY_PROMPT.around(transcript)),
-            "sentiment": (self.models.sentiment, to_score),
+        return self._add(dialogues, ["details", "summary", "sentiment"])
+
+    def model(self, task: str) -> str:
+        """The name of the model for a task."""
+        return getattr(self.models, task)
+
+    def with_answers(self, rows: DataFrame, wanted: Mapping[str, Column]) -> DataFrame:
+        """Add ``answers``: per task a ``value`` and ``error_text``, asked where it is ``wanted``."""
+        asked = {task: (self.model(task), F.when(wanted[task], _subject(task))) for task in wanted}
+        if self.input_limit is None:
+            return self._with_whole_answers(rows, asked)
+        piece_length = self.input_limit - WORDING_LENGTH
+        piecewise = PiecewiseModel(self.client, piece_length, self.sentiment_prompt)
+        return piecewise.with_answers(rows, **asked)
+
+    def _add(self, rows: DataFrame, tasks: Sequence[str]) -> DataFrame:
+        errors = ["model_error"] if "model_error" in rows.columns else []
+        columns = {}
+        for task in tasks:
+            errors.append(f"answers.{task}.error_text")
+            is_answered = F.isnotnull(_subject(task)) & F.isnull(errors[-1])
+            columns[ANSWER_COLUMNS[task]] = F.col(f"answers.{task}.value")
+            columns[f"{task}_model"] = F.when(is_answered, self.model(task))
+        answered = self.with_answers(rows, dict.fromkeys(tasks, F.lit(True)))
+        return answered.withColumns({**columns, "model_error": F.coalesce(*errors)}).drop("answers")
+
+    def _with_whole_answers(
+        self, rows: DataFrame, asked: Mapping[str, tuple[str, Column]]
+    ) -> DataFrame:
+        wordings = {
+            "dialogue": DIALOGUE_PROMPT,
+            "details": EXTRACTION_PROMPT,
+            "summary": SUMMARY_PROMPT,
+            "sentiment": self.sentiment_prompt,
         }
-        earlier_error = ["model_error"] if "model_error" in dialogues.columns else []
-        errors = [f"answers.{task}.error_text" for task in requests]
-        answered = dialogues.withColumn("answers", self.client.complete_each(**requests))
-        return answered.withColumns(
-            {
-                "call_details": parse_json(F.col("answers.details.reply")),
-                "call_summary": F.col("answers.summary.reply"),
-                "call_sentiment": sentiment_value(F.col("answers.sentiment.reply")),
-                "model_error": F.coalesce(*earlier_error, *errors),
-            }
-        ).drop("answers")
+        requests, answers = {}, []
+        for task, (model, text) in asked.items():
+            requests[task] = model, wordings[task].around(text) if wordings[task] else text
+            value = _read_reply(task).alias("value")
+            answers.append(F.struct(value, f"answers.{task}.error_text").alias(task))
+        replies = self.client.complete_each(**requests)
+        replied = self.client.spread(rows).withColumn("answers", replies)
+        return replied.withColumn("answers", F.struct(*answers))
+
+
+def _read_reply(task: str) -> Column:
+    readers, reply = {"details": parse_json, "sentiment": sentiment_value}, f"answers.{task}.reply"
+    return readers[task](F.col(reply)) if task in readers else F.col(reply)
+
+
+def _subject(task: str) -> Column:
+    return F.col("extracted_info" if task == "details" else "conversation")
 
 
 @dataclass(frozen=True)
@@ -120,23 +143,16 @@ class ReplayEnricher:
     log: DataFrame
 
     def add_dialogue(self, calls: DataFrame) -> DataFrame:
-        dialogue = F.col("answers.dialogue_reply").alias("extracted_info")
-        return self._with_answers(calls, ["dialogue"]).select(*calls.columns, dialogue)
+        return self._add(calls, ["dialogue"]).drop("answers")
 
     def add_findings(self, dialogues: DataFrame) -> DataFrame:
-        answered = self._with_answers(dialogues, MODEL_TASKS)
-        return answered.withColumns(
-            {
-                "extracted_info": F.col("answers.dialogue_reply"),
-                "call_details": parse_json(F.col("answers.details_reply")),
-                "call_summary": F.col("answers.summary_reply"),
-                "call_sentiment": sentiment_value(F.col("answers.sentiment_reply")),
-            }
-        ).drop("answers")
-
-    def _with_answers(self, calls: DataFrame, tasks: Sequence[str]) -> DataFrame:
-        replies = F.struct(*[f"{task}_reply" for task in tasks])
+        outdated = F.expr("answers.dialogue.reply_id > answers.details.reply_id")
+        answered = self._add(dialogues, MODEL_TASKS).withColumn("details_outdated", outdated)
+        return answered.drop("answers")
+
+    def _add(self, calls: DataFrame, tasks: Sequence[str]) -> DataFrame:
         joined = lookup_join(calls, newest_answers(self.log, tasks), ["audiofile"])
-        return joined.select(
-            *calls.columns, F.when(F.isnotnull("conversation"), replies).alias("answers")
-        )
+        answers = F.when(F.isnotnull("conversation"), F.struct(*tasks)).alias("answers")
+        columns = {ANSWER_COLUMNS[task]: _read_reply(task) for task in tasks}
+        models = {f"{task}_model": F.col(f"answers.{task}.model_name") for task in tasks}
+        return joined.select(*calls.columns, answers).withColumns({**columns, **models})

@@ -4,21 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callweave.functions.values import name_too_long
+from callweave.loading.deliveries import Delivery
 from callweave.loading.enrichers import Enricher, dialogue_rows, enriched_rows
-from callweave.loading.store import RUN, CallStore, as_rejects, fingerprinted
+from callweave.loading.retractions import CorrectableTable
+from callweave.loading.store import RUN, CallStore
 from callweave.operators.skew import evenly_spread
 from callweave.operators.versions import missing_rows
-from callweave.schemas import CALL_COLUMNS
-from callweave.sources.call_files import ACCEPTED, CSV_SUFFIX, NAME_TOO_LONG, call_records
-from callweave.sources.landing import LandedFiles, LandingFolder
-from callweave.sources.table import Progress, Table
 
 Mode = Literal["incremental", "append", "replace"]
 
@@ -28,48 +25,6 @@ SOURCE_VERSION = "source_version"
 COMPACT_AT_SMALL_PARTS = 100
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """Calls offered to a load, parted into those that fit the tables and those that do not.
-
-    An incremental load passes over a delivery whose ``receipt`` it has already taken in, and
-    compares any other with the stored rows unless all of it is known to be new.
-    """
-
-    calls: DataFrame
-    rejects: DataFrame
-    receipt: Progress = field(default_factory=dict)
-    all_new: bool = False
-
-    @classmethod
-    def of_folder(cls, folder: LandingFolder) -> Delivery:
-        """The records of all CSV files in a landing folder, loaded before or not."""
-        files = folder.files(CSV_SUFFIX)
-        return cls(*_parted_records(files), receipt={f"folder {files.state}": 0})
-
-    @classmethod
-    def of_new_files(cls, files: LandedFiles, receipt: Progress) -> Delivery:
-        """The records of CSV files that have just arrived."""
-        return cls(*_parted_records(files), receipt, all_new=True)
-
-    @classmethod
-    def of_rows(cls, calls: DataFrame) -> Delivery:
-        """Calls that are already typed. Only an over-long file name can keep one out."""
-        calls = calls.select(*CALL_COLUMNS)
-        too_long = name_too_long(F.col("audiofile"))
-        rejects = calls.where(too_long).withColumn("reason", F.lit(NAME_TOO_LONG))
-        return cls(calls.where(~too_long), as_rejects(rejects, "calls", "reason"))
-
-
-def _parted_records(files: LandedFiles) -> tuple[DataFrame, DataFrame]:
-    records = call_records(files.csv_blocks())
-    accepted = F.col("outcome") == ACCEPTED
-    return (
-        records.where(accepted).select(*CALL_COLUMNS),
-        records.where(~accepted).selectExpr("file_name AS source", "outcome AS reason", "record"),
-    )
-
-
 @dataclass(frozen=True)
 class LoadStatus:
     """The rows that one run added to each table."""
@@ -95,31 +50,16 @@ def load(
         raise ValueError(f"Unknown load mode {mode!r}.")
     store.create(replace=mode == "replace")
     run, only_missing = store.next_run(), mode != "append"
-    raw, quarantined = ingest(store, delivery, run, only_missing)
+    raw, quarantined = delivery.ingest(store, run, only_missing)
     dialogues, enriched = run_later_stages(store, enricher, run, only_missing)
     if len(store.raw.version().small_parts) >= COMPACT_AT_SMALL_PARTS:
         _compact(store)
+    store.refresh_views()
     status = LoadStatus(run, raw, dialogues, enriched, quarantined)
     logging.getLogger(__name__).info("%s", status)
     return status
 
 
-def ingest(
-    store: CallStore, delivery: Delivery, run: int, only_missing: bool = False
-) -> tuple[int, int]:
-    """The first stage alone. Returns the rows added to the raw table and to the quarantine."""
-    receipt, compare = delivery.receipt, only_missing and not delivery.all_new
-    added = quarantined = 0
-    if not (only_missing and store.quarantine.has_reached(receipt)):
-        quarantined = store.reject(delivery.rejects, once=compare, progress=receipt)
-    if not (only_missing and store.raw.has_reached(receipt)):
-        calls = fingerprinted(delivery.calls)
-        if compare:
-            calls = store.unseen(calls)
-        added = store.raw.append(calls.withColumn("load_run", F.lit(run)), {RUN: run, **receipt})
-    return added, quarantined
-
-
 def run_later_stages(
     store: CallStore, enricher: Enricher, run: int, only_missing: bool = True
 ) -> tuple[int, int]:
@@ -138,7 +78,9 @@ def run_later_stages(
     return tuple(added)
 
 
-def later_stages(store: CallStore) -> list[tuple[Table, Table, Callable[..., DataFrame]]]:
+def later_stages(
+    store: CallStore,
+) -> list[tuple[CorrectableTable, CorrectableTable, Callable[..., DataFrame]]]:
     """For each derived table: its source, the table itself, and how its rows are built."""
     return [
         (store.raw, store.dialogues, dialogue_rows),
@@ -148,24 +90,20 @@ def later_stages(store: CallStore) -> list[tuple[Table, Table, Callable[..., Dat
 
 def _compact(store: CallStore) -> None:
     """Gather the small files that frequent loads leave behind. The stages must have caught up."""
-    store.quarantine.compact()
-    store.raw.compact()
+    for table in (store.receipts, store.quarantine, store.raw):
+        table.compact()
     for source, target, _ in later_stages(store):
         target.compact({SOURCE_VERSION: source.version().number})
 
 
-def _pending_rows(source: Table, target: Table) -> DataFrame | None:
+def _pending_rows(source: CorrectableTable, target: CorrectableTable) -> DataFrame | None:
     """The rows of ``source`` that ``target`` lacks, or None if it is known to lack none.
 
     Normally these are just the files appended since the target last caught up, and the cost is
     that of the new rows. Only if the tables have drifted apart are their contents compared.
     """
-    held = target.version()
-    caught_up = source.version(held.progress.get(SOURCE_VERSION, 0))
-    if caught_up.row_count == held.row_count:
-        if caught_up.parts == source.version().parts:
-            return None
-        appended = source.read_since(caught_up)
-        if appended is not None:
-            return appended
-    return missing_rows(source.read(), target.read())
+    caught_up = source.version(target.version().progress.get(SOURCE_VERSION, 0))
+    appended = source.read_since(caught_up)
+    if appended is None or source.row_count(caught_up) != target.row_count():
+        return missing_rows(source.read(), target.read())
+    return None if caught_up.parts == source.version().parts else appended

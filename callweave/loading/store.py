@@ -2,55 +2,73 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.functions.values import digest
+from callweave.loading.retractions import CorrectableTable
+from callweave.operators.skew import KeySet
 from callweave.operators.versions import missing_rows
 from callweave.schemas import (
     CALL_COLUMNS,
     DIALOGUE_TABLE,
     ENRICHED_TABLE,
+    MODEL_TASKS,
     QUARANTINE_TABLE,
     RAW_TABLE,
 )
-from callweave.sources.table import KeyedTable, Progress, Table
+from callweave.sources.landing import LISTING_COLUMNS
+from callweave.sources.table import KeyedTable, Table
 
-# Stored beside the declared columns: a fingerprint of the five call columns, the run that added
-# the row, the correction it came from, and why a model request for it failed.
+# Stored beside the declared columns: a fingerprint of the five call columns, the run that added the
+# row, the file or correction that it came from, and why a model request for it failed.
 BOOKKEEPING = {
     "row_digest": "BINARY",
     "load_run": "INT",
+    "file_name": "STRING",
     "change_id": "BIGINT",
     "origin": "STRING",
     "model_error": "STRING",
 }
+
+# In the enriched table also: which model gave each answer, whether the details are older than the
+# dialogue, and the tasks that a backfill has renewed.
+PROVENANCE = {
+    **{f"{task}_model": "STRING" for task in MODEL_TASKS},
+    "details_outdated": "BOOLEAN",
+    "backfilled": "ARRAY<STRING>",
+}
 RUN = "run"
 
 
 class CallStore:
-    """The raw, dialogue and enriched tables, their quarantine and the corrections applied."""
+    """The raw, dialogue and enriched tables, their quarantine, and what has been taken in."""
 
     def __init__(self, spark: SparkSession, path: str):
-        bookkeeping = ", ".join(f"{name} {kind}" for name, kind in BOOKKEEPING.items())
-        self.raw = Table(spark, f"{path}/raw", f"{RAW_TABLE}, {bookkeeping}")
-        self.dialogues = Table(spark, f"{path}/dialogues", f"{DIALOGUE_TABLE}, {bookkeeping}")
-        self.enriched = Table(spark, f"{path}/enriched", f"{ENRICHED_TABLE}, {bookkeeping}")
+        def stage(name: str, declared: str, **more: str) -> CorrectableTable:
+            kept = [f"{column} {kind}" for column, kind in {**BOOKKEEPING, **more}.items()]
+            return CorrectableTable(spark, f"{path}/{name}", ", ".join([declared, *kept]))
+
+        self.raw = stage("raw", RAW_TABLE)
+        self.dialogues = stage("dialogues", DIALOGUE_TABLE, dialogue_model="STRING")
+        self.enriched = stage("enriched", ENRICHED_TABLE, **PROVENANCE)
         self.quarantine = Table(
             spark, f"{path}/quarantine", f"{QUARANTINE_TABLE}, row_digest BINARY"
         )
+        self.receipts = Table(spark, f"{path}/receipts", LISTING_COLUMNS)
         self.applied_changes = KeyedTable(
             spark,
             f"{path}/applied_changes",
             "audiofile STRING, changed_at TIMESTAMP_NTZ, change_id BIGINT",
             keys=["audiofile"],
         )
-        self.superseded = Table(spark, f"{path}/superseded", "row_digest BINARY")
+        self.superseded = Table(
+            spark, f"{path}/superseded", "row_digest BINARY, file_name STRING, origin STRING"
+        )
+        self._has_views = False
 
     @property
-    def stages(self) -> tuple[Table, Table, Table]:
+    def stages(self) -> tuple[CorrectableTable, ...]:
         return self.raw, self.dialogues, self.enriched
 
     def read_stages(self) -> list[DataFrame]:
@@ -60,10 +78,10 @@ class CallStore:
     def create(self, replace: bool = False) -> None:
         """Create the tables that are absent. With ``replace`` all of them start over empty.
 
-        Later stages go first, so an interruption never leaves rows whose source is gone.
+        Receipts and later stages go first, so an interruption leaves nothing whose source is gone.
         """
-        corrections = (self.applied_changes.history, self.superseded) if replace else ()
-        for table in (*corrections, *reversed(self.stages), self.quarantine):
+        memory = (self.receipts, self.applied_changes.history, self.superseded) if replace else ()
+        for table in (*memory, *reversed(self.stages), self.quarantine):
             table.create(replace)
 
     def unseen(self, calls: DataFrame) -> DataFrame:
@@ -71,36 +89,61 @@ class CallStore:
 
         Rows that a correction has removed count as held, or the next load would bring them back.
         """
-        tables = [table for table in (self.raw, self.superseded) if table.version().row_count]
-        seen = [table.read().select("row_digest") for table in tables]
-        return missing_rows(calls, reduce(DataFrame.union, seen)) if seen else calls
+        return missing_rows(calls, self._ever_held()) if self.has_held_calls() else calls
+
+    def unseen_in_files(
+        self, calls: DataFrame, files: KeySet, origin: str | None = None
+    ) -> DataFrame:
+        """Like ``unseen``, but a call is compared only with those of its own file and ``origin``."""
+        held = files.matching(self._ever_held(), "file_name")
+        held = held.where(F.col("origin").eqNullSafe(origin))
+
+        def within_file(rows: DataFrame) -> DataFrame:
+            both = F.concat("row_digest", digest("file_name"))
+            return rows.withColumns({"call_digest": F.col("row_digest"), "row_digest": both})
+
+        missing = missing_rows(within_file(calls), within_file(held))
+        return missing.withColumn("row_digest", F.col("call_digest")).drop("call_digest")
+
+    def has_held_calls(self) -> bool:
+        """Whether there is anything to compare offered calls with."""
+        return any(table.version().row_count for table in (self.raw, self.superseded))
+
+    def _ever_held(self) -> DataFrame:
+        superseded = self.superseded.read()
+        return self.raw.read().select(*superseded.columns).union(superseded)
 
     def next_run(self) -> int:
         """A number above that of every run that has written to the tables."""
         return 1 + max(table.version().progress.get(RUN, 0) for table in self.stages)
 
-    def reject(self, rejects: DataFrame, once: bool, progress: Progress | None = None) -> int:
+    def reject(self, rejects: DataFrame, once: bool) -> int:
         """Quarantine ``source``, ``reason`` and ``record``; with ``once``, only what is new."""
-        rejects = rejects.withColumn("row_digest", digest("source", "reason", "record"))
+        rejects = rejects.withColumn("row_digest", digest(*rejects.columns))
         if once and self.quarantine.version().row_count:
             rejects = missing_rows(rejects, self.quarantine.read())
-        return self.quarantine.append(rejects, progress)
+        return self.quarantine.append(rejects)
 
     def register_views(self) -> None:
-        """Let SQL read the tables, as they are now, with their declared columns."""
+        """Let SQL read the tables by name, with their declared columns, now and after later loads."""
+        self._has_views = True
+        self.refresh_views()
+
+    def refresh_views(self) -> None:
+        """Point the views, if there are any, at the tables as they are now."""
         views = {
             "loaded_calls": self.raw,
             "call_dialogues": self.dialogues,
             "enriched_calls": self.enriched,
             "quarantined_records": self.quarantine,
         }
-        for name, table in views.items():
+        for name, table in views.items() if self._has_views else ():
             declared_columns(table.read()).createOrReplaceTempView(name)
 
 
 def declared_columns(rows: DataFrame) -> DataFrame:
     """Stored rows without their bookkeeping."""
-    return rows.drop(*BOOKKEEPING)
+    return rows.drop(*BOOKKEEPING, *PROVENANCE, "revision")
 
 
 def fingerprinted(calls: DataFrame, *also: str) -> DataFrame:

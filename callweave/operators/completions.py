@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from callweave.functions.json_values import is_json_object
 from callweave.functions.values import digest
-from callweave.operators.inference import ANSWER_COLUMNS, ModelClient
+from callweave.operators.inference import REPLY_COLUMNS, ModelClient
 from callweave.operators.skew import lookup_join
 from callweave.sources.table import KeyedTable, Table
 from callweave.workspace import checkpoint
@@ -24,7 +24,8 @@ def stored_completions(
     The result is written to the new folder ``path`` and read back, so using it asks nothing again.
     """
     kept = [name for name in rows.columns if name != prompt]
-    answered = rows.withColumn("_answer", client.complete(model, F.col(prompt))).select(
+    asked = client.spread(rows).withColumn("_answer", client.complete(model, F.col(prompt)))
+    answered = asked.select(
         *kept,
         "_answer.reply",
         F.isnotnull("_answer.error_text").alias("failed"),
@@ -41,7 +42,7 @@ class ReplyCache:
         self._entries = KeyedTable(
             spark,
             path,
-            f"model STRING, prompt_digest BINARY, {ANSWER_COLUMNS}",
+            f"model STRING, prompt_digest BINARY, {REPLY_COLUMNS}",
             keys=["model", "prompt_digest"],
         )
 
@@ -52,13 +53,13 @@ class ReplyCache:
         """
         keyed = rows.withColumn("prompt_digest", digest(prompt))
         answered = self._read(model).where("error_text IS NULL").select("prompt_digest")
-        unknown = (
+        unknown = checkpoint(
             keyed.where(F.isnotnull(prompt))
             .select("prompt_digest", prompt)
             .dropDuplicates(["prompt_digest"])
             .join(answered, "prompt_digest", "left_anti")
         )
-        fresh = unknown.withColumn("answer", client.complete(model, F.col(prompt)))
+        fresh = client.spread(unknown).withColumn("answer", client.complete(model, F.col(prompt)))
         revision = self._entries.upsert(
             fresh.select(F.lit(model).alias("model"), "prompt_digest", "answer.*")
         )

@@ -1,22 +1,149 @@
-"""Model summaries and sentiment for transcripts of any length, also beyond the model's limit."""
+"""Model answers for texts of any length, also beyond the model's input limit.
+
+Each distinct text is cut into pieces, every piece is sent, and the replies are put together again.
+If one piece fails, its text gets null and the error, never a value for only a part of it.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.functions.identifiers import distinct_identifiers
-from callweave.functions.prompts import SENTIMENT_PROMPT, SUMMARY_PROMPT
+from callweave.functions.identifiers import NOT_FOUND, distinct_identifiers
+from callweave.functions.json_values import members, parse_json
+from callweave.functions.prompts import (
+    DIALOGUE_PROMPT,
+    EXTRACTION_PROMPT,
+    SENTIMENT_PROMPT,
+    SUMMARY_PROMPT,
+    Prompt,
+)
 from callweave.functions.text import matches
-from callweave.functions.values import digest
+from callweave.functions.values import bind, digest
 from callweave.operators.inference import ModelClient
 from callweave.operators.replies import sentiment_value
 from callweave.operators.skew import lookup_join
 from callweave.workspace import checkpoint
 
-PIECE_LENGTH = 6_000
+INPUT_LIMIT = 8_000
+
+# The part of the limit that is kept free for the wording around a piece.
+WORDING_LENGTH = 2_000
+PIECE_LENGTH = INPUT_LIMIT - WORDING_LENGTH
+
+NOT_SHRINKING = "The summaries are not shorter than the text, so they cannot be reduced to one."
+_LEAST_SHRINKAGE = 0.1
+
+
+def text_pieces(text: Column, length: int) -> Column:
+    """All of ``text`` in pieces of at most ``length``, cut after a line or a word if possible."""
+    most, half = length - 1, length // 2
+    pattern = rf"(?s)\A\z|.{{1,{length}}}+\z|.{{{half},{most}}}\n|.{{{half},{most}}} |.{{{length}}}"
+    return matches(text, pattern)
+
+
+@dataclass(frozen=True)
+class PiecewiseModel:
+    """Asks about pieces of at most ``piece_length`` characters.
+
+    Each task takes ``text_id`` and ``text``, and gives ``text_id``, ``value`` and ``error_text``.
+    """
+
+    client: ModelClient
+    piece_length: int = PIECE_LENGTH
+    sentiment_prompt: Prompt | None = SENTIMENT_PROMPT
+
+    def __post_init__(self) -> None:
+        if self.piece_length < 2:
+            raise ValueError(f"An input limit must leave room beside {WORDING_LENGTH} of wording.")
+
+    def with_answers(self, rows: DataFrame, **asked: tuple[str, Column]) -> DataFrame:
+        """Add ``answers``: a struct for each task's ``(model, text)``. Null text is not sent."""
+        tasks = {
+            "dialogue": self.dialogues,
+            "details": self.details,
+            "summary": self.summaries,
+            "sentiment": self.sentiments,
+        }
+        inputs = {f"{task}_text": text for task, (_, text) in asked.items()}
+        keyed = rows.withColumns(inputs).withColumn("text_id", digest(*inputs))
+        distinct = checkpoint(keyed.select("text_id", *inputs).dropDuplicates(["text_id"]))
+        found = distinct.select("text_id")
+        for task, (model, _) in asked.items():
+            texts = distinct.selectExpr("text_id", f"{task}_text AS text").where("text IS NOT NULL")
+            answers = tasks[task](texts, model)
+            packed = answers.select("text_id", F.struct(*answers.columns[1:]).alias(task))
+            found = found.join(packed, "text_id", "left")
+        found = found.select("text_id", F.struct(*asked).alias("answers"))
+        return lookup_join(keyed, found, ["text_id"]).select(*rows.columns, "answers")
+
+    def dialogues(self, texts: DataFrame, model: str) -> DataFrame:
+        """The dialogues of the pieces, joined by line feeds."""
+        replies = self._replies(texts, model, DIALOGUE_PROMPT)
+        return _answers(replies, F.array_join("parts.reply", "\n"))
+
+    def details(self, texts: DataFrame, model: str) -> DataFrame:
+        """Per key, the first value that is neither null nor "NotFound", else the first piece's."""
+        replies = self._replies(texts, model, EXTRACTION_PROMPT)
+        records = F.transform("parts.reply", lambda reply: F.map_entries(members(parse_json(reply))))
+        return _answers(replies, bind(records, _merged_record))
+
+    def summaries(self, texts: DataFrame, model: str) -> DataFrame:
+        """The pieces' summaries, summarised in turn until one is left, with lost identifiers added.
+
+        Summaries that do not shrink the text would never come to one, and are an error.
+        """
+        joined = F.array_join("parts.reply", "\n")
+        too_long = F.length(joined) > (1 - _LEAST_SHRINKAGE) * _total(F.col("parts.length"))
+        stuck = F.when((F.size("parts") > 1) & too_long, NOT_SHRINKING)
+        finished = (F.size("parts") == 1) | F.isnotnull("error_text")
+        levels, unfinished = [], texts
+        while not levels or not unfinished.isEmpty():
+            level = checkpoint(self._replies(unfinished, model, SUMMARY_PROMPT))
+            level = level.withColumn("error_text", F.coalesce("error_text", stuck))
+            levels.append(level.where(finished))
+            unfinished = level.where(~finished).select("text_id", joined.alias("text"))
+        spoken = texts.select("text_id", distinct_identifiers(F.col("text")).alias("spoken"))
+        lost = F.array_except("spoken", distinct_identifiers(joined))
+        replies = reduce(DataFrame.unionByName, levels).join(spoken, "text_id")
+        return _answers(replies, F.concat_ws(" ", joined, lost))
+
+    def sentiments(self, texts: DataFrame, model: str) -> DataFrame:
+        """The mean of the pieces' scores, weighted by length, and the number of ``pieces``."""
+        replies = self._replies(texts, model, self.sentiment_prompt)
+        weights = F.transform("parts.length", lambda length: F.greatest(length, F.lit(1)))
+        weighted = F.zip_with("parts.reply", weights, lambda text, w: sentiment_value(text) * w)
+        mean = _total(weighted) / _total(weights)
+        return _answers(replies, mean, F.size("parts").alias("pieces"))
+
+    def _replies(self, texts: DataFrame, model: str, wording: Prompt | None) -> DataFrame:
+        """Per text, its ``parts`` in order, each with ``length`` and ``reply``, and any error."""
+        pieces = F.posexplode(self._pieces(wording)).alias("piece_no", "piece")
+        prompt = wording.around(F.col("piece")) if wording else F.col("piece")
+        answered = checkpoint(
+            self.client.spread(texts.select("text_id", pieces))
+            .withColumn("answer", self.client.complete(model, prompt))
+            .select("text_id", "piece_no", F.length("piece").alias("length"), "answer.*")
+        )
+        return answered.groupBy("text_id").agg(
+            F.sort_array(F.collect_list(F.struct("piece_no", "length", "reply"))).alias("parts"),
+            F.max("error_text").alias("error_text"),
+        )
+
+    def _pieces(self, wording: Prompt | None) -> Column:
+        """Escaped tags can double a piece, so one whose prompt would be too long is halved."""
+        pieces = text_pieces(F.col("text"), self.piece_length)
+        if wording is None:
+            return pieces
+
+        def fitting(piece: Column) -> Column:
+            fits = F.length(wording.around(piece)) <= self.piece_length + WORDING_LENGTH
+            return F.when(fits, F.array(piece)).otherwise(text_pieces(piece, self.piece_length // 2))
+
+        return F.flatten(F.transform(pieces, fitting))
 
 
 def summarize_and_score(
@@ -26,80 +153,41 @@ def summarize_and_score(
     sentiment_model: str,
     piece_length: int = PIECE_LENGTH,
 ) -> DataFrame:
-    """Add ``pieces``, ``call_summary``, ``call_sentiment`` and ``model_error`` to every call.
-
-    Each distinct transcript is cut into pieces of at most ``piece_length`` characters, and every
-    piece is sent. The sentiment is the mean over the pieces, weighted by length. The pieces'
-    summaries are summarised in turn until one is left, and identifiers lost on the way are added
-    back. If a piece fails, its call gets null and not a value for part of the text.
-    """
-    keyed = calls.withColumn("text_id", digest("conversation"))
-    texts = keyed.where("conversation IS NOT NULL").selectExpr("text_id", "conversation AS text")
-    piece = F.col("piece")
-    requests = {
-        "summary": (summary_model, SUMMARY_PROMPT.around(piece)),
-        "sentiment": (sentiment_model, SENTIMENT_PROMPT.around(piece)),
-    }
-    answers = checkpoint(
-        _pieces(texts.dropDuplicates(["text_id"]), piece_length)
-        .withColumns({"answers": client.complete_each(**requests), "length": F.length(piece)})
-        .select("text_id", "piece_no", "length", "answers.*")
+    """Add ``pieces``, ``call_summary``, ``call_sentiment`` and ``model_error`` to every call."""
+    transcript = F.col("conversation")
+    answered = PiecewiseModel(client, piece_length).with_answers(
+        calls, summary=(summary_model, transcript), sentiment=(sentiment_model, transcript)
     )
-
-    def summarize(shorter_texts: DataFrame) -> DataFrame:
-        pieces = _pieces(shorter_texts, piece_length)
-        asked = {"summary": client.complete(*requests["summary"]), "length": F.length(piece)}
-        return checkpoint(pieces.withColumns(asked).drop("piece"))
-
-    levels = [_joined_summaries(answers)]
-    while not (unfinished := levels[-1].where("NOT finished")).isEmpty():
-        levels.append(_joined_summaries(summarize(unfinished)))
-    summaries = reduce(DataFrame.unionByName, levels).where("finished")
-
-    summary = F.col("text")
-    lost = F.array_except(
-        distinct_identifiers(F.col("conversation")), distinct_identifiers(summary)
-    )
-    findings = summaries.join(_mean_sentiments(answers), "text_id")
-    return lookup_join(keyed, findings, ["text_id"]).select(
+    errors = "answers.summary.error_text", "answers.sentiment.error_text"
+    return answered.select(
         *calls.columns,
-        "pieces",
-        F.when(summary.isNotNull(), F.concat_ws(" ", summary, lost)).alias("call_summary"),
-        "call_sentiment",
-        F.coalesce("summary_error", "sentiment_error").alias("model_error"),
+        "answers.sentiment.pieces",
+        F.col("answers.summary.value").alias("call_summary"),
+        F.col("answers.sentiment.value").alias("call_sentiment"),
+        F.coalesce(*errors).alias("model_error"),
     )
 
 
-def text_pieces(text: Column, length: int) -> Column:
-    """All of ``text`` in pieces of at most ``length``, cut after a line or a word if possible."""
-    most, half = length - 1, length // 2
-    pattern = rf"(?s)\A\z|.{{1,{length}}}+\z|.{{{half},{most}}}\n|.{{{half},{most}}} |.{{{length}}}"
-    return matches(text, pattern)
+def _answers(replies: DataFrame, value: Column, *more: Column) -> DataFrame:
+    whole = F.when(F.isnull("error_text"), value)
+    return replies.select("text_id", whole.alias("value"), "error_text", *more)
 
 
-def _pieces(texts: DataFrame, length: int) -> DataFrame:
-    pieces = F.posexplode(text_pieces(F.col("text"), length)).alias("piece_no", "piece")
-    return texts.select("text_id", pieces)
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _joined_summaries(answers: DataFrame) -> DataFrame:
-    """Each text's summaries in order. It is finished once it is one, fails or stops shrinking."""
-    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "summary.reply")))["reply"]
-    error = F.max("summary.error_text")
-    text = F.when(error.isNull(), F.array_join(in_order, "\n"))
-    finished = (F.count("*") == 1) | error.isNotNull() | (F.length(text) > 0.9 * F.sum("length"))
-    return checkpoint(
-        answers.groupBy("text_id").agg(
-            text.alias("text"), error.alias("summary_error"), finished.alias("finished")
-        )
-    )
+def _merged_record(records: Column) -> Column:
+    """One variant object from each piece's entries, or null if no piece gave an object."""
 
+    def is_found(entry: Column) -> Column:
+        return ~F.to_json(entry["value"]).isin("null", f'"{NOT_FOUND}"')
 
-def _mean_sentiments(answers: DataFrame) -> DataFrame:
-    score, weight = sentiment_value(F.col("sentiment.reply")), F.greatest("length", F.lit(1))
-    mean = F.sum(score * weight) / F.sum(weight)
-    return answers.groupBy("text_id").agg(
-        F.count("*").cast("int").alias("pieces"),
-        F.when(F.count(score) == F.count("*"), mean).alias("call_sentiment"),
-        F.max("sentiment.error_text").alias("sentiment_error"),
-    )
+    def first_of_each_key(entries: Column) -> Column:
+        keys = entries["key"]
+        firsts = F.filter(entries, lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
+        return F.to_variant_object(F.map_from_entries(firsts))
+
+    objects = F.array_compact(records)
+    ranked = F.concat(F.filter(F.flatten(objects), is_found), F.coalesce(records[0], F.array()))
+    return F.when(F.size(objects) > 0, bind(ranked, first_of_each_key))

@@ -28,12 +28,9 @@ def newest_replies(log: DataFrame, task: str) -> DataFrame:
 
 
 def newest_answers(log: DataFrame, tasks: Sequence[str]) -> DataFrame:
-    """One row per call with a ``<task>_reply`` column for each task: its last non-null reply."""
-    task_name = F.col("task_name")
-    last_replies = [
-        F.max_by("reply", F.when(task_name == task, F.col("reply_id"))).alias(f"{task}_reply")
-        for task in tasks
-    ]
+    """One row per call with a struct for each task: its last non-null reply, its id and model."""
+    task_name, answer = F.col("task_name"), F.struct("reply_id", "model_name", "reply")
+    last_replies = [F.max(F.when(task_name == task, answer)).alias(task) for task in tasks]
     return _answered(log).where(task_name.isin(*tasks)).groupBy("audiofile").agg(*last_replies)
 
 
@@ -47,16 +44,17 @@ def sentiment_value(reply: Column) -> Column:
 
 
 def parsed_details(log: DataFrame) -> DataFrame:
-    """Every details reply as a variant ``call_details``, with its kind and number of keys."""
+    """Every details reply that is JSON, as a variant and as written, with its kind and keys."""
     document = F.col("call_details")
     parsed = task_replies(log, "details").select(
-        "reply_id", json_values.parse_json(F.col("reply")).alias("call_details")
+        "reply_id", "reply", json_values.parse_json(F.col("reply")).alias("call_details")
     )
     return parsed.select(
         "reply_id",
         json_values.json_kind(document).alias("json_kind"),
         json_values.key_count(document).alias("key_count"),
         document,
+        F.when(document.isNotNull(), F.btrim("reply", F.lit(" \t\r\n"))).alias("json_text"),
     )
 
 

@@ -21,8 +21,11 @@ from callweave.functions.identifiers import (
     distinct_identifiers,
     identifier_or_not_found,
 )
+from callweave.functions.sql_text import as_sql
 from callweave.functions.summary import summary
 
+_PROTOCOL_CHECKS = ("gave_name", "asked_number", "showed_care", "closed_well")
+
 
 def intent(conversation: Column, cues: Cues = DEFAULT_CUES) -> Column:
     """The call's two-word intent, from cues anywhere in the transcript."""
@@ -74,6 +77,26 @@ def with_call_fields(
     return working.selectExpr(*kept, *fields)
 
 
+def field_as_sql(field: str, transcript: str, cues: Cues = DEFAULT_CUES) -> str:
+    """One field of ``with_call_fields`` as a single SQL expression over the SQL ``transcript``.
+
+    What the field builds on is bound step by step to lambda variables, and so is computed once.
+    """
+    steps = _rule_steps(cues, SparkContext.getOrCreate())
+    step_of = {name: number for number, step in enumerate(steps) for name in step}
+    used = set()
+
+    def reference(name: str) -> str:
+        used.add(name)
+        return f"step_{step_of[name]}.{name}" if name in step_of else transcript
+
+    sql = as_sql(steps[step_of[field]][field], reference)
+    for number, step in reversed(list(enumerate(steps))):
+        if bound := [f"'{name}', {as_sql(step[name], reference)}" for name in step if name in used]:
+            sql = f"transform(array(named_struct({', '.join(bound)})), step_{number} -> {sql})[0]"
+    return sql
+
+
 @lru_cache(maxsize=8)
 def _rule_steps(cues: Cues, context: SparkContext) -> tuple[dict[str, Column], ...]:
     """Columns in the order in which they build on each other, so that none is computed twice.
@@ -102,11 +125,7 @@ def _rule_steps(cues: Cues, context: SparkContext) -> tuple[dict[str, Column], .
             "gave_name": F.when(transcript.isNotNull(), F.isnotnull("representative")),
             "dialogue": turns.dialogue(call_turns, F.col("representative"), F.col("customer_name")),
         },
-        {
-            "checks_passed": F.expr(
-                "int(gave_name) + int(asked_number) + int(showed_care) + int(closed_well)"
-            )
-        },
+        {"checks_passed": sum(F.col(check).cast("int") for check in _PROTOCOL_CHECKS)},
         _scores(),
         {
             "call_details": F.when(transcript.isNotNull(), details_document()),

@@ -18,26 +18,28 @@ from callweave.operators.skew import lookup_join
 from callweave.workspace import checkpoint
 
 NEGATORS = ("not", "no", "never")
-MAX_INLINE_TERMS = 10_000
+MAX_INLINE_TERMS = 50_000
 
 
 class Lexicon:
     """Scores text with a table of ``term`` and ``valence``. A negator flips the next word's sign.
 
-    A list of up to ``max_inline_terms`` travels inside the plan and scoring is a projection.
-    A longer one stays a table and is joined to the words.
+    The list travels inside the plan, and scoring is a projection. For one too long for that, more
+    than ``MAX_INLINE_TERMS``, ask for ``joined``: it then stays a table and is joined to the words.
     """
 
-    def __init__(
-        self,
-        terms: DataFrame,
-        negators: Sequence[str] = NEGATORS,
-        max_inline_terms: int = MAX_INLINE_TERMS,
-    ):
+    def __init__(self, terms: DataFrame, negators: Sequence[str] = NEGATORS, joined: bool = False):
         self._terms = terms.select("term", "valence").where("term <> ''")
         self._negators = list(negators)
-        first_terms = self._terms.take(max_inline_terms + 1)
-        self._inline = dict(first_terms) if len(first_terms) <= max_inline_terms else None
+        self._inline = None if joined else dict(self._terms.take(MAX_INLINE_TERMS + 1))
+        if len(self._inline or ()) > MAX_INLINE_TERMS:
+            raise ValueError(f"A list of over {MAX_INLINE_TERMS} terms needs joined=True.")
+
+    def sentiment(self, text: Column) -> Column:
+        """The score of a text as one expression, which a ``joined`` list cannot give."""
+        if self._inline is None:
+            raise ValueError("A joined word list can only score whole tables.")
+        return bind(bind(words(text), self._inline_valence), sentiment_score)
 
     def score(self, calls: DataFrame, column: str = "conversation") -> DataFrame:
         """Add ``valence_sum`` and ``call_sentiment`` for the whole text. Null text gives nulls."""
@@ -58,7 +60,7 @@ class Lexicon:
         return F.when(F.get(word_list, index - 1).isin(self._negators), -1).otherwise(1)
 
     def _inline_valence(self, word_list: Column) -> Column:
-        valences = F.from_json(F.lit(json.dumps(self._inline)), "map<string,bigint>")
+        valences = F.from_json(F.lit(json.dumps(self._inline)), F.lit("map<string,bigint>"))
         # A map is searched key by key, so a hashed test first turns away the unlisted words.
         scores = F.transform(
             word_list,

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callweave.functions.identifiers import IDENTIFIER
 from callweave.functions.prompts import DIALOGUE_PROMPT, Prompt
+from callweave.functions.sql_text import quoted_name
 from callweave.functions.values import digest
 from callweave.operators.skew import ROWS_PER_SLICE, HotKeys
 
-# The texts of a hot partition are handed over this many at a time, to bound a task's memory.
-MAX_ROWS_PER_CALL = 10_000
-
+_KNOWN_SIZE = "known_partition_rows"
 _STRETCH = 32
 
 
@@ -63,61 +63,65 @@ def join_table_function(
 
 
 class PartitionFunction:
-    """A SQL table function that is handed the texts of a partition together.
+    """A vectorised SQL table function that is handed the texts of a partition together.
+
+    ``build(texts)`` takes an Arrow array and returns one array of the same length for each of the
+    ``returns`` columns. In SQL it is called as ``SELECT * FROM name(TABLE(calls) PARTITION BY ...)``
+    and gives each row's ``passes`` columns, the size of its partition as ``partition_rows``, and the
+    built columns. Rows pass through the function, so n equal rows stay n rows.
 
-    ``build(texts)`` returns one tuple of ``returns`` columns per text. In SQL it is called as
-    ``SELECT * FROM name(TABLE(calls) PARTITION BY ...)`` and gives each row's ``passes`` columns,
-    the size of its partition as ``partition_rows``, and the built columns. Rows pass through the
-    function, so they need not be joined back and n equal rows stay n rows.
+    ``build`` gets every partition whole, however large. Declare it ``row_wise`` if each result
+    depends on its own text alone; ``apply`` may then cut and combine partitions as suits the tasks.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         name: str,
-        build: Callable[[list[str | None]], Sequence[tuple]],
+        build: Callable[[pa.ChunkedArray], Sequence[pa.Array | pa.ChunkedArray]],
         returns: str,
         passes: StructType,
         text_column: str = "conversation",
+        row_wise: bool = False,
     ):
-        self.name = name
-        passed_names = passes.fieldNames()
+        self.name, self._row_wise = name, row_wise
+        added = StructType.fromDDL(f"partition_rows BIGINT, {returns}")
+        schema = StructType([*passes.toNullable().fields, *added.fields])
+        passed_names, all_names = passes.fieldNames(), schema.fieldNames()
+
+        def built(rows: pa.Table, sizes: pa.Array) -> pa.Table:
+            return pa.table([*rows.select(passed_names), sizes, *build(rows[text_column])], all_names)
 
         class Handler:
             def __init__(self):
                 self.held = []
 
-            def eval(self, row):
-                self.held.append(row)
-                # The rows of a hot partition bring its size along, so they need not all be held.
-                if len(self.held) >= MAX_ROWS_PER_CALL and getattr(row, "hot_rows", None):
-                    yield from self.terminate()
+            def eval(self, batch: pa.RecordBatch) -> Iterator[pa.Table]:
+                # Rows that bring their partition's size along need not wait for the rest of it.
+                if row_wise and _KNOWN_SIZE in batch.schema.names:
+                    yield built(pa.Table.from_batches([batch]), batch[_KNOWN_SIZE])
+                else:
+                    self.held.append(batch)
 
-            def terminate(self):
-                held, self.held = self.held, []
-                if held:
-                    size = getattr(held[0], "hot_rows", None) or len(held)
-                    built = build([row[text_column] for row in held])
-                    for row, values in zip(held, built, strict=True):
-                        yield (*[row[name] for name in passed_names], size, *values)
+            def terminate(self) -> Iterator[pa.Table]:
+                if self.held:
+                    rows = pa.Table.from_batches(self.held)
+                    yield built(rows, pa.repeat(len(rows), len(rows)))
 
-        added = StructType.fromDDL(f"partition_rows BIGINT, {returns}")
-        schema = StructType([*passes.toNullable().fields, *added.fields])
-        spark.udtf.register(name, F.udtf(Handler, returnType=schema, useArrow=False))
+        spark.udtf.register(name, F.arrow_udtf(Handler, returnType=schema))
 
     def apply(
         self, rows: DataFrame, partition_by: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
     ) -> DataFrame:
-        """Call the function on ``rows``, cutting partitions that are too large for one task.
-
-        ``partition_rows`` is still the size of the whole partition.
-        """
+        """Call the function on ``rows``. A row-wise one has its hot partitions shared among tasks."""
         keyed = rows.withColumn("partition_id", digest(*partition_by))
-        return rows.sparkSession.sql(
-            f"SELECT * FROM {_quoted(self.name)}"
-            "(TABLE({rows}) PARTITION BY (partition_id, slice_no))",
-            rows=HotKeys(keyed, ["partition_id"], rows_per_slice, exact=True).slice(keyed),
-        )
+        argument = "TABLE({rows}) PARTITION BY partition_id"
+        if self._row_wise:
+            sliced = HotKeys(keyed, ["partition_id"], rows_per_slice, exact=True).slice(keyed)
+            own_size = F.count("*").over(Window.partitionBy("partition_id", "slice_no"))
+            keyed = sliced.select(*rows.columns, F.coalesce("hot_rows", own_size).alias(_KNOWN_SIZE))
+            argument = "TABLE({rows})"
+        return rows.sparkSession.sql(f"SELECT * FROM {_quoted(self.name)}({argument})", rows=keyed)
 
 
 def register_prompt_function(
@@ -127,14 +131,9 @@ def register_prompt_function(
     prompt: Prompt = DIALOGUE_PROMPT,
 ) -> PartitionFunction:
     """Offer the prompt builder to SQL, adding ``tagged_text`` and ``oneshot_prompt`` to calls."""
-    return PartitionFunction(
-        spark,
-        name,
-        build=lambda texts: [prompt.render(text) for text in texts],
-        returns="tagged_text STRING, oneshot_prompt STRING",
-        passes=passes,
-    )
+    returns = "tagged_text STRING, oneshot_prompt STRING"
+    return PartitionFunction(spark, name, prompt.render, returns, passes, row_wise=True)
 
 
 def _quoted(*names: str) -> str:
-    return ", ".join("`" + name.replace("`", "``") + "`" for name in names)
+    return ", ".join(map(quoted_name, names))

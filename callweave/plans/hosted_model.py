@@ -1,7 +1,9 @@
 """Jobs that send every raw call to a real language model.
 
 They need ``spark.callweave.model.url`` to name a chat-completions endpoint. The model for a task
-is set by ``spark.callweave.model.<task>``.
+is set by ``spark.callweave.model.<task>``, and the longest prompt, in characters, by
+``spark.callweave.model.inputLimit``. Replies are kept for later runs in the folder
+``spark.callweave.model.cache``, by default one in the shared folder.
 """
 
 from __future__ import annotations
@@ -12,14 +14,17 @@ from pyspark.sql import functions as F
 from callweave.functions.details import bad_keys, typed_fields
 from callweave.functions.json_values import salvage_object
 from callweave.functions.prompts import DIALOGUE_PROMPT, EXTRACTION_PROMPT, SENTIMENT_PROMPT
-from callweave.loading.enrichers import ModelEnricher, ModelNames
+from callweave.loading.enrichers import ModelEnricher
 from callweave.operators.completions import ReplyCache
-from callweave.operators.inference import ModelClient
-from callweave.operators.long_calls import summarize_and_score
+from callweave.operators.inference import ModelClient, ModelNames
+from callweave.operators.long_calls import INPUT_LIMIT, WORDING_LENGTH, summarize_and_score
 from callweave.schemas import MODEL_TASKS
 from callweave.sources.inputs import read_input
 from callweave.sources.model_service import ChatService
-from callweave.workspace import new_folder
+from callweave.workspace import shared_folder
+
+CACHE_SETTING = "spark.callweave.model.cache"
+INPUT_LIMIT_SETTING = "spark.callweave.model.inputLimit"
 
 # A chat service has no special models for summaries and sentiment, so the small one does both.
 _CHAT_MODELS = ModelNames(summary=ModelNames.details, sentiment=ModelNames.details)
@@ -31,13 +36,15 @@ def hosted_enricher(spark: SparkSession) -> ModelEnricher:
         task: spark.conf.get(f"spark.callweave.model.{task}", getattr(_CHAT_MODELS, task))
         for task in MODEL_TASKS
     }
-    client = ModelClient(ChatService.of_session(spark), outage_after=30)
-    return ModelEnricher(client, ModelNames(**names), SENTIMENT_PROMPT)
+    client = ModelClient(ChatService.of_session(spark))
+    limit = spark.conf.get(INPUT_LIMIT_SETTING, None)
+    return ModelEnricher(client, ModelNames(**names), SENTIMENT_PROMPT, limit and int(limit))
 
 
 def _ask(prompts: DataFrame, client: ModelClient, model: str) -> DataFrame:
-    cache = ReplyCache(prompts.sparkSession, new_folder(prompts.sparkSession, "replies"))
-    return cache.complete(prompts, "prompt", client, model)
+    spark = prompts.sparkSession
+    folder = spark.conf.get(CACHE_SETTING, None) or f"{shared_folder(spark)}/model-replies"
+    return ReplyCache(spark, folder).complete(prompts, "prompt", client, model)
 
 
 def model_written_dialogues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +80,5 @@ def model_summaries_and_sentiment(spark: SparkSession, data_dir: str) -> DataFra
     hosted = hosted_enricher(spark)
     calls = read_input(spark, data_dir, "raw_calls").select("audiofile", "conversation")
     models = hosted.models.summary, hosted.models.sentiment
-    return summarize_and_score(calls, hosted.client, *models).drop("conversation")
+    piece_length = (hosted.input_limit or INPUT_LIMIT) - WORDING_LENGTH
+    return summarize_and_score(calls, hosted.client, *models, piece_length).drop("conversation")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.functions.json_values import json_kind
+from callweave.functions.json_values import json_kind, json_text
 from callweave.loading.audit import feed_profile, stage_counts
 from callweave.loading.changes import merge_changes
+from callweave.loading.deliveries import Delivery
 from callweave.loading.enrichers import ReplayEnricher, RuleEnricher, dialogue_rows, enriched_rows
-from callweave.loading.loader import Delivery, ingest, load
+from callweave.loading.loader import load
+from callweave.loading.replay import RECOVERED, Repairs, replay_quarantine
 from callweave.loading.store import CallStore, declared_columns, fingerprinted
 from callweave.operators.sentiment import Lexicon
 from callweave.operators.versions import delivery_counts, latest_versions
@@ -27,6 +29,9 @@ ENRICHED_CALL_COLUMNS = (
     "duration",
 )
 
+# How some recorders write their files: other names for two columns, and continental formats.
+KNOWN_DRIFT = Repairs({"call_date": "datetime", "transcript": "conversation"}, ["dd.MM.yyyy"], ",")
+
 
 def new_store(spark: SparkSession) -> CallStore:
     """Empty call tables in the shared folder."""
@@ -49,11 +54,20 @@ def load_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.withColumn("call_details", F.to_json("call_details"))
 
 
+def replay_quarantined_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files, then recover the records rejected for drifted headers or formats."""
+    store, enricher = new_store(spark), offline_enricher(spark, data_dir)
+    load(store, Delivery.of_folder(land_uploads(spark, data_dir)), enricher)
+    replay_quarantine(store, KNOWN_DRIFT, enricher)
+    recovered = F.col("origin").eqNullSafe(RECOVERED).alias("recovered")
+    return store.enriched.read().select(*ENRICHED_CALL_COLUMNS, "call_sentiment", recovered)
+
+
 def ingest_call_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the acceptable landed records to a raw table that holds the earlier loads."""
     store = new_store(spark)
     store.raw.append(fingerprinted(read_input(spark, data_dir, "raw_calls")))
-    ingest(store, Delivery.of_folder(land_uploads(spark, data_dir)), store.next_run())
+    Delivery.of_folder(land_uploads(spark, data_dir)).ingest(store, store.next_run())
     return declared_columns(store.raw.read())
 
 
@@ -66,16 +80,21 @@ def build_dialogue_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return declared_columns(store.dialogues.read())
 
 
-def build_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble the enriched table from the raw calls and the model's logged replies."""
+def store_from_log(spark: SparkSession, data_dir: str) -> CallStore:
+    """A new store whose enriched table holds the raw calls with the model's logged replies."""
     store = new_store(spark)
     delivery = Delivery.of_rows(read_input(spark, data_dir, "raw_calls", spread=True))
     replay = ReplayEnricher(read_input(spark, data_dir, "model_replies"))
     store.reject(delivery.rejects, once=False)
     store.enriched.append(enriched_rows(fingerprinted(delivery.calls), replay))
+    return store
+
+
+def build_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemble the enriched table from the raw calls and the model's logged replies."""
     document = F.col("call_details")
-    return declared_columns(store.enriched.read()).withColumns(
-        {"call_details": F.to_json(document), "details_kind": json_kind(document)}
+    return declared_columns(store_from_log(spark, data_dir).enriched.read()).withColumns(
+        {"call_details": json_text(document), "details_kind": json_kind(document)}
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.functions.details import bad_keys
+from callweave.functions.json_values import json_text
 from callweave.operators import model_audits, replies
 from callweave.operators.completions import ask_until_valid
 from callweave.schemas import QUARANTINE_TABLE
@@ -27,13 +28,13 @@ def _calls_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 def parse_model_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every details reply parsed strictly as JSON, with nulls where it is not."""
     parsed = replies.parsed_details(_log(spark, data_dir))
-    return parsed.withColumn("call_details", F.to_json("call_details"))
+    return parsed.drop("call_details").withColumnRenamed("json_text", "call_details")
 
 
 def salvage_model_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON record recovered from replies that wrap it in chatter, to save asking again."""
     salvaged = replies.salvaged_details(_log(spark, data_dir))
-    return salvaged.withColumn("call_details", F.to_json("call_details"))
+    return salvaged.withColumn("call_details", json_text(F.col("call_details")))
 
 
 def typed_call_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
-SELECT *, 1 AS load_run FROM ${scan_table}
+FROM ${scan_table}
 UNION ALL
-SELECT datetime, audiofile, conversation, presigned_url_path, duration, 2
+SELECT datetime, audiofile, conversation, presigned_url_path, duration
 FROM call_changes
-WHERE change_kind = 'upsert' AND (audiofile IS NULL OR length(audiofile) <= 100)
+WHERE change_kind = 'upsert'

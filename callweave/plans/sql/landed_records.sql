@@ -1,4 +1,4 @@
-SELECT file_name,
+SELECT file_name, header, fields,
     if(
         regexp_full_match(fields[1], '\d{4}-\d\d-\d\d') AND fields[1] >= '0001',
         try_cast(fields[1] AS DATE), NULL

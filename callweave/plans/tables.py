@@ -1,46 +1,82 @@
-"""Jobs for the single table steps of which a load is made, for checking one step at a time."""
+"""Jobs for working on calls as a SQL user does: catalog tables, inserts and functions by name."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.functions.sql import register_sql_functions
-from callweave.loading.enrichers import ReplayEnricher, dialogue_rows, enriched_rows
-from callweave.loading.loader import Delivery, ingest
-from callweave.loading.store import declared_columns
-from callweave.plans.loads import ENRICHED_CALL_COLUMNS, new_store, offline_enricher
+from callweave.loading.enrichers import ReplayEnricher
+from callweave.operators.inference import ModelClient, ModelNames
+from callweave.operators.rules import with_call_fields
+from callweave.operators.sentiment import Lexicon
+from callweave.operators.sql_functions import register_sql_functions
+from callweave.plans.loads import ENRICHED_CALL_COLUMNS
+from callweave.schemas import ENRICHED_NAMES
+from callweave.sources.catalog import CallDatabase
 from callweave.sources.inputs import read_input
+from callweave.workspace import new_folder
+
+_ENRICH_CALLS = """
+WITH answered AS (
+    SELECT *, details_of(conversation) AS details,
+        model_complete(:dialogue_model, dialogue_prompt(conversation)) AS model_dialogue
+    FROM {calls})
+SELECT datetime, audiofile,
+    dialogue_of(conversation) AS dialogue,
+    to_json(details) AS call_details,
+    variant_get(details, '$.ClaimNumber', 'string') AS claim_number,
+    variant_get(details, '$["Net Promoter Score"]', 'int') AS promoter_score,
+    summary_of(conversation) AS call_summary,
+    sentiment_of(conversation) AS call_sentiment,
+    model_dialogue,
+    variant_get(
+        parse_model_json(model_complete(:details_model, extraction_prompt(model_dialogue))),
+        '$.Issue', 'string') AS model_issue,
+    model_summarize(summary_prompt(conversation)) AS model_summary,
+    model_sentiment(conversation) AS model_sentiment
+FROM answered
+"""
+
+
+def new_database(spark: SparkSession) -> CallDatabase:
+    """Empty call tables in the catalog, with their files in the shared folder."""
+    return CallDatabase(spark, f"calls_{uuid.uuid4().hex}", new_folder(spark, "database"))
 
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the corrected calls to a raw table as they are, so that both versions are kept."""
-    store = new_store(spark)
+    database = new_database(spark)
     corrected = read_input(spark, data_dir, "call_changes").where("change_kind = 'upsert'")
     for calls in (read_input(spark, data_dir, "raw_calls"), corrected):
-        ingest(store, Delivery.of_rows(calls), store.next_run())
-    stored = store.raw.read()
-    return stored.select(*declared_columns(stored).columns, "load_run")
+        database.append("raw_calls", calls)
+    return database.read("raw_calls")
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw calls and read the whole table back from SQL, by its name."""
-    store = new_store(spark)
-    ingest(store, Delivery.of_rows(read_input(spark, data_dir, "raw_calls")), store.next_run())
-    store.register_views()
-    return spark.sql("SELECT * FROM loaded_calls")
+    database = new_database(spark)
+    database.append("raw_calls", read_input(spark, data_dir, "raw_calls"))
+    return spark.sql(f"SELECT * FROM {database.name_of('raw_calls')}")
 
 
 def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert a nine-column query into the ten-column enriched table; the tenth stays null."""
-    store = new_store(spark)
-    store.enriched.append(_projected(spark, data_dir))
-    enriched = declared_columns(store.enriched.read())
-    return enriched.withColumn("call_details", F.to_json("call_details"))
+    """Insert a nine-column query into the ten-column enriched table; the tenth stays null.
+
+    Rows whose file name does not fit that table go to the quarantine table instead.
+    """
+    database = new_database(spark)
+    database.insert_enriched(_projected(spark, data_dir))
+    return database.read("enriched_calls").withColumn("call_details", F.to_json("call_details"))
 
 
 def project_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the enriched rows, from logged dialogues and the offline rules, storing nothing."""
+    """Preview every call's enriched row, storing nothing.
+
+    The dialogue is the model's logged one or else the rules', and the details are read from that
+    dialogue. Summary and sentiment come from the transcript.
+    """
     return _projected(spark, data_dir).withColumn("call_details", F.to_json("call_details"))
 
 
@@ -57,9 +93,23 @@ def derive_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.withColumns(derived).select("audiofile", *derived)
 
 
+def enrich_in_sql(
+    calls: DataFrame, lexicon: Lexicon, client: ModelClient, models: ModelNames = ModelNames()
+) -> DataFrame:
+    """Every call enriched by the rules and by a model, side by side, from one SQL statement."""
+    register_sql_functions(calls.sparkSession, lexicon, client, models)
+    names = {"dialogue_model": models.dialogue, "details_model": models.details}
+    return calls.sparkSession.sql(_ENRICH_CALLS, names, calls=client.spread(calls))
+
+
 def _projected(spark: SparkSession, data_dir: str) -> DataFrame:
-    calls = Delivery.of_rows(read_input(spark, data_dir, "raw_calls", spread=True)).calls
-    dialogues = dialogue_rows(calls, ReplayEnricher(read_input(spark, data_dir, "model_replies")))
-    return enriched_rows(dialogues, offline_enricher(spark, data_dir)).select(
-        *ENRICHED_CALL_COLUMNS, "call_details", "call_summary", "call_sentiment"
+    replay = ReplayEnricher(read_input(spark, data_dir, "model_replies"))
+    calls = replay.add_dialogue(read_input(spark, data_dir, "raw_calls", spread=True))
+    calls = Lexicon(read_input(spark, data_dir, "sentiment_words")).score(calls)
+    calls = with_call_fields(calls, "dialogue", "call_summary")
+    calls = calls.withColumn("extracted_info", F.coalesce("extracted_info", "dialogue"))
+    return (
+        with_call_fields(calls, "call_details", column="extracted_info")
+        .withColumnsRenamed(ENRICHED_NAMES)
+        .select(*ENRICHED_CALL_COLUMNS, "call_details", "call_summary", "call_sentiment")
     )

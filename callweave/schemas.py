@@ -18,7 +18,7 @@ ENRICHED_TABLE = (
     " call_details VARIANT, call_summary STRING, call_sentiment DOUBLE, response_given DOUBLE"
 )
 
-QUARANTINE_TABLE = "source STRING, reason STRING, record STRING"
+QUARANTINE_TABLE = "source STRING, reason STRING, record STRING, header STRING"
 
 # Columns of the dialogue table that go by another name in the enriched table.
 ENRICHED_NAMES = {
@@ -28,7 +28,14 @@ ENRICHED_NAMES = {
     "extracted_info": "prompted_conversation",
 }
 
-MODEL_TASKS = ("dialogue", "details", "summary", "sentiment")
+# The four things that a model is asked about a call, and the column that holds each answer.
+ANSWER_COLUMNS = {
+    "dialogue": "extracted_info",
+    "details": "call_details",
+    "summary": "call_summary",
+    "sentiment": "call_sentiment",
+}
+MODEL_TASKS = tuple(ANSWER_COLUMNS)
 
 INPUT_TABLES = {
     "raw_calls": f"{RAW_TABLE}, landed_at TIMESTAMP_NTZ",

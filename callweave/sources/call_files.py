@@ -29,18 +29,19 @@ NAME_TOO_LONG = "name_too_long"
 def call_records(blocks: DataFrame) -> DataFrame:
     """One row per record of CSV ``blocks``, with the five call columns typed.
 
-    ``record`` is the text as written and ``outcome`` is ``accepted`` or the first reason why the
-    record does not fit the tables. A date or duration that cannot be read is null.
+    ``header`` and ``record`` are as written, and ``outcome`` is ``accepted`` or the first reason why
+    the record does not fit the tables. A date or duration that cannot be read is null.
     """
-    header, fields = F.col("header"), F.col("fields")
+    header, fields = F.col("names"), F.col("fields")
     width = len(CALL_COLUMNS)
     header_fits = (F.array_size(header) == width) & F.array_join(header, ",", "").rlike(
         rf"(?i)\A{','.join(CALL_COLUMNS)}\z"
     )
     records = computed_once(
         _with_header_fields(blocks)
-        .select("file_name", header_fits.alias("header_fits"), "body")
-        .select("file_name", "header_fits", F.explode(csv_records(F.col("body"))).alias("record"))
+        .select("file_name", "header", header_fits.alias("header_fits"), "body")
+        .withColumn("record", F.explode(csv_records(F.col("body"))))
+        .drop("body")
         .withColumn("fields", csv_fields(F.col("record")))
     )
     written = {name: F.get(fields, place) for place, name in enumerate(CALL_COLUMNS)}
@@ -58,7 +59,7 @@ def call_records(blocks: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return records.withColumns({**typed, "outcome": outcome}).select(
-        "file_name", *CALL_COLUMNS, "record", "outcome"
+        "file_name", *CALL_COLUMNS, "header", "record", "outcome"
     )
 
 
@@ -70,7 +71,7 @@ def readable_calls(records: DataFrame) -> DataFrame:
 
 def inferred_columns(blocks: DataFrame) -> DataFrame:
     """One row per header field of each file, with the narrowest type that fits all its values."""
-    header, fields, value = F.col("header"), F.col("fields"), F.col("value")
+    header, fields, value = F.col("names"), F.col("fields"), F.col("value")
     values = (
         _with_header_fields(blocks)
         .select("file_name", header, F.explode_outer(csv_records(F.col("body"))).alias("record"))
@@ -105,4 +106,5 @@ def inferred_columns(blocks: DataFrame) -> DataFrame:
 
 
 def _with_header_fields(blocks: DataFrame) -> DataFrame:
-    return blocks.withColumn("header", csv_fields(F.get(csv_records(F.col("header")), 0)))
+    blocks = blocks.withColumn("header", F.get(csv_records(F.col("header")), 0))
+    return blocks.withColumn("names", csv_fields(F.col("header")))

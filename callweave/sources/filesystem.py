@@ -24,6 +24,14 @@ class Location:
         uri = self._system.makeQualified(self._path).toUri().toASCIIString()
         return re.sub(r"\As3[an]:", "s3:", uri)
 
+    def literal_pattern(self) -> str:
+        """This path for Spark's readers, which would take some characters as wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
+
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._system.makeQualified(self._path).getName()
+
     def parquet_files(self) -> Iterator[tuple[int, int]]:
         """The size and the number of row groups of each Parquet file here, read lazily."""
         reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")

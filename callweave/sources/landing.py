@@ -1,33 +1,35 @@
-"""The landing folder: placing files in it, listing it, and reading its CSV files in blocks.
+"""The landing folder: placing files in it, listing it, and reading its CSV files.
 
-Tasks open the files through ``pyarrow.fs``. Spark's own file sources pass over empty files and
-names that start with ``_`` or ``.``, and cannot split a CSV file whose fields span lines.
+Spark's ``binaryFile`` source reads the ordinary files. It passes over empty files and some legal
+names, and cannot split a file, so the listing and the other files go through ``pyarrow.fs`` in tasks.
 """
 
 from __future__ import annotations
 
-import codecs
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
 from math import ceil
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave.functions.csv_text import RECORD
+from callweave.operators.skew import KeySet
+from callweave.sources.csv_ranges import Batches, opened, read_ranges
 from callweave.sources.filesystem import Location
+from callweave.workspace import written
+
+LISTING_COLUMNS = "file_name STRING, size_bytes BIGINT, modified_ms BIGINT"
+
+# A larger file is shared among tasks, in blocks of this size.
+BLOCK_BYTES = 8 << 20
 
 _TASK_BYTES = 128 << 20
 _LEAST_TASK_BYTES = 256 << 10
-_BLOCKS_PER_TASK = 16
-_LEAST_BLOCK_BYTES = 512 << 10
-_UPLOADS = "_uploads"
-_QUOTE_OR_LINE_FEED = re.compile(rb'["\n]')
-
-Batches = Iterator[pa.RecordBatch]
+_ORDINARY_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]*+(?<!\._COPYING_)\z"
 
 
 class LandingFolder:
@@ -35,26 +37,28 @@ class LandingFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-        self._uri = Location(spark, path).arrow_uri()
+        self.location = Location(spark, path)
+        self.uri = self.location.arrow_uri()
 
     def place(self, uploads: DataFrame) -> int:
         """Write each ``file_text`` as plain UTF-8 under its ``file_name``; return how many.
 
-        A file of the same name is overwritten. Each file is written aside and then renamed, so a
-        stream that watches the folder never sees half of one and a repeated task does no harm.
+        A file of the same name is overwritten. Each file is written beside the folder and then moved
+        in, so a stream that watches it never sees half a file and a repeated task does no harm.
         """
-        uri = self._uri
-        system, folder = arrow_fs.FileSystem.from_uri(uri)
-        system.create_dir(f"{folder}/{_UPLOADS}")
+        uri = self.uri
+        system, folder = FileSystem.from_uri(uri)
+        drafts = f"{folder}.uploads"
+        system.create_dir(folder)
+        system.create_dir(drafts)
 
         def write(batches: Batches) -> Batches:
-            system, folder = arrow_fs.FileSystem.from_uri(uri)
+            system, folder = FileSystem.from_uri(uri)
             for batch in batches:
                 for name, text in zip(batch["file_name"].to_pylist(), batch["file_text"]):
                     if not name or "/" in name or name in (".", ".."):
                         raise ValueError(f"{name!r} cannot name a file in the landing folder.")
-                    draft = f"{folder}/{_UPLOADS}/{uuid.uuid4().hex}"
+                    draft = f"{drafts}/{uuid.uuid4().hex}"
                     with system.open_output_stream(draft, compression=None) as file:
                         file.write(text.as_buffer())
                     system.move(draft, f"{folder}/{name}")
@@ -63,47 +67,44 @@ class LandingFolder:
         texts = uploads.select("file_name", "file_text")
         return texts.mapInArrow(write, "file_name STRING").count()
 
-    def file_sizes(self, suffix: str = "") -> dict[str, int]:
-        """The size of each file in the folder whose name ends so. An absent folder holds none."""
-        return {entry.base_name: entry.size for entry in self._entries(suffix)}
-
     def files(self, suffix: str = "") -> LandedFiles:
-        """The files that lie in the folder now, with a ``state`` that changes when they do."""
-        entries = self._entries(suffix)
-        stamps = sorted((entry.path, entry.size, entry.mtime_ns) for entry in entries)
-        state = hashlib.sha256(repr(stamps).encode()).hexdigest()
-        sizes = {entry.base_name: entry.size for entry in entries}
-        return LandedFiles(self.spark, self._uri, sizes, state)
+        """The files that lie here now and whose names end so. An absent folder holds none."""
+        uri = self.uri
 
-    def known_files(self, sizes: dict[str, int]) -> LandedFiles:
-        """Files of this folder whose names and sizes are already known."""
-        return LandedFiles(self.spark, self._uri, sizes)
+        def list_folder(_: Batches) -> Batches:
+            system, folder = FileSystem.from_uri(uri)
+            entries = system.get_file_info(FileSelector(folder, allow_not_found=True))
+            files = [file for file in entries if file.is_file and file.base_name.endswith(suffix)]
+            listing = {
+                "file_name": [file.base_name for file in files],
+                "size_bytes": [file.size for file in files],
+                "modified_ms": [file.mtime_ns // 1_000_000 for file in files],
+            }
+            yield from pa.table(listing).to_batches(max_chunksize=1 << 16)
 
-    def _entries(self, suffix: str) -> list[arrow_fs.FileInfo]:
-        system, folder = arrow_fs.FileSystem.from_uri(self._uri)
-        entries = system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
-        return [entry for entry in entries if entry.is_file and entry.base_name.endswith(suffix)]
+        listing = self.spark.range(0, 1, 1, 1).mapInArrow(list_folder, LISTING_COLUMNS)
+        return LandedFiles(self, written(listing))
 
 
 class LandedFiles:
-    """A fixed choice of landed files. Only names and sizes are held; tasks read the content."""
-
-    def __init__(self, spark: SparkSession, uri: str, sizes: dict[str, int], state: str = ""):
-        self.state = state
-        self._uri = uri
-        self._largest = max(sizes.values(), default=0)
-        total = sum(sizes.values())
-        cores = spark.sparkContext.defaultParallelism
-        self._tasks = max(1, ceil(total / _TASK_BYTES), min(cores, total // _LEAST_TASK_BYTES))
-        # Several blocks per task let tasks come out about even although file sizes are skewed.
-        self._block_bytes = max(_LEAST_BLOCK_BYTES, total // (_BLOCKS_PER_TASK * self._tasks))
-        # A frame made from Python rows has no size estimate. With one, Spark would take the files'
-        # content to be as small as their listing, and might broadcast it.
-        self.listing = spark.createDataFrame(sizes.items(), "file_name STRING, size_bytes BIGINT")
+    """A fixed choice of landed files, given by a stored ``listing`` with ``LISTING_COLUMNS``."""
+
+    def __init__(self, folder: LandingFolder, listing: DataFrame):
+        self.folder = folder
+        self.listing = listing
+
+    def without(self, known: DataFrame) -> LandedFiles:
+        """The files that another listing lacks, or has with another size or time."""
+        others = self.listing.join(known, self.listing.columns, "left_anti")
+        return LandedFiles(self.folder, written(others))
+
+    def names(self) -> KeySet:
+        """The names, to look for in other tables."""
+        return KeySet(self.listing.select("file_name"))
 
     def with_checksums(self) -> DataFrame:
         """``file_name``, ``size_bytes`` and the MD5 ``checksum`` of every file."""
-        uri = self._uri
+        uri = self.folder.uri
 
         def checksum(file: pa.NativeFile) -> str:
             md5 = hashlib.md5(usedforsecurity=False)
@@ -113,99 +114,49 @@ class LandedFiles:
 
         def add_checksums(batches: Batches) -> Batches:
             for batch in batches:
-                sums = [checksum(file) for _, file in _opened(uri, batch)]
+                sums = [checksum(file) for _, file in opened(uri, batch)]
                 yield batch.append_column("checksum", pa.array(sums, pa.string()))
 
-        return self.listing.repartition(self._tasks, "file_name").mapInArrow(
-            add_checksums, "file_name STRING, size_bytes BIGINT, checksum STRING"
+        contents, others, tasks = self._parted(self.listing, BLOCK_BYTES)
+        summed = contents.selectExpr("file_name", "length AS size_bytes", "md5(content) AS checksum")
+        if not tasks:
+            return summed
+        spread = others.repartition(tasks, "file_name")
+        return summed.unionByName(spread.mapInArrow(add_checksums, summed.schema))
+
+    def csv_blocks(self, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        """``file_name``, its ``header`` record and a ``body`` of whole records, block by block."""
+        contents, others, tasks = self._parted(self.listing.where("size_bytes > 0"), block_bytes)
+        unmarked = "IF(startswith(content, X'EFBBBF'), substring(content, 4), content)"
+        blocks = (
+            contents.selectExpr("file_name", f"make_valid_utf8(string({unmarked})) AS text")
+            .withColumn("header", F.regexp_extract("text", rf"\A(?:\r?\n)*+(?:{RECORD})?", 0))
+            .selectExpr("file_name", "header", "substring(text, length(header) + 1) AS body")
         )
-
-    def csv_blocks(self, block_bytes: int | None = None) -> DataFrame:
-        """``file_name``, its ``header`` record and a ``body`` of whole records, per byte range.
-
-        A large file is shared among many tasks. Whether a line feed ends a record depends on the
-        number of quotes before it, so a first pass counts the quotes in each range of such files
-        and a running sum tells every range whether it starts inside a quoted field (the two-pass
-        scheme of Ge and others, SIGMOD 2019).
-        """
-        uri, block_bytes = self._uri, block_bytes or self._block_bytes
-
-        def read(batches: Batches) -> Batches:
-            for batch in batches:
-                for span, file in _opened(uri, batch):
-                    header, body = _read_block(file, span)
-                    yield pa.record_batch(
-                        {"file_name": [span["file_name"]], "header": [header], "body": [body]}
-                    )
-
-        spans = self.listing.where("size_bytes > 0").selectExpr(
-            "*", f"explode(sequence(0L, size_bytes - 1, {block_bytes})) AS start"
+        if not tasks:
+            return blocks
+        return blocks.unionByName(read_ranges(others, self.folder.uri, block_bytes, tasks))
+
+    def _parted(self, listing: DataFrame, largest: int) -> tuple[DataFrame, DataFrame, int]:
+        """The ``content`` of the ordinary files, a listing of the rest, and the tasks they need."""
+        spark, location = self.folder.spark, self.folder.location
+        ordinary = F.col("file_name").rlike(_ORDINARY_NAME) & F.col("size_bytes").between(1, largest)
+        oldest_ms, other_bytes = listing.agg(
+            F.min(F.when(ordinary, F.col("modified_ms"))),
+            F.sum(F.when(~ordinary, F.col("size_bytes") + 1)),
+        ).first()
+        paths = [] if oldest_ms is None else [location.literal_pattern()]
+        name = F.col("_metadata.file_name")
+        # Spark tests names, sizes and times before it opens a file.
+        contents = (
+            spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+            .where(name.rlike(_ORDINARY_NAME) & F.col("length").between(1, largest))
+            .where(F.col("modificationTime") > F.timestamp_millis(F.lit((oldest_ms or 0) - 1000)))
+            .where(F.col("path").endswith(F.concat(F.lit(f"{location.name()}/"), name)))
+            .select(name.alias("file_name"), "length", "content")
         )
-        spans = spans.selectExpr("*", f"least(start + {block_bytes}, size_bytes) AS stop")
-        if self._largest > block_bytes:
-            spans = self._with_quote_counts(spans)
-        else:
-            spans = spans.selectExpr("*", "0 AS quotes_to_start", "0 AS quotes_to_stop")
-        return spans.repartition(self._tasks, "file_name", "start").mapInArrow(
-            read, "file_name STRING, header STRING, body STRING"
-        )
-
-    def _with_quote_counts(self, spans: DataFrame) -> DataFrame:
-        uri = self._uri
-
-        def quotes_in(span: dict, file: pa.NativeFile) -> int:
-            if span["stop"] == span["size_bytes"]:
-                return 0
-            return file.read_at(span["stop"] - span["start"], span["start"]).count(b'"')
-
-        def count(batches: Batches) -> Batches:
-            for batch in batches:
-                counts = [quotes_in(span, file) for span, file in _opened(uri, batch)]
-                yield batch.append_column("quotes", pa.array(counts, pa.int64()))
-
-        counted = spans.repartition(self._tasks, "file_name", "start").mapInArrow(
-            count, "file_name STRING, size_bytes BIGINT, start BIGINT, stop BIGINT, quotes BIGINT"
-        )
-        so_far = F.sum("quotes").over(Window.partitionBy("file_name").orderBy("start"))
-        return counted.withColumns(
-            {"quotes_to_stop": so_far, "quotes_to_start": so_far - F.col("quotes")}
-        )
-
-
-def _opened(uri: str, batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.NativeFile]]:
-    system, folder = arrow_fs.FileSystem.from_uri(uri)
-    for row in batch.to_pylist():
-        with system.open_input_file(f"{folder}/{row['file_name']}") as file:
-            yield row, file
-
-
-def _read_block(file: pa.NativeFile, span: dict) -> tuple[str, str]:
-    """The file's header, and the records between the first record ends after both range ends."""
-
-    def text(start: int, stop: int) -> str:
-        return file.read_at(stop - start, start).decode(errors="replace") if stop > start else ""
-
-    def boundary(offset: int, quotes_before: int) -> int:
-        at_edge = offset in (0, span["size_bytes"])
-        return offset if at_edge else _record_end(file, offset, quoted=quotes_before % 2 == 1)
-
-    header_start = len(codecs.BOM_UTF8) if file.read_at(3, 0) == codecs.BOM_UTF8 else 0
-    header_end = _record_end(file, header_start)
-    while text(header_start, header_end) in ("\n", "\r\n"):
-        header_start, header_end = header_end, _record_end(file, header_end)
-    start = max(header_end, boundary(span["start"], span["quotes_to_start"]))
-    stop = boundary(span["stop"], span["quotes_to_stop"])
-    return text(header_start, header_end), text(start, stop)
-
-
-def _record_end(file: pa.NativeFile, offset: int, quoted: bool = False) -> int:
-    """The offset just after the next line feed outside quotes, or the end of the file."""
-    while offset < file.size():
-        chunk = file.read_at(1 << 14, offset)
-        for mark in _QUOTE_OR_LINE_FEED.finditer(chunk):
-            if mark[0] == b'"':
-                quoted = not quoted
-            elif not quoted:
-                return offset + mark.end()
-        offset += len(chunk)
-    return offset
+        wanted = KeySet(listing.where(ordinary).select("file_name"))
+        cores, other_bytes = spark.sparkContext.defaultParallelism, other_bytes or 0
+        tasks = max(ceil(other_bytes / _TASK_BYTES), min(cores, other_bytes // _LEAST_TASK_BYTES))
+        others = listing.where(~ordinary).select("file_name", "size_bytes")
+        return wanted.matching(contents, "file_name"), others, tasks

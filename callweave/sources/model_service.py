@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import urllib.error
 import urllib.request
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -15,6 +16,9 @@ from callweave.operators.inference import Backend
 URL_SETTING = "spark.callweave.model.url"
 KEY_VARIABLE = "CALLWEAVE_MODEL_KEY"
 
+# The HTTP statuses that blame the request and not the service.
+_PROMPT_REFUSED = (400, 413, 422)
+
 
 @dataclass(frozen=True)
 class ChatService:
@@ -62,5 +66,10 @@ class ChatService:
         )
         if key := os.environ.get(KEY_VARIABLE):
             request.add_unredirected_header("Authorization", f"Bearer {key}")
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+                return json.load(response)["choices"][0]["message"]["content"]
+        except urllib.error.HTTPError as error:
+            if error.code in _PROMPT_REFUSED:
+                raise ValueError(f"The service refused the prompt: {error}") from error
+            raise

@@ -1,9 +1,9 @@
 """Stored Parquet tables whose writes either take effect whole or not at all.
 
 Spark writes each batch of rows to a folder of its own. A small version file, published last,
-lists the folders and files that now make up the table. So a failed write leaves nothing visible,
-a replayed batch can be recognised, and readers are never disturbed by a merge. Nothing is ever
-deleted: replaced data just drops off the list. A table takes one writer at a time.
+lists the folders that now make up the table. So a failed write leaves nothing visible, a replayed
+batch can be recognised, and readers are never disturbed by a writer. Nothing is ever deleted:
+replaced data just drops off the list. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callweave.operators.projection import conform
-from callweave.operators.skew import KeySet
 from callweave.sources.filesystem import Location
 
 Progress = Mapping[str, int]
@@ -75,9 +74,9 @@ class Table:
         if current.number == 0 or replace:
             self._publish(Version(current.number + 1))
 
-    def read(self) -> DataFrame:
-        """All current rows."""
-        return self._scan(self.version().parts)
+    def read(self, version: Version | None = None) -> DataFrame:
+        """All rows of the current version, or of an earlier one."""
+        return self._scan((version or self.version()).parts)
 
     def read_since(self, earlier: Version) -> DataFrame | None:
         """The rows appended after ``earlier``, or None if rows have been replaced since."""
@@ -108,27 +107,6 @@ class Table:
         files = max(1, sum(small.values()) // SMALL_PART_ROWS)
         self._write(current, large, self._scan(small).coalesce(files), progress)
 
-    def merge(
-        self, column: str, keys: KeySet, rows: DataFrame, progress: Progress | None = None
-    ) -> None:
-        """In one step, remove every row whose ``column`` holds one of ``keys`` and add ``rows``.
-
-        Only that column of the whole table is read, and only files with a match are rewritten.
-        """
-        current = self.version()
-        file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
-        # One short row per file, which is no more than Spark itself holds to plan the scan.
-        files = (
-            keys.mark(self._scan(current.parts, file), column)
-            .groupBy("file")
-            .agg(F.count("*").alias("rows"), F.bool_or("matched").alias("touched"))
-            .collect()
-        )
-        untouched = {file.file: file.rows for file in files if not file.touched}
-        touched = self._scan(file.file for file in files if file.touched)
-        survivors = keys.mark(touched, column).where("NOT matched").drop("matched")
-        self._write(current, untouched, survivors.unionByName(conform(rows, self.schema)), progress)
-
     @cached_property
     def _versions(self) -> Location:
         return Location(self.spark, f"{self.path}/_versions")
@@ -148,10 +126,9 @@ class Table:
         """Files hold plain strings; a length limit is enforced when writing."""
         return re.sub(r"(?i)\bVARCHAR\(\d+\)", "STRING", self._columns)
 
-    def _scan(self, parts: Iterable[str], *extra: Column) -> DataFrame:
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{part}" for part in parts]
         rows = self.spark.read.schema(self._file_columns).parquet(*paths)
-        rows = rows.select("*", *extra) if extra else rows
         return rows if paths else rows.limit(0)
 
     def _write(

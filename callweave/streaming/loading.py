@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callweave.loading.changes import merge_changes
+from callweave.loading.deliveries import FileDelivery
 from callweave.loading.enrichers import Enricher
-from callweave.loading.loader import Delivery, load
+from callweave.loading.loader import load
 from callweave.loading.store import CallStore
 from callweave.schemas import CALL_COLUMNS
 from callweave.sources.call_files import CSV_SUFFIX
-from callweave.sources.landing import LandingFolder
-from callweave.sources.table import Progress
+from callweave.sources.landing import LandedFiles, LandingFolder
 from callweave.streaming.runtime import Run, first_seen
+from callweave.workspace import checkpoint
 
 MAX_FILES_PER_BATCH = 50_000
 _FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -27,35 +28,26 @@ def load_landing_files(
 
     The stream only announces files. They are read as in a batch load, so a large one is shared
     among tasks. Spark never announces a name that starts with ``_`` or ``.``; such files are
-    picked up when the job starts and with each batch, and are remembered by name.
+    picked up when the job starts and with each batch. The files' receipts make a replay harmless.
     """
 
-    def load_unannounced() -> None:
-        loaded = store.raw.version().progress
-        sizes = {
-            name: size
-            for name, size in folder.file_sizes(CSV_SUFFIX).items()
-            if name.startswith(("_", ".")) and f"file {name}" not in loaded
-        }
-        if sizes:
-            receipt = {f"file {name}": 0 for name in sizes}
-            load(store, Delivery.of_new_files(folder.known_files(sizes), receipt), enricher)
+    def unannounced() -> DataFrame:
+        return folder.files(CSV_SUFFIX).listing.where(F.col("file_name").rlike(r"\A[_.]"))
 
-    def load_batch(announced: DataFrame, receipt: Progress) -> None:
-        # One name and size per file, and a batch has at most MAX_FILES_PER_BATCH of them.
-        files = folder.known_files(dict(announced.collect()))
-        load(store, Delivery.of_new_files(files, receipt), enricher)
-        load_unannounced()
+    def load_files(listing: DataFrame) -> None:
+        listing = checkpoint(listing.dropDuplicates(["file_name"]))
+        if not listing.isEmpty():
+            load(store, FileDelivery(LandedFiles(folder, listing)), enricher)
 
-    load_unannounced()
+    load_files(unannounced())
     arrivals = (
         folder.spark.readStream.format("binaryFile")
         .schema(_FILE_COLUMNS)
         .options(pathGlobFilter=f"*{CSV_SUFFIX}", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
-        .load(folder.path)
-        .select(F.substring_index("path", "/", -1).alias("file_name"), "length")
+        .load(folder.location.literal_pattern())
+        .select(F.substring_index("path", "/", -1), "length", F.unix_millis("modificationTime"))
     )
-    return run.for_each_batch(arrivals, load_batch)
+    return run.for_each_batch(arrivals, lambda batch, _: load_files(unannounced().union(batch)))
 
 
 def apply_changes(

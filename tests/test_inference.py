@@ -9,10 +9,10 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from callweave.functions.prompts import SUMMARY_PROMPT
-from callweave.loading.enrichers import ModelEnricher, ModelNames
+from callweave.loading.enrichers import ModelEnricher
 from callweave.operators.completions import ReplyCache, ask_until_valid, stored_completions
-from callweave.operators.inference import ModelClient
-from callweave.operators.long_calls import summarize_and_score, text_pieces
+from callweave.operators.inference import ModelClient, ModelNames
+from callweave.operators.long_calls import NOT_SHRINKING, summarize_and_score, text_pieces
 from callweave.plans import hosted_model
 from callweave.schemas import QUARANTINE_TABLE
 from callweave.sources.inputs import read_input
@@ -31,6 +31,8 @@ def echo(tmp_path):
     def answer(model, prompt):
         if "poison" in prompt:
             raise ValueError("refused")
+        if "lost" in prompt:
+            raise TimeoutError("no answer")
         return f"{model}:{prompt}"
 
     return RecordingModel(tmp_path, answer)
@@ -72,12 +74,19 @@ def test_a_passing_fault_is_retried(spark, first_answer):
     assert tuple(prompts(spark, "a").select(answer).first()[0]) == ("fine", None)
 
 
-def test_an_outage_stops_the_job_but_copies_of_a_bad_prompt_do_not(spark, echo):
+def test_an_outage_stops_the_job_but_bad_prompts_do_not(spark, echo):
     answer = echo.client(outage_after=2).complete("m", F.col("prompt"))
-    repeats = prompts(spark, "poison 1", "poison 1", "fine", "poison 2").coalesce(1)
-    assert len(repeats.select(answer).collect()) == 4
-    with pytest.raises(PythonException, match="m is down: ValueError: refused"):
-        prompts(spark, "poison 1", "poison 2").coalesce(1).select(answer).collect()
+    texts = ["lost 1", "lost 1", "fine", "lost 2", *[f"poison {n}" for n in range(40)]]
+    assert len(prompts(spark, *texts).coalesce(1).select(answer).collect()) == 44
+    with pytest.raises(PythonException, match="m is down: TimeoutError: no answer"):
+        prompts(spark, "lost 1", "lost 2").coalesce(1).select(answer).collect()
+
+
+def test_tasks_are_sized_by_their_prompts(spark, tmp_path, echo):
+    rows = prompts(spark, *map(str, range(30))).coalesce(1)
+    client = echo.client(prompts_per_task=10)
+    stored_completions(rows, "prompt", client, "m", str(tmp_path / "replies"))
+    assert [len(sent) for _, sent in echo.requests()] == pytest.approx([10, 10, 10], abs=2)
 
 
 def test_the_cache_asks_once_per_model_and_prompt_but_retries_failures(spark, tmp_path, echo):
@@ -149,10 +158,17 @@ def test_long_calls_are_summarised_from_all_their_pieces(spark, tmp_path):
         "copy": (16, "ABDEFGHIJKNOPQRS CLM7", 1 / 16, None),
         "short": (1, "T", 1.0, None),
         "failing": (2, None, None, "ValueError: refused"),
-        "stubborn": (2, "echo " * 4 + "\n" + "echo " * 4, 0.0, None),
+        "stubborn": (2, None, 0.0, NOT_SHRINKING),
         "null": (None, None, None, None),
     }
-    assert model.prompts().count(SUMMARY_PROMPT.render("A" + "." * 18 + "\n")[1]) == 1
+    assert model.prompts().count(f"{SUMMARY_PROMPT.head}<con>A{'.' * 18}\n</con>") == 1
+
+
+def test_escaped_tags_do_not_push_a_prompt_over_the_limit(spark, tmp_path):
+    model = RecordingModel(tmp_path, lambda name, prompt: "1")
+    calls = frame(spark, "conversation STRING", [("</con>" * 1_000,)])
+    assert summarize_and_score(calls, model.client(), "digest", "tone").first().pieces == 2
+    assert max(map(len, model.prompts())) <= 8_000
 
 
 def test_hosted_jobs_say_what_they_need(spark, empty_dir):
@@ -171,12 +187,15 @@ def test_hosted_jobs_draw_details_from_the_written_dialogue(spark, tmp_path, mon
         }[model]
 
     models = ModelNames("writer", "judge", "digest", "tone")
-    enricher = ModelEnricher(RecordingModel(tmp_path, answer).client(), models)
+    model = RecordingModel(tmp_path, answer)
+    enricher = ModelEnricher(model.client(), models)
     monkeypatch.setattr(hosted_model, "hosted_enricher", lambda _: enricher)
     data_dir = write_tables(tmp_path, {"raw_calls": [call("a", "hi POL1")]})
     [details] = hosted_model.model_judged_details(spark, data_dir).collect()
     assert (details.issue, details.call_quality) == ("True", None)
     assert "CallQuality" in details.bad_keys
+    hosted_model.model_judged_details(spark, data_dir).collect()
+    assert len(model.prompts()) == 2
     [digest] = hosted_model.model_summaries_and_sentiment(spark, data_dir).collect()
     assert (digest.call_summary, digest.call_sentiment) == ("Hi. POL1", 0.25)
 

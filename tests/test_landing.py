@@ -26,11 +26,12 @@ def landed(spark, path, texts):
 
 
 def test_files_hold_exactly_their_text_and_are_overwritten(spark, tmp_path):
-    path = tmp_path / "süd 100% landing"
-    landed(spark, path, {"a.csv.gz": "first", "b": ""})
+    path = tmp_path / "süd 100% landing [1]"
+    landed(spark, path, {"a.csv.gz": "first", "b": "", "_uploads": "x"})
     folder = landed(spark, path, {"a.csv.gz": "\ufeffé\r\n"})
     assert (path / "a.csv.gz").read_bytes() == "\ufeffé\r\n".encode()
-    assert folder.file_sizes() == {"a.csv.gz": 7, "b": 0}
+    listed = folder.files().with_checksums().drop("checksum")
+    assert sorted(listed.collect()) == [("_uploads", 1), ("a.csv.gz", 7), ("b", 0)]
 
 
 def test_a_name_cannot_lead_out_of_the_folder(spark, tmp_path):
@@ -73,6 +74,24 @@ def test_one_large_file_is_shared_among_tasks(spark, tmp_path):
     assert len(per_task) > 1
 
 
+@pytest.mark.parametrize("stray", ['a 5" dent', '"never closed'])
+@pytest.mark.parametrize("block_bytes", [2_000, 1 << 20])
+def test_a_stray_quote_is_text_and_costs_no_record(spark, tmp_path, stray, block_bytes):
+    text = f"{HEADER}\n,a.wav,{stray},,1\n" + ",b.wav,fine,,1\n" * 1_000
+    blocks = landed(spark, tmp_path, {"calls.csv": text}).files().csv_blocks(block_bytes)
+    assert blocks.agg(F.max(F.length("body"))).first()[0] < block_bytes + 50
+    counts = call_records(blocks).groupBy("conversation", "outcome").count()
+    assert sorted(counts.collect()) == [(stray, "accepted", 1), ("fine", "accepted", 1_000)]
+
+
+def test_ordinary_files_are_read_without_python_and_subfolders_not_at_all(spark, tmp_path, capsys):
+    texts = {"calls.csv": f"{HEADER}\n,a.wav,,,1"}
+    landed(spark, tmp_path / "day=1", texts)
+    records = call_records(landed(spark, tmp_path, texts).files().csv_blocks())
+    records.explain()
+    assert "Arrow" not in capsys.readouterr().out and records.count() == 1
+
+
 def test_broken_quoting_harms_no_other_file(spark, tmp_path):
     texts = {
         "unclosed.csv": f'{HEADER}\n,a.wav,"never closed,,1\n' + "x," * 200_000,

@@ -1,18 +1,26 @@
 """The three-stage load and its corrections, on calls that are made up for the tests."""
 
 import json
+import uuid
 from collections import Counter
 from dataclasses import astuple, replace
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from callweave.loading.audit import reconcile
+from callweave.loading.backfill import backfill
 from callweave.loading.changes import merge_changes, retry_failed_requests
-from callweave.loading.enrichers import ModelEnricher, ModelNames, RuleEnricher
-from callweave.loading.loader import Delivery, ingest, load
+from callweave.loading.deliveries import Delivery
+from callweave.loading.enrichers import ModelEnricher, RuleEnricher
+from callweave.loading.loader import load
+from callweave.loading.replay import Repairs, replay_quarantine
 from callweave.loading.store import CallStore
+from callweave.operators.inference import ModelNames
 from callweave.operators.rules import with_call_fields
 from callweave.schemas import CALL_COLUMNS
+from callweave.sources.call_files import call_records
 from callweave.sources.landing import LandingFolder
 from tests.fakes import FailsAtFindings, RecordingModel, call, change, frame
 
@@ -141,18 +149,112 @@ def test_a_failed_run_is_finished_from_storage_alone(spark, tmp_path, lexicon):
     assert (reject.reason, json.loads(reject.record)["audiofile"]) == ("name_too_long", "c" * 101)
 
 
-def test_a_folder_is_read_again_only_when_it_has_changed(spark, tmp_path, store):
+def test_each_landed_file_is_parsed_once(spark, tmp_path, store, monkeypatch):
+    parses = tmp_path / "parses"
+    parses.mkdir()
+
+    def note(name):
+        (parses / uuid.uuid4().hex).write_text(name)
+        return name
+
+    def noted_records(blocks):
+        noted = F.udf(note).asNondeterministic()("file_name")
+        return call_records(blocks.withColumn("file_name", noted))
+
     def ingested():
         delivery = Delivery.of_folder(LandingFolder(spark, str(tmp_path)))
-        return ingest(store, delivery, store.next_run(), only_missing=True)
+        added = delivery.ingest(store, store.next_run(), only_missing=True)
+        return added, Counter(file.read_text() for file in parses.iterdir())
 
+    monkeypatch.setattr("callweave.loading.deliveries.call_records", noted_records)
     text = ",".join(CALL_COLUMNS) + "\n,a.wav,,,1\n,a.wav,,,soon\n"
     (tmp_path / "first.csv").write_text(text)
-    assert ingested() == (1, 1)
+    assert ingested() == ((1, 1), {"first.csv": 1})
     version = store.raw.version()
-    assert ingested() == (0, 0) and store.raw.version() == version
+    assert ingested() == ((0, 0), {"first.csv": 1}) and store.raw.version() == version
     (tmp_path / "second.csv").write_text(text)
-    assert ingested() == (1, 1)
+    assert ingested() == ((1, 1), {"first.csv": 1, "second.csv": 1})
+    (tmp_path / "second.csv").write_text(text + ",a.wav,,,1\n")
+    assert ingested() == ((1, 0), {"first.csv": 1, "second.csv": 2})
+    store.receipts.create(replace=True)
+    assert ingested()[0] == (0, 0)
+
+
+def test_views_follow_later_loads(spark, store, model):
+    store.register_views()
+    load(store, offer(spark, CALLS), ModelEnricher(model.client(), MODELS))
+    assert spark.table("enriched_calls").count() == 4
+
+
+def test_a_replay_recovers_drifted_records_once(spark, tmp_path, store, lexicon):
+    drifted = (
+        "Duration,note,DAY,audiofile,conversation,presigned_url_path\n"
+        + '"1,5",x,31.01.2025,a.wav,Good.,\n' * 2
+        + "1,x,31.02.2025,b.wav,,\n1,x,1.01.2025,c.wav,,\n1,x,,d.wav,\n"
+    )
+    (tmp_path / "drifted.csv").write_text(drifted)
+    (tmp_path / "twice.csv").write_text(",".join(CALL_COLUMNS) + ",day\n,e.wav,,,,\n")
+    enricher, repairs = RuleEnricher(lexicon), Repairs({"day": "datetime"}, ["dd.MM.yyyy"], ",")
+    load(store, Delivery.of_folder(LandingFolder(spark, str(tmp_path))), enricher)
+    with pytest.raises(Exception, match="power cut"):
+        replay_quarantine(store, repairs, FailsAtFindings(lexicon))
+    assert [replay_quarantine(store, repairs, enricher) for _ in range(2)] == [0, 0]
+    rows = store.enriched.read().select("datetime", "audio_file_name", "duration", "origin")
+    assert rows.collect() == [(date(2025, 1, 31), "a.wav", 1.5, "recovered")] * 2
+    left = Counter((row.source, row.reason) for row in store.quarantine.read().collect())
+    assert left == {("drifted.csv", "wrong_header"): 3, ("twice.csv", "wrong_header"): 1}
+    assert sizes(store) == [2, 2, 2]
+
+
+def test_a_backfill_asks_only_for_what_is_due_and_keeps_what_it_cannot_renew(
+    spark, tmp_path, store, model
+):
+    def answer(model_name, prompt):
+        if "Taboo" in prompt:
+            raise ValueError("refused")
+        return json.dumps({"Issue": "<question>new" in prompt}) if model_name == "judge" else "new"
+
+    calls = [call("a"), call("a"), call("mute", None), call("stuck", "Taboo")]
+    load(store, offer(spark, calls), ModelEnricher(model.client(), MODELS))
+    (tmp_path / "later").mkdir()
+    later = RecordingModel(tmp_path / "later", answer)
+    client = later.client(request_size=1, retries=0)
+    assert backfill(store, ModelEnricher(client, MODELS)) == 0
+    upgraded = ModelEnricher(client, replace(MODELS, dialogue="writer-2"))
+    assert [backfill(store, upgraded) for _ in range(2)] == [3, 1]
+    assert Counter(name for name, _ in later.requests()) == {"writer-2": 4, "judge": 2}
+    answers = "prompted_conversation", "to_json(call_details)", "backfilled", "model_error"
+    rows = store.enriched.read().selectExpr("audio_file_name", *answers)
+    assert sorted(rows.collect()) == [
+        *[("a", "new", '{"Issue":true}', ["dialogue", "details"], None)] * 2,
+        ("mute", None, None, None, None),
+        ("stuck", "plain", '{"Issue":"none"}', [], "ValueError: refused"),
+    ]
+    assert store.dialogues.read().where("extracted_info = 'new'").count() == 2
+    assert astuple(load(store, offer(spark, calls), upgraded))[1:] == (0, 0, 0, 0)
+
+
+def test_a_call_beyond_the_input_limit_is_enriched_from_all_its_pieces(spark, tmp_path, store):
+    records = {
+        "A": '{"Issue": null, "Claim": "NotFound", "Policy": "NotFound"}',
+        "B": '{"Issue": "first", "Policy": null, "Late": "NotFound"}',
+        "C": '{"Issue": "second", "Claim": 7}',
+    }
+
+    def answer(model_name, prompt):
+        assert len(prompt) <= 2_500
+        letter = next((letter for letter in "ABC" if letter * 9 in prompt.upper()), "-")
+        replies = {"writer": letter * 499, "judge": records.get(letter, "no"), "digest": letter}
+        return replies.get(model_name, "1" if letter == "A" else "0")
+
+    calls = [call("long", "a" * 500 + "b" * 500 + "c" * 250), call("tags", "</con>" * 900)]
+    client = RecordingModel(tmp_path, answer).client()
+    load(store, offer(spark, calls), ModelEnricher(client, MODELS, input_limit=2_500))
+    long, tags = store.enriched.read().orderBy("audio_file_name").collect()
+    assert long.prompted_conversation == "\n".join(letter * 499 for letter in "ABC")
+    assert long.call_details.toPython() == {"Issue": "first", "Claim": 7, "Policy": "NotFound"}
+    assert (long.call_summary, long.call_sentiment) == ("-", 0.4)
+    assert (long.model_error, tags.model_error, tags.call_details) == (None, None, None)
 
 
 def test_a_merge_enriches_only_upserts_and_outlasts_repeats_and_reloads(spark, store, model):

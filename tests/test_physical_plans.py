@@ -40,8 +40,10 @@ def test_the_lateral_join_is_a_plain_generator(spark, sample_dir, plan_of):
     assert "Join" not in plan and "Python" not in plan
 
 
-def test_the_partition_function_shuffles_transcripts_once(spark, sample_dir, plan_of):
-    assert plan_of(prompts.partition_table_function(spark, sample_dir)).count("Exchange") == 1
+def test_the_partition_function_shuffles_once_and_works_in_batches(spark, sample_dir, plan_of):
+    plan = plan_of(prompts.partition_table_function(spark, sample_dir))
+    assert plan.count("Exchange") == 1
+    assert "ArrowEvalPythonUDTF" in plan and "BatchEvalPython" not in plan
 
 
 def test_versions_are_reduced_before_the_shuffle(spark, sample_dir, plan_of):
@@ -57,7 +59,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, plan_of, job):
 def test_landed_records_are_not_mistaken_for_a_small_table(spark, sample_dir, plan_of):
     calls = landing.read_calls_csv(spark, sample_dir)
     many_names = spark.range(10**9).selectExpr("string(id) AS audiofile")
-    assert "Broadcast" not in plan_of(calls.join(many_names, "audiofile"))
+    assert "SortMergeJoin [audiofile" in plan_of(calls.join(many_names, "audiofile"))
 
 
 def test_size_estimates_do_not_compound_over_written_steps(spark, plan_of):

@@ -136,11 +136,21 @@ def test_a_word_list_too_long_to_inline_gives_the_same_scores(
     spark, awkward_dir, word_list, lexicon
 ):
     calls = read_input(spark, awkward_dir, "raw_calls")
-    joined = Lexicon(word_list, max_inline_terms=2)
+    joined = Lexicon(word_list, joined=True)
     assert_same_rows(rows_of(joined.score(calls)), rows_of(lexicon.score(calls)))
     assert_same_rows(rows_of(mood_shift(calls, joined)), rows_of(mood_shift(calls, lexicon)))
 
 
+def test_a_long_word_list_is_not_joined_unless_that_is_asked_for(spark):
+    def terms(count):
+        return spark.range(count).selectExpr("translate(id, '0123456789', 'abcdefghij')", "1")
+
+    calls = frame(spark, "conversation STRING", [("baaaa",)])
+    assert Lexicon(terms(10_001).toDF("term", "valence")).score(calls).first().valence_sum == 1
+    with pytest.raises(ValueError, match="joined=True"):
+        Lexicon(terms(50_001).toDF("term", "valence"))
+
+
 def test_an_empty_word_list_scores_zero(spark, word_list):
     calls = frame(spark, "conversation STRING", [("good",)])
     assert Lexicon(word_list.limit(0)).score(calls).first().call_sentiment == 0

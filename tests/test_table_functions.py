@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from callweave.operators.table_functions import (
@@ -51,20 +52,32 @@ def test_prompt_function_is_callable_from_sql_with_any_partitioning(spark):
     }
 
 
-def test_partitions_arrive_whole_unless_they_are_too_large(spark):
-    calls = spark.range(0, 900, 1, 6).selectExpr(
-        "IF(id % 3 = 0, NULL, string(id DIV 9)) AS name", "string(id) AS conversation"
-    )
-    function = PartitionFunction(
+def counting_function(spark, calls, row_wise):
+    return PartitionFunction(
         spark,
         "seen",
-        build=lambda texts: [(text, len(texts)) for text in texts],
-        returns="echo STRING, handed INT",
+        build=lambda texts: [texts, pa.repeat(len(texts), len(texts))],
+        returns="echo STRING, handed BIGINT",
         passes=calls.schema,
+        row_wise=row_wise,
+    )
+
+
+def test_a_partition_arrives_whole_however_large(spark):
+    calls = spark.range(0, 120_006, 1, 6).selectExpr(
+        "IF(id < 6, string(id % 2), NULL) AS name", "string(id) AS conversation"
     )
+    rows = counting_function(spark, calls, row_wise=False).apply(calls, ["name"])
+    sizes = rows.where("echo = conversation").groupBy("partition_rows", "handed").count()
+    assert sorted(sizes.collect()) == [(3, 3, 6), (120_000, 120_000, 120_000)]
+
+
+def test_a_row_wise_function_has_a_hot_partition_shared_among_tasks(spark, many_partitions):
+    calls = spark.range(0, 1800, 1, 2).where("id < 900").selectExpr(
+        "IF(id % 3 = 0, NULL, string(id DIV 9)) AS name", "string(id) AS conversation"
+    )
+    function = counting_function(spark, calls, row_wise=True)
     rows = function.apply(calls, ["name"], rows_per_slice=50).collect()
     assert sorted(int(row.echo) for row in rows if row.echo == row.conversation) == list(range(900))
-    assert {(row.name is None, row.partition_rows, row.handed) for row in rows} == {
-        (True, 300, 50),
-        (False, 6, 6),
-    }
+    assert {(row.name is None, row.partition_rows) for row in rows} == {(True, 300), (False, 6)}
+    assert max(row.handed for row in rows) < 300

@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from callweave.functions.json_values import parse_json
+from callweave.functions.values import digest
+from callweave.loading.retractions import CorrectableTable
 from callweave.operators.skew import KeySet
+from callweave.sources.catalog import CallDatabase
 from callweave.sources.table import KeyedTable, Table
-from tests.fakes import frame
+from tests.fakes import call, frame
 
 COLUMNS = "name STRING, amount BIGINT"
 
@@ -58,29 +61,51 @@ def test_another_session_finds_the_latest_of_many_versions(spark, tmp_path):
     assert reader.version().number == 20
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 1000])
-def test_a_merge_rewrites_only_the_files_that_hold_a_key(spark, tmp_path, max_broadcast_bytes):
-    table = Table(spark, str(tmp_path / "odd name %20"), COLUMNS)
-    table.append(frame(spark, COLUMNS, [("kept", 1), (None, 2)]).coalesce(1))
-    untouched = set(table.read().inputFiles())
-    table.append(
-        frame(spark, COLUMNS, [("old", 3), ("old", 4), ("near", 5), (None, 6)]).coalesce(1)
+@pytest.mark.parametrize("max_broadcast_bytes, max_retractions", [(0, 10), (1000, 10), (1000, 3)])
+def test_a_merge_rewrites_no_file_until_retractions_pile_up(
+    spark, tmp_path, max_broadcast_bytes, max_retractions
+):
+    def rows(*values):
+        return frame(spark, COLUMNS, values).withColumn("row_digest", digest("name", "amount"))
+
+    def merge(names, new_rows):
+        keys = KeySet(frame(spark, "name STRING", zip(names)), max_broadcast_bytes)
+        table.merge("name", keys, new_rows)
+        return sorted((row[:2] for row in table.read().collect()), key=repr)
+
+    path = str(tmp_path / "odd name %20")
+    table = CorrectableTable(spark, path, f"{COLUMNS}, row_digest BINARY", max_retractions)
+    table.append(rows(("kept", 1), (None, 2), ("old", 3), ("old", 3), ("old", 4), ("gone", 7)))
+    before, files = table.version(), set(table.read().inputFiles())
+    merged = merge(["old", "gone", "new"], rows(("old", 3), ("new", 9)))
+    assert merged == [("kept", 1), ("new", 9), ("old", 3), (None, 2)]
+    assert table.row_count() == 4 and table.read_since(before) is None
+    assert files < set(table.read().inputFiles()) and len(table.version().parts) == 2
+    assert merge(["old"], rows(("gone", 7))) == [("gone", 7), ("kept", 1), ("new", 9), (None, 2)]
+    assert table.row_count() == 4
+    assert files.isdisjoint(table.read().inputFiles()) == (max_retractions == 3)
+
+
+def test_sql_sees_later_appends_to_a_catalog_table(spark, tmp_path):
+    database = CallDatabase(spark, "appended_calls", str(tmp_path / "it's here"))
+    calls = frame(spark, "raw_calls", [call("a")])
+    for count in (1, 2):
+        database.append("raw_calls", calls.select(*reversed(calls.columns)))
+        names = spark.sql("SELECT audiofile FROM appended_calls.raw_calls")
+        assert names.collect() == [("a",)] * count
+    assert CallDatabase(spark, "reopened", str(tmp_path / "it's here")).read("raw_calls").count() == 2
+
+
+def test_inserts_go_by_position_and_every_row_is_stored_or_quarantined(spark, tmp_path):
+    database = CallDatabase(spark, "inserted_calls", str(tmp_path))
+    values = ["date(NULL)", "repeat('n', id)", "'url'", "'raw'", "'said'", "1D", "parse_json('7')"]
+    database.insert_enriched(spark.range(99, 102).selectExpr(*values, "'short'", "0.5D"))
+    stored = database.read("enriched_calls").selectExpr(
+        "length(audio_file_name)", "prompted_conversation", "call_sentiment", "response_given"
     )
-    table.append(frame(spark, COLUMNS, [("gone", 7)]))
-    before = table.version()
-    keys = KeySet(frame(spark, "name STRING", [("old",), ("gone",), ("new",)]), max_broadcast_bytes)
-    table.merge("name", keys, frame(spark, COLUMNS, [("old", 8), ("new", 9)]))
-    assert contents(table) == [
-        ("kept", 1),
-        ("near", 5),
-        ("new", 9),
-        ("old", 8),
-        (None, 2),
-        (None, 6),
-    ]
-    assert table.version().row_count == 6
-    assert untouched < set(table.read().inputFiles())
-    assert table.read_since(before) is None
+    assert sorted(stored.collect()) == [(99, "said", 0.5, None), (100, "said", 0.5, None)]
+    [reject] = database.read("quarantined_records").collect()
+    assert reject.reason == "name_too_long" and "n" * 101 in reject.record
 
 
 def test_keyed_rows_are_replaced_also_across_compaction(spark, tmp_path):
