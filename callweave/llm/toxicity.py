@@ -1,13 +1,16 @@
 """Toxicity scores that see through disguised spelling.
 
 A text is first restored by ``deobfuscation``. It is then searched for cues, the words and parts of
-words that labelled examples tie to toxicity. The cues are combined as a noisy OR: each makes a text
-toxic with its own chance, so an insult is not watered down by the length of the text around it.
+words that labelled examples tie to toxicity. The evidence is how unlikely so many cues would be in
+a clean text of that length, and a fitted logistic curve turns it into a chance. So a word with
+innocent uses must come often to matter, while a plain insult counts in a text of any length.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from math import log
 
 import ahocorasick
 import numpy as np
@@ -23,24 +26,50 @@ from callweave.workspace import written
 
 MAX_EXAMPLES = 20_000
 MAX_CUES = 2_000
-CUE_LENGTHS = (4, 5, 6)
+CUE_LENGTHS = (4, 5, 6, 8)
 
 _CHARACTER_ORDER = 4
 
 # A cue must pass a G-test at this value (about 1 in 100,000 by chance) and be this many times as
 # frequent among the words of toxic texts as among those of clean ones.
 _LEAST_G = 20.0
-_LEAST_RATE_RATIO = 20.0
+_LEAST_RATE_RATIO = 10.0
 
-_FITTING_STEPS = 30
-_IMAGINED_CLEAN_TEXTS = 0.1
+# However rare a cue was in the clean examples, any clean text is expected to have this many uses.
+_LEAST_EXPECTED_USES = 1e-8
+
+_NEWTON_STEPS = 25
+
+
+class Cues:
+    """Parts of words, a space marking an end, each with its share of the words of clean texts."""
+
+    def __init__(self, clean_rates: Mapping[str, float]):
+        self.clean_rates = dict(clean_rates)
+        self._automaton = ahocorasick.Automaton()
+        for cue in clean_rates:
+            self._automaton.add_word(cue, cue)
+        self._automaton.make_automaton()
+
+    def uses(self, text: str) -> Counter[str]:
+        """How often each cue occurs in a text."""
+        return Counter(cue for _, cue in (self._automaton.iter(text) if self.clean_rates else ()))
+
+    def weigh(self, restored_text: str) -> tuple[float, list[str]]:
+        """The Poisson deviance of the cues among a text's distinct words, and those in excess."""
+        words, evidence = set(restored_text.split()), {}
+        for cue, seen in sorted(self.uses(f" {' '.join(words)} ").items()):
+            expected = self.clean_rates[cue] * len(words) + _LEAST_EXPECTED_USES
+            if seen > expected:
+                evidence[cue] = seen * log(seen / expected) - seen + expected
+        return float(sum(evidence.values())), list(evidence)
 
 
 class ToxicityModel:
-    """The ``strengths`` of the cues, the ``base_rate`` without any, and a model of ``spelling``."""
+    """A model of ``spelling``, the ``cues``, and the intercept and slope of the ``curve``."""
 
-    def __init__(self, spelling: CharacterModel, strengths: Mapping[str, float], base_rate: float):
-        self.spelling, self.strengths, self.base_rate = spelling, dict(strengths), base_rate
+    def __init__(self, spelling: CharacterModel, cues: Cues, curve: np.ndarray):
+        self.spelling, self.cues, self.curve = spelling, cues, curve
 
     @classmethod
     def fit(
@@ -53,7 +82,7 @@ class ToxicityModel:
         """Learn from the documents of at most ``max_examples`` labels, which are drawn by hash.
 
         ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Rows with a null in either teach nothing,
-        and a document that is labelled both ways is toxic. Without examples every score is 0.
+        and a document that is labelled both ways is toxic. Without toxic examples all scores are 0.
         """
         drawn = written(
             labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -68,24 +97,21 @@ class ToxicityModel:
         spelling = models.get("") or CharacterModel.untrained(_CHARACTER_ORDER)
         restored = written(restore_texts(examples, spelling, ["toxic"]))
         cues = _telling_cues(restored, max_cues)
-        strengths, base_rate = _fit_noisy_or(restored, cues)
-        return cls(spelling, dict(zip(cues, strengths)), base_rate)
+        return cls(spelling, cues, _fit_curve(restored, cues))
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, the chance ``score`` that it is toxic, and the ``cues`` found.
+        """Per row: ``doc_id``, the chance ``score`` that it is toxic, and the ``cues`` behind that.
 
-        Only the text is an input, and it is read whole. A null or empty one scores the base rate.
-        Repeated rows and null ids stay, other columns are ignored, and an empty table gives no rows.
+        Only the text is an input, and it is read whole. A null or empty one scores like any without
+        cues. Repeated rows and null ids stay, other columns are ignored, and an empty table gives
+        no rows.
         """
-        cues, harmless = list(self.strengths), 1 - np.array(list(self.strengths.values()))
 
         def judge(chunk: pa.Table) -> dict:
-            found = _find_cues(restore(strings_of(chunk["text"]), self.spelling), cues)
-            return {
-                "doc_id": chunk["doc_id"],
-                "score": [1 - (1 - self.base_rate) * harmless[own].prod() for own in found],
-                "cues": [[cues[number] for number in own] for own in found],
-            }
+            restored = restore(strings_of(chunk["text"]), self.spelling)
+            evidence, cues = zip(*map(self.cues.weigh, restored))
+            score = _logistic(_features(evidence) @ self.curve)
+            return {"doc_id": chunk["doc_id"], "score": score, "cues": cues}
 
         return scan_texts(documents, judge, "doc_id BIGINT, score DOUBLE, cues ARRAY<STRING>")
 
@@ -103,61 +129,90 @@ def restore_texts(
     return scan_texts(documents, restore_chunk, schema, carry)
 
 
-def _telling_cues(restored: DataFrame, max_cues: int) -> list[str]:
-    """The parts of words, with a space for each end of the word, that best mark toxic texts."""
+def _telling_cues(restored: DataFrame, max_cues: int) -> Cues:
+    """The parts of words that best mark toxic texts, chosen greedily.
+
+    Once a cue is taken, the words that hold it are no evidence for any other, so a harmless
+    syllable is not blamed for the insults in which it also occurs.
+    """
     words = written(
         restored.select("toxic", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
         .where("word <> ''")
-        .groupBy(F.concat(F.lit(" "), "word", F.lit(" ")).alias("word"))
+        .groupBy(F.concat(F.lit(" "), "word", F.lit(" ")).alias("text"))
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
+    candidates = _candidate_cues(words, max_cues)
+    if not candidates:
+        return Cues({})
+    names, clean_rates, statistics = zip(*candidates)
+    everything = Cues(dict(zip(names, clean_rates)))
+
+    def mark(chunk: pa.Table) -> dict:
+        found = [sorted(everything.uses(word)) for word in strings_of(chunk["text"])]
+        return {"toxic": chunk["toxic"], "cues": found}
+
+    in_toxic_texts = words.where("toxic > 0")
+    marked = scan_texts(in_toxic_texts, mark, "toxic BIGINT, cues ARRAY<STRING>", ["toxic"])
+    groups = marked.groupBy("cues").agg(F.sum("toxic").alias("uses")).toArrow()
+    uses, found = groups["uses"].to_numpy().copy(), groups["cues"].combine_chunks()
+    group = pc.list_parent_indices(found).to_numpy()
+    cue = pc.index_in(found.flatten(), pa.array(names)).to_numpy()
+    worth_per_use, chosen = statistics / np.bincount(cue, uses[group]), {}
+    while (worth := worth_per_use * np.bincount(cue, uses[group])).max() >= _LEAST_G:
+        chosen[names[worth.argmax()]] = clean_rates[worth.argmax()]
+        uses[group[cue == worth.argmax()]] = 0
+    return Cues(chosen)
+
+
+def _candidate_cues(words: DataFrame, max_cues: int) -> list[tuple[str, float, float]]:
+    """The parts of words most clearly commoner in toxic texts, with their clean rates and G."""
     all_toxic, all_clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return []
-    parts = [F.regexp_extract_all("word", F.lit(f"(?=(.{{{size}}}))"), 1) for size in CUE_LENGTHS]
+    parts = [F.regexp_extract_all("text", F.lit(f"(?=(.{{{size}}}))"), 1) for size in CUE_LENGTHS]
     toxic, clean = F.col("toxic"), F.col("clean")
 
-    def evidence(seen: Column, total: int) -> Column:
+    def deviance(seen: Column, total: int) -> Column:
         expected = (toxic + clean) * total / (all_toxic + all_clean)
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
 
-    best = (
+    return (
         words.select("toxic", "clean", F.explode(F.array_distinct(F.concat(*parts))).alias("cue"))
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumn("g", evidence(toxic, all_toxic) + evidence(clean, all_clean))
+        .withColumn("g", deviance(toxic, all_toxic) + deviance(clean, all_clean))
         .where(F.col("g") >= _LEAST_G)
         .where(toxic / all_toxic >= _LEAST_RATE_RATIO * clean / all_clean)
-        .orderBy(F.desc("g"), "cue")
+        .orderBy(F.desc("g"), F.desc(F.length("cue")), "cue")
+        .select("cue", clean / all_clean, "g")
+        .take(max_cues)
     )
-    return [row.cue for row in best.take(max_cues)]
 
 
-def _find_cues(texts: Sequence[str], cues: Sequence[str]) -> list[list[int]]:
-    """The sorted numbers of the cues in each restored text."""
-    if not cues:
-        return [[] for _ in texts]
-    automaton = ahocorasick.Automaton()
-    for number, cue in enumerate(cues):
-        automaton.add_word(cue, number)
-    automaton.make_automaton()
-    return [sorted({number for _, number in automaton.iter(" " + text)}) for text in texts]
+def _fit_curve(restored: DataFrame, cues: Cues) -> np.ndarray:
+    """Logistic regression on the evidence, with the softened labels of Platt (1999)."""
 
+    def weigh(chunk: pa.Table) -> dict:
+        evidence = [round(cues.weigh(text)[0], 1) for text in strings_of(chunk["text"])]
+        return {"toxic": chunk["toxic"], "evidence": evidence}
 
-def _fit_noisy_or(restored: DataFrame, cues: Sequence[str]) -> tuple[np.ndarray, float]:
-    """The cues' strengths and the base rate, by expectation maximisation over the examples."""
+    weighed = scan_texts(restored, weigh, "toxic BOOLEAN, evidence DOUBLE", ["toxic"])
+    histogram = weighed.groupBy("toxic", "evidence").count().orderBy("toxic", "evidence").toArrow()
+    toxic, evidence, counts = (column.to_numpy() for column in histogram.columns)
+    if not toxic.any():
+        return np.array([-np.inf, 0.0])
+    targets = np.where(toxic, 1 - 1 / (counts[toxic].sum() + 2), 1 / (counts[~toxic].sum() + 2))
+    features, curve = _features(evidence), np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        chances = _logistic(features @ curve)
+        curvature = features.T * (counts * chances * (1 - chances)) @ features
+        curve += np.linalg.pinv(curvature) @ features.T @ (counts * (targets - chances))
+    return curve
 
-    def mark(chunk: pa.Table) -> dict:
-        return {"toxic": chunk["toxic"], "cues": _find_cues(strings_of(chunk["text"]), cues)}
-
-    examples = scan_texts(restored, mark, "toxic BOOLEAN, cues ARRAY<INT>", ["toxic"]).toArrow()
-    toxic, found = examples["toxic"].to_numpy(), examples["cues"].combine_chunks()
-    row, cue = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
-    texts_with_cue = np.bincount(cue, minlength=len(cues)) + _IMAGINED_CLEAN_TEXTS
-    strengths, base_rate = np.full(len(cues), 0.5), 0.5
-    for _ in range(_FITTING_STEPS):
-        spared = np.exp(np.bincount(row, np.log1p(-strengths)[cue], len(toxic)))
-        blame = np.divide(1, 1 - (1 - base_rate) * spared, np.zeros(len(toxic)), where=toxic)
-        strengths = strengths * np.bincount(cue, blame[row], len(cues)) / texts_with_cue
-        base_rate = base_rate * blame.sum() / (len(toxic) + _IMAGINED_CLEAN_TEXTS)
-    return strengths, float(base_rate)
+
+def _features(evidence: Sequence[float]) -> np.ndarray:
+    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence)])
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)

@@ -82,16 +82,29 @@ def test_odd_rows_all_get_a_score(spark, model):
     rows = with_odd_rows(["ka", "ri", "sko"])
     scored = model.score(table(spark, rows)).collect()
     assert [row.doc_id for row in scored] == [doc_id for doc_id, _ in rows]
-    assert [row.score for row in scored] == pytest.approx([model.base_rate] * len(rows))
+    assert all(0 <= row.score == scored[0].score < 0.1 and not row.cues for row in scored)
     assert model.score(table(spark, [])).collect() == []
 
 
+def test_a_word_with_innocent_uses_must_come_often(spark):
+    rng = random.Random(3)
+
+    def text(uses):
+        return " ".join([prose(rng, 100), *(f"muck{prose(rng, 1)}" for _ in range(uses))])
+
+    rows = list(enumerate(text(uses) for uses in [4, 1, 0, 0, 0, 0] * 40))
+    labels = spark.createDataFrame([(number, int(number % 6 == 0)) for number, _ in rows], LABELS)
+    once, often = scores_of(spark, ToxicityModel.fit(table(spark, rows), labels), map(text, [1, 4]))
+    assert once < 0.5 < often
+
+
 def test_nothing_to_learn_from(spark):
     untaught = ToxicityModel.fit(table(spark, []), spark.createDataFrame([], LABELS))
     assert scores_of(spark, untaught, ["l0ser", None]) == [0.0, 0.0]
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    labelled = score_toxicity(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    labelled = score_toxicity(spark, sample_dir).join(labels, "doc_id")
     shares = dict(labelled.where("held_out").groupBy("toxic").avg("predicted").collect())
     assert shares[1] >= 0.75 and shares[0] <= 0.03
