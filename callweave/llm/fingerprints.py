@@ -1,7 +1,8 @@
 """SpotSigs fingerprints (Theobald, Siddharth and Paepcke, SIGIR 2008), in Spark SQL functions.
 
 Common words mark running prose and are rare in menus and tables. A spot signature is such an anchor
-with the chain of content words that follows it, and a fingerprint is the set of a text's signatures.
+with the chain of content words that follows it, and a fingerprint is the set of a text's
+signatures.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.values import bind
+from callweave.workspace import written
 
 # Articles, forms of "to be" and the commonest prepositions and conjunctions.
 COMMON_WORDS = {
@@ -29,8 +31,8 @@ MIN_LIKENESS = 0.1
 def spot_signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int = 2) -> Column:
     """The sorted distinct 64-bit hashes of a text's spot signatures; there is always one at least.
 
-    Words are runs of letters and digits, in lower case. A chain skips further anchors and may be cut
-    short by the end of the text. In a text without anchors every word starts a chain. A text
+    Words are runs of letters and digits, in lower case. A chain skips further anchors and may be
+    cut short by the end of the text. In a text without anchors every word starts a chain. A text
     without words is its own single signature, and null counts as empty.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
@@ -96,9 +98,9 @@ def compare_texts(
     """Fingerprint ``text`` and the columns named in ``others``, and compare it with each of them.
 
     Returns the ``carry`` columns, ``fingerprint``, and for each other column ``<name>_fingerprint``
-    and its ``likeness`` as ``near_<name>``. Equal texts have equal fingerprints and likeness 1; that
-    includes null and empty ones. Long texts are read whole. Repeated rows and null ids stay, other
-    columns are ignored, and an empty table gives no rows. Nothing is shuffled.
+    and its ``likeness`` as ``near_<name>``. Equal texts have equal fingerprints and likeness 1;
+    that includes null and empty ones. Long texts are read whole. Repeated rows and null ids stay,
+    other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     signed = documents.select(
         F.struct(*carry).alias("carried"),
@@ -114,3 +116,63 @@ def compare_texts(
             for name in others
         ],
     )
+
+
+def find_matches(queries: DataFrame, documents: DataFrame, min_likeness: float = 0.5) -> DataFrame:
+    """Per row of ``queries``: ``doc_id``, ``n_matches``, the best ``match_id`` and ``likeness``.
+
+    The documents' distinct fingerprints are indexed by length partition under their rarest
+    signatures, just enough of them that any set of ``min_likeness`` holds one. A query probes its
+    own partition and the adjacent ones, so no match is lost. Ties go to the smallest id, and
+    without a match the id is null. Odd texts and rows are treated as in ``compare_texts``.
+    """
+    asked, indexed = written(_signed(queries)), _signed(documents)
+    sets = written(
+        indexed.groupBy("digest").agg(
+            F.first("spots").alias("spots"),
+            F.min("doc_id").alias("match_id"),
+            F.count("*").alias("copies"),
+        )
+    )
+    wanted = asked.dropDuplicates(["digest"]).selectExpr("digest AS query", "spots AS wanted")
+    partition = length_partition(F.size("wanted"), min_likeness)
+    probes = wanted.withColumn("partition", F.explode(F.sequence(partition - 1, partition + 1)))
+    probes = probes.select("query", "partition", F.explode("wanted").alias("spot"))
+    candidates = probes.join(_pruned_index(sets, min_likeness), ["partition", "spot"])
+    best_first = F.struct(-F.col("likeness"), F.isnull("match_id"), "match_id")
+    matches = (
+        candidates.select("query", "digest")
+        .distinct()
+        .join(wanted, "query")
+        .join(sets, "digest")
+        .withColumn("likeness", likeness(F.col("wanted"), F.col("spots"), min_likeness))
+        .where("likeness > 0")
+        .groupBy(F.col("query").alias("digest"))
+        .agg(
+            F.sum("copies").alias("n_matches"),
+            F.min(best_first)["match_id"].alias("match_id"),
+            F.max("likeness").alias("likeness"),
+        )
+    )
+    found = asked.select("doc_id", "digest").join(written(matches), "digest", "left")
+    return found.drop("digest").fillna(0, ["n_matches", "likeness"])
+
+
+def _signed(documents: DataFrame) -> DataFrame:
+    signed = documents.select("doc_id", spot_signatures(F.col("text")).alias("spots"))
+    return signed.withColumn("digest", F.sha2(as_text(F.col("spots")), 256))
+
+
+def _pruned_index(sets: DataFrame, min_likeness: float) -> DataFrame:
+    postings = sets.select("digest", F.explode("spots").alias("spot"))
+    frequencies = written(postings.groupBy("spot").count())
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "spot")))["spot"]
+    ranked = postings.join(frequencies, "spot").groupBy("digest").agg(rarest_first.alias("spots"))
+    size = F.size("spots")
+    return written(
+        ranked.select(
+            "digest",
+            length_partition(size, min_likeness).alias("partition"),
+            F.explode(F.slice("spots", 1, size - F.floor(size * min_likeness) + 1)).alias("spot"),
+        )
+    )

@@ -3,8 +3,8 @@ import random
 import pytest
 import regex
 
-from callweave.llm.fingerprints import ANCHORS, MIN_LIKENESS, compare_texts
-from tests.llm.made_up import ODD_TEXTS, edited, prose, table
+from callweave.llm.fingerprints import ANCHORS, MIN_LIKENESS, compare_texts, find_matches
+from tests.llm.made_up import ODD_TEXTS, bag, edited, prose, table, with_odd_rows
 
 PAIRS = "doc_id BIGINT, text STRING, other STRING"
 
@@ -38,12 +38,26 @@ def test_likeness_equals_brute_force(spark):
     pairs += [(one, other) for one in ODD_TEXTS for other in ODD_TEXTS]
     rows = [(number, *pair) for number, pair in enumerate(pairs)]
     compared = sorted(compare_texts(table(spark, rows, PAIRS), ["other"]).collect())
-    assert [row.near_other for row in compared] == pytest.approx([by_brute_force(*p) for p in pairs])
-    for row, (text, other) in zip(compared, pairs):
+    for row, (text, other) in zip(compared, pairs, strict=True):
+        assert row.near_other == pytest.approx(by_brute_force(text, other))
         assert len(row.fingerprint.split(",")) == len(signatures(text))
         assert (row.fingerprint == row.other_fingerprint) == (signatures(text) == signatures(other))
 
 
+def test_matches_through_the_index_equal_brute_force(spark):
+    rng = random.Random(1)
+    originals = [anchored_prose(rng, words) for words in range(4, 90, 3)]
+    rows = with_odd_rows(edited(rng, text, edits) for text in originals for edits in range(4))
+    queries = with_odd_rows(text[: len(text) * part // 4] for text in originals for part in (3, 4))
+    expected = []
+    for query_id, query in queries:
+        scored = [(by_brute_force(query, text), doc_id) for doc_id, text in rows]
+        matches = [(-score, doc_id is None, doc_id) for score, doc_id in scored if score >= 0.5]
+        lowest, _, match_id = min(matches, default=(0.0, None, None))
+        expected.append((query_id, len(matches), match_id, abs(lowest)))
+    assert bag(find_matches(table(spark, queries), table(spark, rows)).collect()) == bag(expected)
+
+
 def test_menus_without_common_words_leave_the_fingerprint_alone(spark):
     article = "The council voted to close the old bridge for repairs today."
     rows = [(1, article, f"Home | News | Sport\n{article}\nContact | Imprint")]
