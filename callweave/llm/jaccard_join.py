@@ -30,6 +30,9 @@ from callweave.workspace import written
 # A task holds two blocks of about this many shingles at a time.
 BLOCK_SHINGLES = 500_000
 
+# A smaller set takes up this much of a block, which bounds the pairs of sets in a tile.
+_LEAST_LOAD = 128
+
 
 def jaccard_components(
     documents: DataFrame,
@@ -143,9 +146,9 @@ def _ends_of(links: DataFrame) -> DataFrame:
 def _placements(candidates: DataFrame, min_percent: int, block_shingles: int) -> DataFrame:
     """One row for each candidate and each tile, ``left`` block by ``right``, that it is in."""
     narrow = candidates.select("neighbourhood", "digest", "n_shingles", "copies")
-    filled = with_running_total(
-        narrow, "filled", "n_shingles", ["n_shingles", "digest"], ["neighbourhood"]
-    )
+    narrow = narrow.withColumn("load", F.greatest("n_shingles", F.lit(_LEAST_LOAD)))
+    by_size = ["n_shingles", "digest"]
+    filled = with_running_total(narrow, "filled", "load", by_size, ["neighbourhood"])
     placed = written(filled.withColumn("block", F.expr(f"(filled - 1) div {block_shingles}")))
     blocks = placed.groupBy("neighbourhood", "block").agg(
         F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
