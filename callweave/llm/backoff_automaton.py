@@ -112,7 +112,7 @@ class BackoffAutomaton:
         return scores.ravel()[: len(tokens)]
 
     def _advance(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Move each state over its word, failing back until it has that arc. Returns the weights."""
+        """Move each state over its word, failing back until it has that arc; give the weights."""
         gained = np.zeros(len(states))
         moving = np.arange(len(states))
         while len(moving):

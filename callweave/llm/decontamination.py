@@ -179,7 +179,8 @@ def _probes(documents: DataFrame, sieve: _Sieve, window: int) -> DataFrame:
             rows = np.searchsorted(words.bounds, positions, "right") - 1
             for row, at, shingle in zip(rows.tolist(), positions.tolist(), hashes.tolist()):
                 first, end = max(bounds[row], at - window + 1), min(bounds[row + 1], at + window)
-                probes[row].append((shingle, at - bounds[row], at - first, words.passage(first, end)))
+                context = words.passage(first, end)
+                probes[row].append((shingle, at - bounds[row], at - first, context))
         return {"row_key": chunk["row_key"], "n_words": words.counts, "probes": probes}
 
     probe_type = "STRUCT<shingle: BIGINT, position: BIGINT, preceding: INT, context: STRING>"

@@ -77,7 +77,7 @@ def _spacers(may_space: np.ndarray, in_word: np.ndarray) -> np.ndarray:
 def _doubtful_words(
     letter: np.ndarray, in_word: np.ndarray, doubtful: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and lengths of the words, or their stretches, with a letter and several readings."""
+    """The starts and lengths of the stretches of words with a letter and several readings."""
     starts, ends = runs(in_word)
     chosen = np.unique(np.searchsorted(starts, np.flatnonzero(doubtful), "right") - 1)
     starts, lengths = starts[chosen], (ends - starts)[chosen]

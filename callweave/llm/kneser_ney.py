@@ -86,7 +86,7 @@ def _discount(counts: np.ndarray) -> float:
 def train_character_models(
     examples: DataFrame, order: int, max_grams: int = MAX_GRAMS
 ) -> dict[str, CharacterModel]:
-    """A model of the letters of ``text`` for each ``label`` that has some. Spark does the counts."""
+    """A model of the letters of ``text`` for each ``label`` that has some."""
 
     def count(chunk: pa.Table) -> dict:
         letters = Characters.of(strings_of(chunk["text"])).letters_only()

@@ -47,7 +47,8 @@ def score_documents(
     Tokens are the words between white space, with A to Z lowered, and then one end token; they are
     compared by 64-bit hash. The result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (of
     those, the ones seen in training), ``train_tokens`` and two log10 chances of the text:
-    ``base_score`` by add-one word counts alone, and ``score`` by the model, which backs off to them.
+    ``base_score`` by add-one word counts alone, and ``score`` by the model, which backs off to
+    them.
 
     A null or blank text is the end token alone, and a long one is scored whole. Repeated rows stay
     and are counted again; null ids stay too. With nothing to learn from, both scores are 0. Other

@@ -78,7 +78,7 @@ class Mix:
         )
 
     def report(self) -> DataFrame:
-        """Per row: its ``size``, its source's size and ``target``, and the words ``taken`` of it."""
+        """Per row: its ``size``, its source's size and ``target``, and the words ``taken``."""
         rows = join_nulls_equal(self._sizes, self.targets, ["source"])
         return join_nulls_equal(rows, self._takes, _DOCUMENT, "left").selectExpr(
             "doc_id",
@@ -91,7 +91,7 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """Each row, with all its columns, as often as the mix takes it. ``schedule`` has the order."""
+        """Each whole row, as often as the mix takes it. ``schedule`` has the order."""
         identity = F.expr("struct(CAST(doc_id AS BIGINT), xxhash64(source)) AS document")
         takes = broadcast_if_small(written(self._takes.select(identity, "repeats")))
         rows = self._documents.select(F.struct("*").alias("row"), identity).join(takes, "document")
@@ -142,4 +142,5 @@ def _schedule(
         )
     )
     mixed = with_running_total(timed, "mixed", "size", ["finish", "source", "doc_id"])
-    return mixed.selectExpr(*timed.columns, "mixed - size AS offset").where(F.col("offset") < budget)
+    takes = mixed.selectExpr(*timed.columns, "mixed - size AS offset")
+    return takes.where(F.col("offset") < budget)

@@ -1,4 +1,4 @@
-"""A keyed permutation of ``0 .. size - 1`` that is computed, not stored (Black and Rogaway, 2002)."""
+"""A keyed permutation of ``0 .. size - 1``, computed and not stored (Black and Rogaway, 2002)."""
 
 from __future__ import annotations
 

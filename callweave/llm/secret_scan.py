@@ -1,7 +1,8 @@
 """Finding credentials in documents, with a trigram index to spare most rules most of the texts.
 
 The index is partitioned by document: each task inverts its own chunk of texts, intersects the
-postings that a rule's query names, and runs the rule on those candidates alone. Nothing is shuffled.
+postings that a rule's query names, and runs the rule on those candidates alone. Nothing is
+shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from callweave.llm.trigram_queries import AllOf, Query, query_for, trigrams_in
 
 
 class Rule(NamedTuple):
-    """Matches of ``pattern`` are secrets if its ``group`` has at least ``min_length`` characters."""
+    """Matches of ``pattern`` are secrets if its ``group`` is at least ``min_length`` long."""
 
     kind: str
     pattern: str
@@ -69,8 +70,8 @@ def scan_secrets(
 
     Positions count code points and ends are exclusive. Each rule's matches are leftmost and do not
     overlap; those of different rules may. The list is sorted by start, ties in the order of the
-    rules. A null or empty text has an empty list, and a long one is scanned whole. Repeated rows and
-    null ids stay, other columns are ignored, and an empty table gives no rows.
+    rules. A null or empty text has an empty list, and a long one is scanned whole. Repeated rows
+    and null ids stay, other columns are ignored, and an empty table gives no rows.
     """
     queries = [query_for(rule.compiled()) for rule in rules]
     trigrams = set().union(*map(trigrams_in, queries))

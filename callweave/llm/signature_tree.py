@@ -53,7 +53,8 @@ class SignatureTree:
         bitmaps = np.zeros((len(sizes), 2 * self._half_words), np.uint64)
         word = owners(bounds)[shared] * bitmaps.shape[1] + bits // 64
         np.bitwise_or.at(bitmaps.ravel(), word, np.uint64(1) << (bits % 64).astype(np.uint64))
-        self._levels = [_Nodes(bitmaps, sizes, sizes, segment_sums(shared, bounds) - _ones(bitmaps))]
+        hidden = segment_sums(shared, bounds) - _ones(bitmaps)
+        self._levels = [_Nodes(bitmaps, sizes, sizes, hidden)]
         while len(self._levels[-1].smallest) > 1:
             self._levels.append(self._levels[-1].parents())
 

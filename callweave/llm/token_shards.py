@@ -80,7 +80,8 @@ def write_token_shards(
 
     Every row is closed by the end-of-text id, which also pads the last sequence; a null or empty
     text is that id alone. Long texts span sequences. Repeated rows are all written, apart from each
-    other, and a null id is listed as null. Other columns are ignored. An empty table gives no shard.
+    other, and a null id is listed as null. Other columns are ignored. An empty table gives no
+    shard.
     """
     location = Location(documents.sparkSession, folder)
     if location.has(MANIFEST):
@@ -132,7 +133,8 @@ def _tokenized(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoder = encoder or BulkEncoder(vocabulary)
         return {"doc_id": chunk["doc_id"], "tokens": encoder.encode(chunk["text"])}
 
-    tokens = scan_texts(documents, tokenize, "doc_id BIGINT, tokens BINARY", ["doc_id"], _CHUNK_BYTES)
+    schema = "doc_id BIGINT, tokens BINARY"
+    tokens = scan_texts(documents, tokenize, schema, chunk_bytes=_CHUNK_BYTES)
     described = tokens.selectExpr(
         "*",
         f"octet_length(tokens) div {vocabulary.dtype.itemsize} AS n_tokens",
@@ -169,7 +171,7 @@ def _pieces(placed: DataFrame, layout: Layout) -> DataFrame:
             "doc_id",
             "sequence_no",
             "position",
-            f"substring(tokens, {skipped} * {width} + 1, ({length} - position) * {width}) AS tokens",
+            f"substr(tokens, {skipped} * {width} + 1, ({length} - position) * {width}) AS tokens",
         )
         .withColumn("slot", slot_of.asNondeterministic()("sequence_no"))
         .withColumn("shard", F.expr(f"slot div {layout.sequences_per_shard}"))

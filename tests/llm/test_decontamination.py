@@ -41,9 +41,10 @@ def leaks():
         for _, item in items
         for edits in (0, 0, 1, 2)
     ]
-    texts += [items[6][1].upper().replace(" ", ",\n"), "la " * 30, f"{prose(rng, 80_000)} {texts[30]}"]
-    odd = [(20, None), (21, "?"), (22, "Two!"), (23, "la " * 12), (24, items[7][1]), (None, "12 34")]
-    return with_odd_rows(texts), [*items, *odd, items[6]]
+    texts += [items[6][1].upper().replace(" ", ",\n"), "la " * 30]
+    texts.append(f"{prose(rng, 80_000)} {texts[30]}")
+    odd = [(20, None), (21, "?"), (22, "Two!"), (23, "la " * 12), (None, "12 34")]
+    return with_odd_rows(texts), [*items, *odd, items[6], (24, items[7][1])]
 
 
 def test_hits_equal_brute_force(spark, leaks):

@@ -30,7 +30,8 @@ def test_a_licence_is_known_in_any_dress(spark):
         respelled.replace('"', "“"),
         f"Copyright 2031 Nobody\nAll rights reserved.\n{bulleted.replace('holder', 'owner')}",
     ]
-    whole = [[name for scope, _, name in found if scope == "text"] for found in matches_of(spark, texts)]
+    matches = matches_of(spark, texts)
+    whole = [[name for scope, _, name in found if scope == "text"] for found in matches]
     assert whole == [["MIT"], ["MIT"], ["MIT"], ["BSD-3-Clause"]]
 
 
@@ -62,7 +63,8 @@ def test_odd_rows_all_stay_and_an_empty_table_gives_none(spark):
     rows = with_odd_rows(["a", "b", "c"])
     found = scan_licenses(table(spark, rows)).collect()
     assert bag((row.doc_id, row.licenses) for row in found) == bag((n, []) for n, _ in rows)
-    assert [row.canonical_sha256 for row in found if row.doc_id == 3] == [hashlib.sha256().hexdigest()]
+    [without_text] = [row for row in found if row.doc_id == 3]
+    assert without_text.canonical_sha256 == hashlib.sha256().hexdigest()
     assert scan_licenses(table(spark, [])).collect() == []
 
 

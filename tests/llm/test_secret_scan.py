@@ -12,7 +12,11 @@ from callweave.llm.trigram_queries import EVERYTHING, AllOf, query_for, trigrams
 from tests.llm.made_up import bag, table, with_odd_rows
 
 ASSIGNED = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-GENERIC = [("assign", ASSIGNED, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+GENERIC = [
+    ("assign", ASSIGNED, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 FORMATTED = {
     "private_key": "-----BEGIN RSA PRIVATE KEY-----",
     "github": "ghp_" + "X" * 36,
@@ -47,7 +51,8 @@ def test_generic_rules_equal_a_full_scan(spark):
             "word=12345678",
         ]
     )
-    found = [(row.doc_id, list(map(tuple, row.secrets))) for row in scan_secrets(table(spark, rows)).collect()]
+    scanned = scan_secrets(table(spark, rows)).collect()
+    found = [(row.doc_id, list(map(tuple, row.secrets))) for row in scanned]
     assert bag(found) == bag((doc_id, generic_spans(text)) for doc_id, text in rows)
 
 
