@@ -38,9 +38,9 @@ def text_terms(text: Column) -> Column:
 class TextModel:
     """A ridge-penalised linear model on the presence of ``terms``, kept in the folder ``path``.
 
-    Text labels make a classifier and numeric ones a regression. The ``penalty`` is set against
-    the summed loss, so it counts for less as examples accumulate. Fitting ends when the loss changes
-    by less than ``tolerance``, or with a warning after ``max_iterations``.
+    Text labels make a classifier and numeric ones a regression. The ``penalty`` is set against the
+    summed loss, so it counts for less as examples accumulate. Fitting ends when the loss changes by
+    less than ``tolerance``, or with a warning after ``max_iterations``.
     """
 
     path: str

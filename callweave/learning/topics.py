@@ -68,7 +68,8 @@ def _fit(transcripts: DataFrame, topics: int, max_iterations: int) -> PipelineMo
     weigher = ElementwiseProduct(
         scalingVec=Vectors.dense(weights), inputCol="present", outputCol="features"
     )
-    learner = KMeans(k=topics, distanceMeasure="cosine", solver="row", maxIter=max_iterations, seed=1)
+    learner = KMeans(k=topics, distanceMeasure="cosine", solver="row", seed=1)
+    learner.setMaxIter(max_iterations)
     clusters = learner.fit(checkpoint(weigher.transform(hashed).select("features")))
     warn_if_unfinished(clusters.summary.numIter, max_iterations)
     return PipelineModel([hasher, weigher, clusters])

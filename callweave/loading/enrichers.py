@@ -85,7 +85,7 @@ class ModelEnricher:
         return getattr(self.models, task)
 
     def with_answers(self, rows: DataFrame, wanted: Mapping[str, Column]) -> DataFrame:
-        """Add ``answers``: per task a ``value`` and ``error_text``, asked where it is ``wanted``."""
+        """Add ``answers``: per task a ``value`` and ``error_text``, asked where ``wanted``."""
         asked = {task: (self.model(task), F.when(wanted[task], _subject(task))) for task in wanted}
         if self.input_limit is None:
             return self._with_whole_answers(rows, asked)

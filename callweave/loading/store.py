@@ -94,7 +94,7 @@ class CallStore:
     def unseen_in_files(
         self, calls: DataFrame, files: KeySet, origin: str | None = None
     ) -> DataFrame:
-        """Like ``unseen``, but a call is compared only with those of its own file and ``origin``."""
+        """Like ``unseen``, but comparing only calls of the same file and ``origin``."""
         held = files.matching(self._ever_held(), "file_name")
         held = held.where(F.col("origin").eqNullSafe(origin))
 
@@ -125,7 +125,7 @@ class CallStore:
         return self.quarantine.append(rejects)
 
     def register_views(self) -> None:
-        """Let SQL read the tables by name, with their declared columns, now and after later loads."""
+        """Let SQL read the tables by name, with their declared columns, also after more loads."""
         self._has_views = True
         self.refresh_views()
 

@@ -38,7 +38,7 @@ def row_effects(cells: DataFrame, shrinkage: float) -> DataFrame:
 
 
 def _solve(cells: DataFrame, shrinkage: float) -> DataFrame:
-    """Each step is one job, as both of its sums are taken together (Chronopoulos and Gear, 1989)."""
+    """Each step is one job, as its two sums are taken together (Chronopoulos and Gear, 1989)."""
     couplings = cells.selectExpr(
         "stack(2, row, column, column, row) AS (unknown, other)", "count", "excess"
     )

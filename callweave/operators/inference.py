@@ -42,9 +42,10 @@ class ModelClient:
     A failed request is halved until the prompts at fault stand alone. Those are tried ``retries``
     more times and then fail by themselves without stopping the job.
 
-    An ``OSError`` is a fault of the service, and any other error one of the prompt. After the former
-    the client waits, twice as long each time. If ``outage_after`` different prompts in a row meet
-    one, the task fails, so that a job stops early instead of slowly filling a table with errors.
+    An ``OSError`` is a fault of the service, and any other error one of the prompt. After the
+    former the client waits, twice as long each time. If ``outage_after`` different prompts in a row
+    meet one, the task fails, so that a job stops early instead of slowly filling a table with
+    errors.
 
     A task gets about ``prompts_per_task`` rows, which is what is paid for again if it is lost.
     """

@@ -88,7 +88,7 @@ class PiecewiseModel:
     def details(self, texts: DataFrame, model: str) -> DataFrame:
         """Per key, the first value that is neither null nor "NotFound", else the first piece's."""
         replies = self._replies(texts, model, EXTRACTION_PROMPT)
-        records = F.transform("parts.reply", lambda reply: F.map_entries(members(parse_json(reply))))
+        records = F.transform("parts.reply", lambda text: F.map_entries(members(parse_json(text))))
         return _answers(replies, bind(records, _merged_record))
 
     def summaries(self, texts: DataFrame, model: str) -> DataFrame:
@@ -141,7 +141,8 @@ class PiecewiseModel:
 
         def fitting(piece: Column) -> Column:
             fits = F.length(wording.around(piece)) <= self.piece_length + WORDING_LENGTH
-            return F.when(fits, F.array(piece)).otherwise(text_pieces(piece, self.piece_length // 2))
+            halves = text_pieces(piece, self.piece_length // 2)
+            return F.when(fits, F.array(piece)).otherwise(halves)
 
         return F.flatten(F.transform(pieces, fitting))
 

@@ -66,9 +66,9 @@ class PartitionFunction:
     """A vectorised SQL table function that is handed the texts of a partition together.
 
     ``build(texts)`` takes an Arrow array and returns one array of the same length for each of the
-    ``returns`` columns. In SQL it is called as ``SELECT * FROM name(TABLE(calls) PARTITION BY ...)``
-    and gives each row's ``passes`` columns, the size of its partition as ``partition_rows``, and the
-    built columns. Rows pass through the function, so n equal rows stay n rows.
+    ``returns`` columns. In SQL it is called as ``SELECT * FROM name(TABLE(calls) PARTITION BY
+    ...)`` and gives each row's ``passes`` columns, the size of its partition as ``partition_rows``,
+    and the built columns. Rows pass through the function, so n equal rows stay n rows.
 
     ``build`` gets every partition whole, however large. Declare it ``row_wise`` if each result
     depends on its own text alone; ``apply`` may then cut and combine partitions as suits the tasks.
@@ -90,7 +90,8 @@ class PartitionFunction:
         passed_names, all_names = passes.fieldNames(), schema.fieldNames()
 
         def built(rows: pa.Table, sizes: pa.Array) -> pa.Table:
-            return pa.table([*rows.select(passed_names), sizes, *build(rows[text_column])], all_names)
+            passed = rows.select(passed_names).columns
+            return pa.table([*passed, sizes, *build(rows[text_column])], all_names)
 
         class Handler:
             def __init__(self):
@@ -113,13 +114,14 @@ class PartitionFunction:
     def apply(
         self, rows: DataFrame, partition_by: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
     ) -> DataFrame:
-        """Call the function on ``rows``. A row-wise one has its hot partitions shared among tasks."""
+        """Call the function on ``rows``. If it is row-wise, tasks share its hot partitions."""
         keyed = rows.withColumn("partition_id", digest(*partition_by))
         argument = "TABLE({rows}) PARTITION BY partition_id"
         if self._row_wise:
             sliced = HotKeys(keyed, ["partition_id"], rows_per_slice, exact=True).slice(keyed)
             own_size = F.count("*").over(Window.partitionBy("partition_id", "slice_no"))
-            keyed = sliced.select(*rows.columns, F.coalesce("hot_rows", own_size).alias(_KNOWN_SIZE))
+            size = F.coalesce("hot_rows", own_size).alias(_KNOWN_SIZE)
+            keyed = sliced.select(*rows.columns, size)
             argument = "TABLE({rows})"
         return rows.sparkSession.sql(f"SELECT * FROM {_quoted(self.name)}({argument})", rows=keyed)
 

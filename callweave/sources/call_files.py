@@ -29,8 +29,8 @@ NAME_TOO_LONG = "name_too_long"
 def call_records(blocks: DataFrame) -> DataFrame:
     """One row per record of CSV ``blocks``, with the five call columns typed.
 
-    ``header`` and ``record`` are as written, and ``outcome`` is ``accepted`` or the first reason why
-    the record does not fit the tables. A date or duration that cannot be read is null.
+    ``header`` and ``record`` are as written, and ``outcome`` is ``accepted`` or the first reason
+    why the record does not fit the tables. A date or duration that cannot be read is null.
     """
     header, fields = F.col("names"), F.col("fields")
     width = len(CALL_COLUMNS)

@@ -51,7 +51,7 @@ def read_ranges(listing: DataFrame, folder_uri: str, range_bytes: int, tasks: in
                 yield pa.RecordBatch.from_pylist([_block(file, span)])
 
     starts = f"explode(sequence(0L, size_bytes - 1, {range_bytes})) AS start"
-    spans = listing.selectExpr("file_name", starts).selectExpr("*", f"start + {range_bytes} AS stop")
+    spans = listing.selectExpr("file_name", starts).withColumn("stop", F.col("start") + range_bytes)
     probed = spans.repartition(tasks, "file_name", "start").mapInArrow(
         probe, "file_name STRING, start BIGINT, stop BIGINT, if_outside BOOLEAN, if_inside BOOLEAN"
     )

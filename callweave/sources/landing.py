@@ -1,13 +1,13 @@
 """The landing folder: placing files in it, listing it, and reading its CSV files.
 
 Spark's ``binaryFile`` source reads the ordinary files. It passes over empty files and some legal
-names, and cannot split a file, so the listing and the other files go through ``pyarrow.fs`` in tasks.
+names, and cannot split a file, so the listing and the other files go through ``pyarrow.fs`` in
+tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 import uuid
 from math import ceil
 
@@ -43,8 +43,9 @@ class LandingFolder:
     def place(self, uploads: DataFrame) -> int:
         """Write each ``file_text`` as plain UTF-8 under its ``file_name``; return how many.
 
-        A file of the same name is overwritten. Each file is written beside the folder and then moved
-        in, so a stream that watches it never sees half a file and a repeated task does no harm.
+        A file of the same name is overwritten. Each file is written beside the folder and then
+        moved in, so a stream that watches it never sees half a file and a repeated task does no
+        harm.
         """
         uri = self.uri
         system, folder = FileSystem.from_uri(uri)
@@ -118,7 +119,7 @@ class LandedFiles:
                 yield batch.append_column("checksum", pa.array(sums, pa.string()))
 
         contents, others, tasks = self._parted(self.listing, BLOCK_BYTES)
-        summed = contents.selectExpr("file_name", "length AS size_bytes", "md5(content) AS checksum")
+        summed = contents.selectExpr("file_name", "size_bytes", "md5(content) AS checksum")
         if not tasks:
             return summed
         spread = others.repartition(tasks, "file_name")
@@ -140,7 +141,8 @@ class LandedFiles:
     def _parted(self, listing: DataFrame, largest: int) -> tuple[DataFrame, DataFrame, int]:
         """The ``content`` of the ordinary files, a listing of the rest, and the tasks they need."""
         spark, location = self.folder.spark, self.folder.location
-        ordinary = F.col("file_name").rlike(_ORDINARY_NAME) & F.col("size_bytes").between(1, largest)
+        fits_a_task = F.col("size_bytes").between(1, largest)
+        ordinary = F.col("file_name").rlike(_ORDINARY_NAME) & fits_a_task
         oldest_ms, other_bytes = listing.agg(
             F.min(F.when(ordinary, F.col("modified_ms"))),
             F.sum(F.when(~ordinary, F.col("size_bytes") + 1)),
@@ -153,7 +155,7 @@ class LandedFiles:
             .where(name.rlike(_ORDINARY_NAME) & F.col("length").between(1, largest))
             .where(F.col("modificationTime") > F.timestamp_millis(F.lit((oldest_ms or 0) - 1000)))
             .where(F.col("path").endswith(F.concat(F.lit(f"{location.name()}/"), name)))
-            .select(name.alias("file_name"), "length", "content")
+            .select(name.alias("file_name"), F.col("length").alias("size_bytes"), "content")
         )
         wanted = KeySet(listing.where(ordinary).select("file_name"))
         cores, other_bytes = spark.sparkContext.defaultParallelism, other_bytes or 0

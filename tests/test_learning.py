@@ -169,7 +169,8 @@ def test_run_on_calls_get_the_speakers_that_their_lines_had(spark, sample_dir, t
         representative = header.split(" ")[1]
         said = [turn.split(": ", 1) for turn in turns]
         guessed = [speaker == representative for speaker, text in said for _ in text.split()]
-        known = [n % 2 == 0 for n, line in enumerate(lines.pop(row.audiofile)) for _ in line.split()]
+        own_lines = lines.pop(row.audiofile)
+        known = [number % 2 == 0 for number, line in enumerate(own_lines) for _ in line.split()]
         pairs += zip(guessed, known, strict=True)
     assert not lines and len(pairs) > 5_000 and accuracy(pairs) >= 0.95
 

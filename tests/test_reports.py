@@ -97,7 +97,8 @@ def test_effects_of_unbalanced_cells_equal_a_dense_solve(spark):
 
 def test_effects_of_many_cells_with_one_busy_column(spark):
     # Each row is rated once, 30 or 70, by the same rater; shrinkage leaves a sixth of the 20.
-    cells = spark.range(250_000).selectExpr("id row", "0 column", "1 count", "30 + id % 2 * 40 total")
+    columns = "id AS row", "0 AS column", "1 AS count", "30 + id % 2 * 40 AS total"
+    cells = spark.range(250_000).selectExpr(*columns)
     solved = row_effects(cells, 5.0).selectExpr("total", "round(adjusted_mean * 6, 6)").distinct()
     assert sorted(solved.collect()) == [(30, 280), (70, 320)]
 

@@ -93,7 +93,8 @@ def test_sql_sees_later_appends_to_a_catalog_table(spark, tmp_path):
         database.append("raw_calls", calls.select(*reversed(calls.columns)))
         names = spark.sql("SELECT audiofile FROM appended_calls.raw_calls")
         assert names.collect() == [("a",)] * count
-    assert CallDatabase(spark, "reopened", str(tmp_path / "it's here")).read("raw_calls").count() == 2
+    reopened = CallDatabase(spark, "reopened_calls", str(tmp_path / "it's here"))
+    assert reopened.read("raw_calls").count() == 2
 
 
 def test_inserts_go_by_position_and_every_row_is_stored_or_quarantined(spark, tmp_path):

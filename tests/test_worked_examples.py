@@ -63,14 +63,16 @@ def test_the_feed_profile_counts_a_row_late_from_its_third_day(job):
         call("a" * 101, "💥💥💥", 5, datetime=day(1)),
         call(None, None, 5, datetime=None, duration=math.nan),
     ]
-    columns = "row_count distinct_rows no_date no_text long_names bad_durations late_rows longest_text"
+    columns = "row_count distinct_rows no_date no_text long_names"
+    columns += " bad_durations late_rows longest_text"
     assert job("profile_raw_calls", columns, raw_calls=calls) == [(4, 3, 1, 3, 1, 3, 1, 3)]
 
 
 def test_a_claims_calls_of_one_day_go_by_name(job):
-    calls = [call_on(0, "b", "CLM1 status"), call_on(0, "B", "CLM1 dispute"), call_on(4, "a", "CLM1")]
+    calls = [call_on(0, "b", "CLM1 status"), call_on(0, "B", "CLM1 dispute")]
+    calls += [call_on(4, "a", "CLM1"), call("c", "POL1")]
     columns = "call_no audiofile claim_calls days_since_previous previous_intent days_open"
-    assert job("claim_timeline", columns, raw_calls=[*calls, call("c", "POL1")]) == [
+    assert job("claim_timeline", columns, raw_calls=calls) == [
         (1, "B", 3, None, None, 0),
         (2, "b", 3, 0, "Claim Dispute", 0),
         (3, "a", 3, 4, "Claim Status", 4),
@@ -152,7 +154,8 @@ def test_a_phrase_is_frequent_from_one_in_five_hundred(job):
 
 
 def test_totals_take_the_month_of_the_version_that_wins_a_tie(job):
-    calls = [call_on(0, "a", "later text"), call_on(40, "a", "earlier text"), call("b", datetime=None)]
+    calls = [call_on(0, "a", "later text"), call_on(40, "a", "earlier text")]
+    calls.append(call("b", datetime=None))
     log = [
         reply(1, "a", {"Net Promoter Score": 20, "ClaimNumber": "CLM1"}),
         reply(2, "b", {"Net Promoter Score": 50, "ClaimNumber": "NotFound"}),
@@ -196,9 +199,10 @@ def test_a_huge_number_stays_a_number_and_a_string_a_string(job, name):
 
 
 def test_written_turns_skip_chatter_and_bullets(job):
-    text = "Sure, here it is\nRepresentative: Ana Ek\nCustomer: Bo\n\n* Ana : Hi \nBo:\n- x\nCy: a: b"
+    text = "Sure!\nRepresentative: Ana Ek\nCustomer: Bo\n\n* Ana : Hi \nBo:\n- x\nCy: a: b"
     columns = "turn_no speaker speaker_role utterance"
-    assert job("parse_model_dialogues", columns, model_replies=[reply(1, "a", text, "dialogue")]) == [
+    log = [reply(1, "a", text, "dialogue")]
+    assert job("parse_model_dialogues", columns, model_replies=log) == [
         (1, "Ana", "representative", "Hi"),
         (2, "Bo", "customer", ""),
         (3, "Cy", None, "a: b"),
@@ -225,7 +229,7 @@ def test_reported_identifiers_get_each_verdict(job):
 
 def test_fidelity_counts_a_word_as_often_as_both_texts_have_it(job):
     calls = [call("a", "No, no, no CLM1"), call("b", "?")]
-    log = [reply(n, *pair, "dialogue") for n, pair in enumerate([("a", "Bo: clm1 clm1 NO"), ("b", "x")])]
+    log = [reply(1, "a", "Bo: clm1 clm1 NO", "dialogue"), reply(2, "b", "x", "dialogue")]
     columns = "transcript_words dialogue_words kept_words kept_share"
     found = job("dialogue_fidelity", columns, raw_calls=calls, model_replies=log)
     assert found == [(0, 1, 0, None), (4, 4, 2, 0.5)]
