@@ -92,7 +92,7 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """Each whole row, as often as the mix takes it. ``schedule`` has the order."""
-        identity = F.expr("struct(CAST(doc_id AS BIGINT), xxhash64(source)) AS document")
+        identity = F.expr("struct(CAST(doc_id AS BIGINT), xxhash64(string(source))) AS document")
         takes = broadcast_if_small(written(self._takes.select(identity, "repeats")))
         rows = self._documents.select(F.struct("*").alias("row"), identity).join(takes, "document")
         return rows.select("row", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*")
@@ -103,7 +103,8 @@ def _sizes(documents: DataFrame) -> DataFrame:
         sizes = Words(chunk["text"]).counts
         return {"doc_id": chunk["doc_id"], "source": chunk["source"], "size": sizes}
 
-    return scan_texts(documents, measure, "doc_id BIGINT, source STRING, size BIGINT", _DOCUMENT)
+    carried = ["doc_id", F.col("source").cast("string")]
+    return scan_texts(documents, measure, "doc_id BIGINT, source STRING, size BIGINT", carried)
 
 
 def _targets(sources: DataFrame, budget: float, max_passes: int) -> DataFrame:

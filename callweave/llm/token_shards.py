@@ -145,11 +145,14 @@ def _tokenized(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _stream_starts(tokens: DataFrame, key: str) -> DataFrame:
-    """Where each ``row`` starts in the stream, in which the documents lie in a keyed order."""
+    """Where each ``row`` starts in the stream, in which the documents lie in a keyed order.
+
+    The order is drawn from ranks by content, which part equal rows and ignore how rows were stored.
+    """
     rows = tokens.selectExpr("row", "content", "n_tokens", "1 AS one")
-    copies = with_running_total(rows, "copy_no", "one", ["content", "row"])
-    shuffled = written(copies.withColumn("place", F.xxhash64(F.lit(key), "copy_no")))
-    ends = with_running_total(shuffled, "end", "n_tokens", ["place", "copy_no"])
+    ranked = with_running_total(rows, "rank", "one", ["content", "row"])
+    shuffled = written(ranked.withColumn("place", F.xxhash64(F.lit(key), "rank")))
+    ends = with_running_total(shuffled, "end", "n_tokens", ["place", "rank"])
     return written(ends.select("row", (F.col("end") - F.col("n_tokens")).alias("start")))
 
 
