@@ -1,4 +1,4 @@
-WITH loaded AS ${scan_table}, winners AS ${winning_changes},
+WITH loaded AS (SELECT * EXCLUDE (landed_at) FROM ${accepted_calls}), winners AS ${winning_changes},
 calls AS (
     SELECT *, 'kept' AS origin FROM loaded ANTI JOIN winners USING (audiofile)
     UNION ALL

@@ -7,18 +7,17 @@ State therefore lives for good. It holds no transcripts and is kept in RocksDB,
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from callweave.functions.values import digest
 from callweave.schemas import INPUT_TABLES
 from callweave.sources.table import Progress
+from callweave.workspace import changed_settings
 
 # The most that one micro-batch reads, so that a backlog is worked off in steps.
 MAX_BYTES_PER_BATCH = 256 << 30
@@ -75,25 +74,10 @@ class Run:
         if self.state_partitions:
             wanted["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings when it starts, so they can be taken back at once.
-        with _settings(conf, wanted):
+        with changed_settings(stream.sparkSession, wanted):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
-@contextmanager
-def _settings(conf: RuntimeConfig, wanted: dict[str, str]) -> Iterator[None]:
-    earlier = {name: conf.get(name, None) for name in wanted}
-    try:
-        for name, value in wanted.items():
-            conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                conf.unset(name)
-            else:
-                conf.set(name, value)
-
-
 def first_seen(stream: DataFrame, *columns: str) -> DataFrame:
     """The first row for each combination of ``columns``, however much later a repeat comes.
 
