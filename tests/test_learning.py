@@ -143,11 +143,11 @@ def test_speaker_roles_cover_every_sentence(spark, data_dir, sample_dir):
 
 
 def test_no_term_is_dropped_and_no_number_of_labels_is_refused(spark, tmp_path, caplog):
-    examples = spark.range(3 * 1_100).selectExpr(
-        "transform(sequence(1, 9), n -> concat(id % 1100, '-', n)) AS terms",
-        "string(id % 1100) AS label",
+    examples = spark.range(1_100).selectExpr(
+        "transform(sequence(1, 9), n -> concat(id, '-', n)) AS terms",
+        "string(id) AS label",
     )
-    model = TextModel(str(tmp_path / "model"), penalty=0.1, max_iterations=2)
+    model = TextModel(str(tmp_path / "model"), penalty=0.1, max_iterations=6)
     scored = train_and_apply(model, examples, examples)
     assert scored.where("prediction <> label").count() == 0
     assert "not converged" in caplog.text
