@@ -71,7 +71,8 @@ def roles_in_context(
         .select("audiofile", F.posexplode(_in_context(sentences(F.array(unpadded(conversation))))))
         .selectExpr("audiofile", "pos + 1 AS sentence_no", "col.*")
     )
-    return train_and_apply(TextModel(path, penalty=10), examples, spoken).selectExpr(
+    model = TextModel(path, penalty=10, tolerance=2e-3)
+    return train_and_apply(model, examples, spoken).selectExpr(
         "audiofile", "sentence_no", "sentence", "prediction AS predicted_role"
     )
 
