@@ -10,7 +10,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_ARROW_BATCH = "2m"
+
+# A stored step frees its shuffle files when it ends, and hands Python workers small batches.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    ARROW_BATCH_SETTING: SMALL_ARROW_BATCH,
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,11 +54,10 @@ def written(rows: DataFrame, compression: str = "snappy") -> DataFrame:
 
     Loops with joins need this. A checkpoint keeps the estimate of the plan behind it and each join
     multiplies estimates, so after some twenty steps the number alone would stall the planner.
-    Spark releases the shuffles behind the table as soon as it is complete.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    with changed_settings(spark, {_RELEASE_SHUFFLES_SETTING: "true"}):
+    with changed_settings(spark, _STEP_SETTINGS):
         rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
