@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from callweave.workspace import written
+from callweave.workspace import ARROW_BATCH_SETTING, SMALL_ARROW_BATCH, written
 
-CHUNK_BYTES = 2 << 20
+# Work on single characters takes some sixty times the size of its chunk.
+CHUNK_BYTES = 512 << 10
 
 # A table of a few fixed-width columns is broadcast up to this many rows, about 50 MB in memory.
 MAX_BROADCAST_ROWS = 500_000
@@ -41,12 +42,20 @@ def scan_texts(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, chunk_bytes):
             yield from pa.table(dict(work(chunk)), schema=arrow_schema).to_batches()
+        # The worker is reused, and would otherwise keep this task's buffers for good.
+        pa.default_memory_pool().release_unused()
 
     return documents.select(*carry, F.col("text").cast("string")).mapInArrow(scan, schema)
 
 
 def keep_texts(documents: DataFrame, test: Callable[[pa.ChunkedArray], np.ndarray]) -> DataFrame:
-    """The rows whose ``text`` passes a test that judges a chunk of texts at a time."""
+    """The rows whose ``text`` passes a test that judges a chunk of texts at a time.
+
+    Unless the session names a size for Arrow batches, it is given a small one: Spark's default
+    would put hundreds of megabytes of text outside each executor's heap.
+    """
+    settings = documents.sparkSession.conf
+    settings.set(ARROW_BATCH_SETTING, settings.get(ARROW_BATCH_SETTING, SMALL_ARROW_BATCH))
 
     @F.arrow_udf("boolean")
     def passes(texts: pa.Array) -> pa.Array:

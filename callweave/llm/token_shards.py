@@ -28,9 +28,6 @@ from callweave.workspace import written
 
 MANIFEST = "manifest.json"
 
-# Large chunks hold each word more often, so that fewer words are merged.
-_CHUNK_BYTES = 8 << 20
-
 _INDEX = (
     "slot BIGINT, sequence_no BIGINT, shard_file STRING, byte_offset BIGINT, n_tokens BIGINT, "
     "doc_ids ARRAY<BIGINT>, tokens_sha256 STRING"
@@ -133,8 +130,7 @@ def _tokenized(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoder = encoder or BulkEncoder(vocabulary)
         return {"doc_id": chunk["doc_id"], "tokens": encoder.encode(chunk["text"])}
 
-    schema = "doc_id BIGINT, tokens BINARY"
-    tokens = scan_texts(documents, tokenize, schema, chunk_bytes=_CHUNK_BYTES)
+    tokens = scan_texts(documents, tokenize, "doc_id BIGINT, tokens BINARY")
     described = tokens.selectExpr(
         "*",
         f"octet_length(tokens) div {vocabulary.dtype.itemsize} AS n_tokens",
