@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callweave.operators.skew import ROWS_PER_SLICE, lookup_join, tasks_for
+from callweave.operators.skew import ROWS_PER_SLICE, lookup_join
 from callweave.workspace import checkpoint, written
 
 # The most links that a task holds in memory at once.
-LINKS_PER_CHUNK = 1_000_000
+LINKS_PER_CHUNK = 200_000
 
 
 def components(
@@ -79,8 +80,8 @@ def _merge_neighbours(
         for chunk in _chunks(batches, links_per_chunk):
             yield from _merge_chunk(chunk).to_batches(max_chunksize=1 << 16)
 
-    tasks = tasks_for(links.sparkSession, link_count, links_per_chunk)
-    ranked = links.repartition(tasks, "high", "low").select(
+    # Fuller chunks merge more at once, which saves whole passes.
+    ranked = links.repartition(ceil(link_count / links_per_chunk)).select(
         "low",
         "high",
         F.xxhash64("low", F.lit(pass_no)).alias("low_rank"),
