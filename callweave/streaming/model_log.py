@@ -83,13 +83,16 @@ class Outages:
     def _add(self, errors: DataFrame, receipt: Progress) -> None:
         if not self._errors.has_reached(receipt):
             self._errors.append(errors, receipt)
-        bursts = checkpoint(self._merged_with_stored(errors))
+        first_new_slot = errors.select(F.min("slot")).first()[0]
+        if first_new_slot is None:
+            return
         first_slot, last_slot = self._slot("first_error_at"), self._slot("last_error_at")
+        # A burst that ended more than one gap before every new error stays as it is, unsorted.
+        stored, is_settled = self._bursts.read(), last_slot < first_new_slot - 1
+        bursts = checkpoint(self._merged(errors, stored.where(~is_settled)))
         extent = ["task_name", "first_error_at", "last_error_at"]
         touched = bursts.where("touched").select(*extent)
         earliest_slot = touched.select(F.min(first_slot)).first()[0]
-        if earliest_slot is None:
-            return
         slots = touched.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
         in_reach = self._errors.read().where(F.col("slot") >= earliest_slot)
         recounted = (
@@ -100,17 +103,20 @@ class Outages:
                 F.count_distinct("audiofile").alias("calls"),
             )
         )
-        self._bursts.overwrite(recounted.unionByName(bursts.where("NOT touched").drop("touched")))
+        unchanged = stored.where(is_settled).unionByName(
+            bursts.where("NOT touched").drop("touched")
+        )
+        self._bursts.overwrite(recounted.unionByName(unchanged))
 
-    def _merged_with_stored(self, errors: DataFrame) -> DataFrame:
-        """All bursts once ``errors`` are in. The counts of those marked ``touched`` are stale."""
+    def _merged(self, errors: DataFrame, bursts: DataFrame) -> DataFrame:
+        """``bursts`` once ``errors`` are in. The counts of those marked ``touched`` are stale."""
         spans = (
             errors.groupBy("task_name", "slot")
             .agg(
                 F.min("requested_at").alias("first_error_at"),
                 F.max("requested_at").alias("last_error_at"),
             )
-            .unionByName(self._bursts.read(), allowMissingColumns=True)
+            .unionByName(bursts, allowMissingColumns=True)
         )
         in_order = Window.partitionBy("task_name").orderBy("first_error_at")
         reached = F.max("last_error_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -150,4 +150,6 @@ def test_a_late_error_joins_two_bursts(spark, tmp_path, run):
         return sorted(map(tuple, extents.collect()))
 
     assert bursts_after(0, 2, 22, 24, 35, 50, 52) == [(0, 2, 2, 1), (22, 24, 2, 1), (50, 52, 2, 1)]
-    assert bursts_after(12, 2, 25) == [(0, 35, 7, 2), (50, 52, 2, 1)]
+    assert bursts_after(12) == [(0, 24, 5, 1), (50, 52, 2, 1)]
+    assert bursts_after(2, 25) == [(0, 35, 7, 2), (50, 52, 2, 1)]
+    assert bursts_after(59) == [(0, 35, 7, 2), (50, 59, 3, 2)]
