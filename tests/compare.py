@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from callweave.schemas import INPUT_TABLES
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of DuckDB SQL in which the input tables are views."""
+def run_sql(sql: str, data_dir: str, *more_tables: str) -> pa.Table:
+    """The result of DuckDB SQL in which the input tables, and any others named, are views."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
+        for table in (*INPUT_TABLES, *more_tables):
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table)
