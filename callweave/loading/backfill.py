@@ -14,7 +14,7 @@ from callweave.loading.loader import SOURCE_VERSION
 from callweave.loading.store import CallStore
 from callweave.operators.skew import KeySet, lookup_join
 from callweave.schemas import ANSWER_COLUMNS, ENRICHED_NAMES, MODEL_TASKS
-from callweave.workspace import checkpoint, written
+from callweave.workspace import STEP_SETTINGS, changed_settings, checkpoint, written
 
 _DIALOGUE_NAMES = {enriched: name for name, enriched in ENRICHED_NAMES.items()}
 
@@ -32,7 +32,8 @@ def backfill(store: CallStore, enricher: ModelEnricher) -> int:
         for task in MODEL_TASKS
     }
     outdated = F.col("details_outdated").eqNullSafe(True)
-    concerned = _as_dialogues(store).where(reduce(or_, due.values()) | outdated).count()
+    stored = _as_dialogues(store.enriched.read())
+    concerned = stored.where(reduce(or_, due.values()) | outdated).count()
     if concerned:
         dialogue_due = due.pop("dialogue")
         due["details"] = (due["details"] | outdated) & ~dialogue_due
@@ -42,8 +43,8 @@ def backfill(store: CallStore, enricher: ModelEnricher) -> int:
     return concerned
 
 
-def _as_dialogues(store: CallStore) -> DataFrame:
-    return store.enriched.read().withColumnsRenamed(_DIALOGUE_NAMES)
+def _as_dialogues(enriched: DataFrame) -> DataFrame:
+    return enriched.withColumnsRenamed(_DIALOGUE_NAMES)
 
 
 def _renew(
@@ -52,12 +53,12 @@ def _renew(
     due: Mapping[str, Column],
     keeps_error: Column | None = None,
 ) -> None:
-    stored = _as_dialogues(store)
-    owing = stored.where(reduce(or_, due.values())).select("row_digest").distinct()
-    digests = KeySet(checkpoint(owing))
+    any_due = reduce(or_, due.values())
+    owing = _as_dialogues(store.enriched.read()).where(any_due)
+    digests = KeySet(checkpoint(owing.select("row_digest").distinct()))
     if not digests.count:
         return
-    answered = enricher.with_answers(digests.matching(stored, "row_digest"), due)
+    answered = enricher.with_answers(owing, due)
     renewed = {task: due[task] & F.isnull(f"answers.{task}.error_text") for task in due}
     changes = {}
     for task, is_new in renewed.items():
@@ -71,19 +72,36 @@ def _renew(
     changes["backfilled"] = F.array_union(F.coalesce("backfilled", F.array()), tasks)
     earlier_error = F.when(no if keeps_error is None else keeps_error, F.col("model_error"))
     changes["model_error"] = F.coalesce(earlier_error, *[f"answers.{t}.error_text" for t in due])
-    rows = written(answered.withColumns(changes).drop("answers"))
-    progress = _renew_dialogue_table(store, digests, rows) if "dialogue" in due else {}
-    store.enriched.merge("row_digest", digests, rows.withColumnsRenamed(ENRICHED_NAMES), progress)
+    rows, progress = answered.withColumns(changes).drop("answers"), {}
+    if "dialogue" in due and store.dialogues.version().row_count:
+        # Two tables take these answers, and the model must not be asked once for each.
+        rows = written(rows)
+        progress = _renew_dialogue_table(store, digests, rows, due["dialogue"])
 
+    def with_renewed_rows(enriched: DataFrame) -> DataFrame:
+        settled = _as_dialogues(enriched).where(~any_due)
+        return settled.unionByName(rows).withColumnsRenamed(ENRICHED_NAMES)
 
-def _renew_dialogue_table(store: CallStore, digests: KeySet, rows: DataFrame) -> dict[str, int]:
-    """Give the dialogue table, if it is in use, the same dialogues. Returns progress to record."""
+    with changed_settings(rows.sparkSession, STEP_SETTINGS):
+        store.enriched.update(digests, with_renewed_rows, progress)
+
+
+def _renew_dialogue_table(
+    store: CallStore, digests: KeySet, rows: DataFrame, is_due: Column
+) -> dict[str, int]:
+    """Give the dialogue table the same dialogues. Returns progress to record."""
     before = store.dialogues.version()
-    if not before.row_count:
-        return {}
     columns = ["extracted_info", "dialogue_model", "model_error"]
-    fresh = rows.select("row_digest", *columns).dropDuplicates(["row_digest"])
-    stale = digests.matching(store.dialogues.read(), "row_digest").drop(*columns)
-    store.dialogues.merge("row_digest", digests, lookup_join(stale, fresh, ["row_digest"]))
+    answer = F.struct(*columns)
+    fresh = rows.select("row_digest", answer.alias("fresh")).dropDuplicates(["row_digest"])
+    # A request that failed for one copy of a call leaves another copy's current dialogue alone.
+    applies = F.isnotnull("fresh") & (is_due | F.isnull("fresh.model_error"))
+    final = F.when(applies, F.col("fresh")).otherwise(answer)
+
+    def with_fresh_dialogues(dialogues: DataFrame) -> DataFrame:
+        joined = lookup_join(dialogues, fresh, ["row_digest"])
+        return joined.withColumns({name: final[name] for name in columns})
+
+    store.dialogues.update(digests, with_fresh_dialogues)
     was_caught_up = store.enriched.version().progress.get(SOURCE_VERSION) == before.number
     return {SOURCE_VERSION: store.dialogues.version().number} if was_caught_up else {}

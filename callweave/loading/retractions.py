@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ class CorrectableTable(Table):
         if listed.row_count + digests > self._max_retractions:
             survivors = keys.mark(self.read(), column).where("NOT matched").drop("matched")
             everything = survivors.unionByName(conform(self._revised(rows), self.schema))
-            self.overwrite(everything, {**progress, _LIST_VERSION: 0, _RETRACTED_ROWS: 0})
+            self._rewrite(everything, progress)
             return
         retractions = doomed.select("row_digest", F.lit(current.number + 1))
         self._list.overwrite(self._list.read(listed).union(retractions))
@@ -78,6 +80,28 @@ class CorrectableTable(Table):
         }
         self.append(rows, {**progress, **hidden})
 
+    def update(
+        self,
+        digests: KeySet,
+        change: Callable[[DataFrame], DataFrame],
+        progress: Progress | None = None,
+    ) -> None:
+        """In one step, replace the rows of ``digests`` by what ``change`` makes of them.
+
+        Digests too many to broadcast are not looked up, as that would shuffle the table once for
+        their rows and again for the rest. ``change`` then gets the whole table, so it must return
+        all other rows as they are. Its result is computed once.
+        """
+        stored = self.read()
+        if digests.is_small:
+            rows = change(digests.matching(stored, "row_digest"))
+            self.merge("row_digest", digests, rows, progress)
+        else:
+            self._rewrite(self._revised(change(stored)), progress or {})
+
+    def _rewrite(self, rows: DataFrame, progress: Progress) -> None:
+        self.overwrite(rows, {**progress, _LIST_VERSION: 0, _RETRACTED_ROWS: 0})
+
     def _list_version(self, version: Version) -> Version:
         """A list counts only once a version of this table names it."""
         return self._list.version(version.progress.get(_LIST_VERSION, 0))

@@ -5,6 +5,7 @@ import uuid
 from collections import Counter
 from dataclasses import astuple, replace
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from callweave.loading.replay import Repairs, replay_quarantine
 from callweave.loading.store import CallStore
 from callweave.operators.inference import ModelNames
 from callweave.operators.rules import with_call_fields
+from callweave.operators.skew import KeySet
 from callweave.schemas import CALL_COLUMNS
 from callweave.sources.call_files import call_records
 from callweave.sources.landing import LandingFolder
@@ -234,6 +236,50 @@ def test_a_backfill_asks_only_for_what_is_due_and_keeps_what_it_cannot_renew(
     assert astuple(load(store, offer(spark, calls), upgraded))[1:] == (0, 0, 0, 0)
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1000])
+def test_a_backfill_of_any_size_leaves_current_copies_of_a_call_alone(
+    spark, tmp_path, store, monkeypatch, max_broadcast_bytes
+):
+    def answer(model_name, prompt):
+        if "Taboo" in prompt:
+            raise ValueError("refused")
+        return model_name
+
+    client = RecordingModel(tmp_path, lambda name, prompt: name).client()
+    upgraded = replace(MODELS, dialogue="writer-2")
+    twice = [call("a"), call("stuck", "Taboo")]
+    calls = [*twice, call(None), call("mute", None), call("gone")]
+    load(store, offer(spark, calls), ModelEnricher(client, MODELS))
+    calls, enricher = [*calls, *twice, call("current")], ModelEnricher(client, upgraded)
+    load(store, offer(spark, calls), enricher)
+    merge_changes(store, frame(spark, "call_changes", [change(1, 9, "delete", "gone")]), enricher)
+
+    (tmp_path / "later").mkdir()
+    later = RecordingModel(tmp_path / "later", answer)
+    enricher = ModelEnricher(later.client(request_size=1, retries=0), upgraded)
+    keys = partial(KeySet, max_broadcast_bytes=max_broadcast_bytes)
+    monkeypatch.setattr("callweave.loading.backfill.KeySet", keys)
+    assert backfill(store, enricher) == 3
+    assert Counter(name for name, _ in later.requests()) == {"writer-2": 3, "judge": 2}
+    expected = [
+        ("a", "writer-2", None, "dialogue,details"),
+        ("a", "writer-2", None, None),
+        ("stuck", "writer", "ValueError: refused", ""),
+        ("stuck", "writer-2", None, None),
+        (None, "writer-2", None, "dialogue,details"),
+        ("mute", None, None, None),
+        ("current", "writer-2", None, None),
+    ]
+    enriched = store.enriched.read().selectExpr(
+        "audio_file_name", "prompted_conversation", "model_error", "array_join(backfilled, ',')"
+    )
+    dialogues = store.dialogues.read().select("audiofile", "extracted_info", "model_error")
+    assert Counter(map(tuple, enriched.collect())) == Counter(expected)
+    assert Counter(map(tuple, dialogues.collect())) == Counter(row[:3] for row in expected)
+    assert [table.row_count() for table in store.stages] == [7, 7, 7]
+    assert astuple(load(store, offer(spark, calls), enricher))[1:] == (0, 0, 0, 0)
+
+
 def test_a_call_beyond_the_input_limit_is_enriched_from_all_its_pieces(spark, tmp_path, store):
     records = {
         "A": '{"Issue": null, "Claim": "NotFound", "Policy": "NotFound"}',

@@ -1,12 +1,19 @@
 """Properties of the physical plans on which the jobs' cost at scale depends."""
 
+from functools import partial
+
 import pytest
 
-from callweave.loading.enrichers import RuleEnricher, dialogue_rows, enriched_rows
+from callweave.loading.backfill import backfill
+from callweave.loading.enrichers import ModelEnricher, RuleEnricher, dialogue_rows, enriched_rows
+from callweave.loading.store import CallStore, fingerprinted
 from callweave.operators.rules import with_call_fields
+from callweave.operators.skew import KeySet
 from callweave.plans import landing, loads, model_log, prompts, reports
+from callweave.schemas import ENRICHED_NAMES
 from callweave.sources.inputs import read_input
 from callweave.workspace import written
+from tests.fakes import RecordingModel, call, frame
 
 
 @pytest.fixture
@@ -69,5 +76,25 @@ def test_size_estimates_do_not_compound_over_written_steps(spark, plan_of):
     assert "Broadcast" in plan_of(spark.range(10**9).join(rows, "id"))
 
 
+def test_a_large_backfill_shuffles_and_writes_transcripts_once_per_pass(
+    spark, tmp_path, monkeypatch, plan_of
+):
+    # The calls and the model's replies are made up for the test.
+    calls = fingerprinted(frame(spark, "raw_calls", [call("a"), call("b"), call("mute", None)]))
+    store, model = CallStore(spark, str(tmp_path)), RecordingModel(tmp_path, lambda *_: "1")
+    store.enriched.append(calls.withColumnsRenamed(ENRICHED_NAMES))
+    plans, writer = [], type(calls).write.fget
+
+    def noted_writer(rows):
+        plans.append(plan_of(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(type(calls), "write", property(noted_writer))
+    monkeypatch.setattr("callweave.loading.backfill.KeySet", partial(KeySet, max_broadcast_bytes=0))
+    assert backfill(store, ModelEnricher(model.client())) == 2
+    assert [(plan.count("Exchange"), "Join" in plan) for plan in plans] == [(1, False)] * 2
+    assert len(model.prompts()) == 2 * 4 and store.enriched.read().count() == 3
+
+
 def test_the_task_filter_reaches_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(task_name,details)" in plan_of(model_log.parse_model_json(spark, sample_dir))
