@@ -72,7 +72,9 @@ def run_later_stages(
             added.append(0)
             continue
         # The enriched table inherits the balance of the dialogue table's files.
-        pending = evenly_spread(pending) if source is store.raw else pending
+        if source is store.raw:
+            row_count = source.row_count() - (target.row_count() if only_missing else 0)
+            pending = evenly_spread(pending, max(0, row_count), source.version().fullest_file)
         rows = build(pending.withColumn("load_run", F.lit(run)), enricher)
         added.append(target.append(rows, progress))
     return tuple(added)

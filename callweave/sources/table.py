@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callweave.operators.projection import conform
+from callweave.operators.skew import largest_task
 from callweave.sources.filesystem import Location
 
 Progress = Mapping[str, int]
@@ -29,11 +30,15 @@ SMALL_PART_ROWS = 100_000
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its parts with their row counts, and how far each feed has got."""
+    """One state of a table: its parts with their row counts, and how far each feed has got.
+
+    ``fullest_files`` has, per part, the most rows that one of its files can hold.
+    """
 
     number: int = 0
     parts: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    fullest_files: dict[str, int] = field(default_factory=dict)
 
     @property
     def row_count(self) -> int:
@@ -43,6 +48,11 @@ class Version:
     def small_parts(self) -> dict[str, int]:
         return {part: rows for part, rows in self.parts.items() if rows < SMALL_PART_ROWS}
 
+    @property
+    def fullest_file(self) -> int:
+        """No file has more rows than this. A part without a figure counts as one file."""
+        return max({**self.parts, **self.fullest_files}.values(), default=0)
+
 
 class Table:
     """A bag of rows under a declared schema. It has no key, and repeated rows are kept."""
@@ -137,11 +147,13 @@ class Table:
         number = current.number + 1
         folder = f"data-{number:08}-{uuid.uuid4().hex[:12]}"
         written = Observation()
-        counted = conform(rows, self.schema).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.path}/{folder}")
+        counts = F.count("*").alias("rows"), largest_task().alias("fullest_file")
+        conform(rows, self.schema).observe(written, *counts).write.parquet(f"{self.path}/{folder}")
         row_count = written.get["rows"]
         parts = {**kept, folder: row_count} if row_count else dict(kept)
-        self._publish(Version(number, parts, {**current.progress, **(progress or {})}))
+        noted = {**current.fullest_files, folder: written.get["fullest_file"]}
+        fullest = {part: noted[part] for part in parts if part in noted}
+        self._publish(Version(number, parts, {**current.progress, **(progress or {})}, fullest))
         return row_count
 
     def _publish(self, version: Version) -> None:

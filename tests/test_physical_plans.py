@@ -4,8 +4,11 @@ from functools import partial
 
 import pytest
 
+from callweave.loading.audit import stage_counts
 from callweave.loading.backfill import backfill
+from callweave.loading.deliveries import Delivery
 from callweave.loading.enrichers import ModelEnricher, RuleEnricher, dialogue_rows, enriched_rows
+from callweave.loading.loader import load
 from callweave.loading.store import CallStore, fingerprinted
 from callweave.operators.rules import with_call_fields
 from callweave.operators.skew import KeySet
@@ -96,5 +99,24 @@ def test_a_large_backfill_shuffles_and_writes_transcripts_once_per_pass(
     assert len(model.prompts()) == 2 * 4 and store.enriched.read().count() == 3
 
 
+def test_an_append_run_reads_the_raw_table_only_to_build_dialogues(
+    spark, tmp_path, monkeypatch, lexicon
+):
+    # The calls are made up for the test.
+    calls = frame(spark, "raw_calls", [call("a"), call("a"), call(None, None), call("b", "")])
+    store, scans, first = CallStore(spark, str(tmp_path)), [], type(calls).first
+
+    def noted_first(rows):
+        scans.extend(rows.inputFiles())
+        return first(rows)
+
+    monkeypatch.setattr(type(calls), "first", noted_first)
+    for _ in range(2):
+        load(store, Delivery.of_rows(calls), RuleEnricher(lexicon), "append")
+    assert not scans
+    counts = stage_counts(*store.read_stages(), by=["audiofile"]).drop("scored_rows")
+    assert set(map(tuple, counts.collect())) == {("a", 4, 6, 8), (None, 2, 3, 4), ("b", 2, 3, 4)}
+
+
 def test_the_task_filter_reaches_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(task_name,details)" in plan_of(model_log.parse_model_json(spark, sample_dir))

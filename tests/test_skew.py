@@ -70,6 +70,15 @@ def test_rows_are_dealt_out_only_if_one_task_holds_too_many(spark):
     assert sum(per_task) == 10_000 and len(per_task) == min(cores, 10)
 
 
+def test_rows_are_counted_unless_their_files_rule_out_an_overfull_task(spark):
+    cores = spark.sparkContext.defaultParallelism
+    unreadable = spark.range(1).where(F.raise_error("read").isNull())
+    assert evenly_spread(unreadable, 1_000_000 * cores, fullest_file=1_000) is unreadable
+    # Small files are read together, so each may be within a share and their task still beyond it.
+    with pytest.raises(Exception, match="read"):
+        evenly_spread(unreadable, 1_000_000 * cores, fullest_file=500_000)
+
+
 def test_missing_rows_is_a_bag_difference(skewed):
     rows = skewed.select("id", "key", "note", digest("key", "note").alias("row_digest"))
     offered, stored = rows.where("id < 2000").drop("id"), rows.where("id > 1200").drop("id")

@@ -8,7 +8,7 @@ from callweave.functions.values import digest
 from callweave.loading.retractions import CorrectableTable
 from callweave.operators.skew import KeySet
 from callweave.sources.catalog import CallDatabase
-from callweave.sources.table import KeyedTable, Table
+from callweave.sources.table import KeyedTable, Table, Version
 from tests.fakes import call, frame
 
 COLUMNS = "name STRING, amount BIGINT"
@@ -53,6 +53,18 @@ def test_replacing_a_table_deletes_nothing_and_disturbs_no_reader(spark, tmp_pat
     assert earlier.count() == 1 and files <= set(tmp_path.rglob("*"))
 
 
+def test_a_version_knows_the_rows_of_its_fullest_file(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id BIGINT")
+    table.append(spark.range(0))
+    assert table.version().fullest_file == 0
+    table.append(spark.range(0, 40, 1, 4).where("id < 25"))
+    table.append(spark.range(0, 12, 1, 4))
+    assert Table(spark, str(tmp_path), "id BIGINT").version().fullest_file == 10
+    table.overwrite(spark.range(0, 12, 1, 4))
+    assert table.version().fullest_file == 3
+    assert Version(1, {"part without a figure": 7}).fullest_file == 7
+
+
 def test_another_session_finds_the_latest_of_many_versions(spark, tmp_path):
     writer, reader = Table(spark, str(tmp_path), COLUMNS), Table(spark, str(tmp_path), COLUMNS)
     for number in range(1, 21):
