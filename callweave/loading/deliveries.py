@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callweave.functions.values import name_too_long
+from callweave.functions.values import digest, name_too_long
 from callweave.loading.store import RUN, CallStore, as_rejects, fingerprinted
 from callweave.schemas import CALL_COLUMNS
 from callweave.sources.call_files import ACCEPTED, CSV_SUFFIX, NAME_TOO_LONG, call_records
@@ -30,7 +30,7 @@ class Delivery(ABC):
         calls = calls.select(*CALL_COLUMNS)
         too_long = name_too_long(F.col("audiofile"))
         rejects = calls.where(too_long).withColumn("reason", F.lit(NAME_TOO_LONG))
-        return RowDelivery(calls.where(~too_long), as_rejects(rejects, "calls", "reason"))
+        return RowDelivery(calls.where(~too_long), as_rejects(rejects, "calls", "reason"), calls)
 
     @abstractmethod
     def ingest(self, store: CallStore, run: int, only_missing: bool = False) -> tuple[int, int]:
@@ -39,17 +39,36 @@ class Delivery(ABC):
 
 @dataclass(frozen=True)
 class RowDelivery(Delivery):
-    """Rows that fit the tables and rows that do not; ``all_new`` spares comparing them."""
+    """The ``offered`` rows, parted into those that fit the tables and those that do not.
+
+    An incremental load compares both kinds in one pass over the offer, and fetches what is new of
+    both in one more. ``all_new`` spares comparing them.
+    """
 
     calls: DataFrame
     rejects: DataFrame
+    offered: DataFrame
     all_new: bool = False
 
     def ingest(self, store: CallStore, run: int, only_missing: bool = False) -> tuple[int, int]:
         compare = only_missing and not self.all_new
+        if compare and store.has_held_calls():
+            new_rows = store.unseen(self._fingerprinted_offer()).drop("row_digest")
+            return Delivery.of_rows(written(new_rows)).ingest(store, run)
         quarantined = store.reject(self.rejects, once=compare)
-        calls = fingerprinted(self.calls)
-        return add_calls(store, store.unseen(calls) if compare else calls, run), quarantined
+        return add_calls(store, fingerprinted(self.calls), run), quarantined
+
+    def _fingerprinted_offer(self) -> DataFrame:
+        """Every row with the ``row_digest`` that it has in the raw table or in the quarantine."""
+        too_long = name_too_long(F.col("audiofile"))
+        judged = self.offered.withColumn("reason", F.lit(NAME_TOO_LONG))
+        as_reject = digest("source", "reason", "record")
+        return (
+            as_rejects(judged, "calls", "reason", *CALL_COLUMNS)
+            .withColumn("record", F.when(too_long, F.col("record")))
+            .withColumn("row_digest", F.when(too_long, as_reject).otherwise(digest(*CALL_COLUMNS)))
+            .select(*CALL_COLUMNS, "row_digest")
+        )
 
 
 @dataclass(frozen=True)

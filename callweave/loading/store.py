@@ -84,12 +84,13 @@ class CallStore:
         for table in (*memory, *reversed(self.stages), self.quarantine):
             table.create(replace)
 
-    def unseen(self, calls: DataFrame) -> DataFrame:
-        """Those of the fingerprinted ``calls`` that the raw table lacks and has never held.
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of the fingerprinted ``rows`` that the raw table and the quarantine both lack.
 
         Rows that a correction has removed count as held, or the next load would bring them back.
         """
-        return missing_rows(calls, self._ever_held()) if self.has_held_calls() else calls
+        held = self._ever_held().select("row_digest")
+        return missing_rows(rows, held.union(self.quarantine.read().select("row_digest")))
 
     def unseen_in_files(
         self, calls: DataFrame, files: KeySet, origin: str | None = None
@@ -151,11 +152,15 @@ def fingerprinted(calls: DataFrame, *also: str) -> DataFrame:
     return calls.select(*CALL_COLUMNS, digest(*CALL_COLUMNS).alias("row_digest"), *also)
 
 
-def as_rejects(rows: DataFrame, source: str, reason: str) -> DataFrame:
-    """Rows in the quarantine's form, as JSON, with the reason taken from the column ``reason``."""
+def as_rejects(rows: DataFrame, source: str, reason: str, *also: str) -> DataFrame:
+    """Rows in the quarantine's form, as JSON, with the reason taken from the column ``reason``.
+
+    The columns named in ``also`` are kept beside that form.
+    """
     content = [name for name in rows.columns if name != reason]
     return rows.select(
         F.lit(source).alias("source"),
         F.col(reason).alias("reason"),
         F.to_json(F.struct(*content)).alias("record"),
+        *also,
     )

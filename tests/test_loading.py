@@ -75,6 +75,43 @@ def test_incremental_runs_ask_the_model_only_about_what_is_new(spark, store, mod
     assert asked == {"writer": 5, "judge": 5, "digest": 5, "tone": 5}
 
 
+def test_an_offer_is_read_once_to_compare_and_once_to_fetch_what_is_new(spark, store):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    def ingested(calls):
+        rows, before = frame(spark, "raw_calls", calls), reads.value
+        delivery = Delivery.of_rows(rows.mapInArrow(counted, rows.schema))
+        added = delivery.ingest(store, store.next_run(), only_missing=True)
+        return added, (reads.value - before) / len(calls)
+
+    more = [*CALLS, call("d"), call("e" * 101)]
+    assert ingested(CALLS) == ((4, 1), 2)
+    assert ingested(more) == ((1, 1), 2)
+    assert ingested(more) == ((0, 0), 1)
+
+
+def test_odd_calls_and_rejects_are_added_as_often_as_they_are_lacking(spark, store):
+    def ingested(calls):
+        return offer(spark, calls).ingest(store, store.next_run(), only_missing=True)
+
+    blank, mute = call(None, None, datetime=None, duration=None), call("c" * 101, None)
+    odd = [blank, call("", ""), call("a", duration=float("nan")), mute, call("c" * 101, "")]
+    assert ingested([mute]) == (0, 1)
+    assert ingested(odd) == (3, 1)
+    assert ingested([*odd, blank, blank, mute, mute]) == (2, 2)
+    assert ingested(odd * 2) == (2, 1)
+    assert ingested([]) == ingested(odd) == (0, 0)
+    names = Counter((row.audiofile, row.load_run) for row in store.raw.read().collect())
+    assert names == {(None, 2): 1, ("", 2): 1, ("a", 2): 1, (None, 3): 2, ("", 4): 1, ("a", 4): 1}
+    records = [json.loads(row.record) for row in store.quarantine.read().collect()]
+    assert Counter(record.get("conversation") for record in records) == {None: 3, "": 2}
+
+
 def test_bad_answers_cost_only_their_own_columns(spark, store, model):
     calls = [
         call("fine"),
