enrich_calls_in_sql: split each transcript into turns once

Symptom: dialogue_of, details_of and summary_of each split the transcript into turns, and two of them each worked out the speakers' sentences and names.
Evidence: On 170,000 calls the statement took 4,530 CPU seconds a GB (JVM 3,688, Python 672, GC 163), nearly all in the one stage that runs the functions.
Fix: The new parse_call does that work once, after the model's requests, and the three functions take its result as an optional second argument; calls with one argument work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1558 -> 1465 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 7402 -> 4748 s, shuffle 2.83 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 1525 -> 846 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -6,6 +6,7 @@ rules whose columns are not selected.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from functools import lru_cache
 
 from pyspark import SparkContext
@@ -24,6 +25,15 @@ from callweave.functions.identifiers import (
 from callweave.functions.sql_text import as_sql
 from callweave.functions.summary import summary
 
+# The fields, with their SQL types, on which more than one of dialogue, details and summary build.
+PARSED_FIELDS = {
+    "turns": "ARRAY<STRUCT<label: STRING, by_representative: BOOLEAN, utterance: STRING>>",
+    "representative_lines": "STRING",
+    "customer_lines": "STRING",
+    "representative": "STRING",
+    "customer_name": "STRING",
+}
+
 _PROTOCOL_CHECKS = ("gave_name", "asked_number", "showed_care", "closed_well")
 
 
@@ -77,11 +87,27 @@ def with_call_fields(
     return working.selectExpr(*kept, *fields)
 
 
-def field_as_sql(field: str, transcript: str, cues: Cues = DEFAULT_CUES) -> str:
+def field_as_sql(
+    field: str, transcript: str, cues: Cues = DEFAULT_CUES, parsed: str | None = None
+) -> str:
     """One field of ``with_call_fields`` as a single SQL expression over the SQL ``transcript``.
 
     What the field builds on is bound step by step to lambda variables, and so is computed once.
+    Where the SQL ``parsed`` is not null, the ``PARSED_FIELDS`` are taken from it instead.
     """
+    rules = ChainMap(*_rule_steps(cues, SparkContext.getOrCreate()))
+    return _expression_as_sql(rules[field], transcript, cues, parsed)
+
+
+def parsed_call_as_sql(transcript: str, cues: Cues = DEFAULT_CUES) -> str:
+    """The ``PARSED_FIELDS`` of the SQL ``transcript`` as one SQL struct."""
+    fields = F.struct(*[F.col(name).alias(name) for name in PARSED_FIELDS])
+    return _expression_as_sql(fields, transcript, cues)
+
+
+def _expression_as_sql(
+    result: Column, transcript: str, cues: Cues, parsed: str | None = None
+) -> str:
     steps = _rule_steps(cues, SparkContext.getOrCreate())
     step_of = {name: number for number, step in enumerate(steps) for name in step}
     used = set()
@@ -90,9 +116,14 @@ def field_as_sql(field: str, transcript: str, cues: Cues = DEFAULT_CUES) -> str:
         used.add(name)
         return f"step_{step_of[name]}.{name}" if name in step_of else transcript
 
-    sql = as_sql(steps[step_of[field]][field], reference)
+    def value(name: str) -> str:
+        rule = as_sql(steps[step_of[name]][name], reference)
+        is_given = parsed is not None and name in PARSED_FIELDS
+        return f"IF({parsed} IS NULL, {rule}, {parsed}.{name})" if is_given else rule
+
+    sql = as_sql(result, reference)
     for number, step in reversed(list(enumerate(steps))):
-        if bound := [f"'{name}', {as_sql(step[name], reference)}" for name in step if name in used]:
+        if bound := [f"'{name}', {value(name)}" for name in step if name in used]:
             sql = f"transform(array(named_struct({', '.join(bound)})), step_{number} -> {sql})[0]"
     return sql
 

@@ -18,7 +18,7 @@ from callweave.functions.prompts import DIALOGUE_PROMPT, EXTRACTION_PROMPT, SUMM
 from callweave.functions.sql_text import as_sql, quoted_text
 from callweave.operators.inference import ModelClient, ModelNames
 from callweave.operators.replies import sentiment_value
-from callweave.operators.rules import field_as_sql
+from callweave.operators.rules import PARSED_FIELDS, field_as_sql, parsed_call_as_sql
 from callweave.operators.sentiment import Lexicon
 from callweave.operators.table_functions import register_mentions_function
 
@@ -34,6 +34,8 @@ def register_sql_functions(
 
     - By the offline rules: ``dialogue_of(text)``, ``details_of(text)``, which is a variant,
       ``summary_of(text)``, ``intent_of(text)`` and, given a ``lexicon``, ``sentiment_of(text)``.
+      Each of the first three works out turns, sentences and names for itself. To have that done
+      once, select ``parse_call(text)`` in a subquery and pass it to them as a second argument.
     - Claim and policy numbers: ``count_identifiers(prefix, text)`` and the table function
       ``identifier_mentions(text)``.
     - For asking a model: ``dialogue_prompt(text)``, ``extraction_prompt(dialogue)``,
@@ -64,10 +66,13 @@ def register_sql_functions(
 def _offline_definitions(cues: Cues) -> dict[str, str]:
     text = F.col("text")
     prefixed = F.filter(distinct_identifiers(text), lambda found: found.startswith(F.col("prefix")))
+    parsed = f"STRUCT<{', '.join(f'{name}: {kind}' for name, kind in PARSED_FIELDS.items())}>"
+    call = f"text STRING, parsed {parsed} DEFAULT NULL"
     return {
-        "dialogue_of(text STRING) RETURNS STRING": field_as_sql("dialogue", "text", cues),
-        "details_of(text STRING) RETURNS VARIANT": field_as_sql("call_details", "text", cues),
-        "summary_of(text STRING) RETURNS STRING": field_as_sql("call_summary", "text", cues),
+        f"parse_call(text STRING) RETURNS {parsed}": parsed_call_as_sql("text", cues),
+        f"dialogue_of({call}) RETURNS STRING": field_as_sql("dialogue", "text", cues, "parsed"),
+        f"details_of({call}) RETURNS VARIANT": field_as_sql("call_details", "text", cues, "parsed"),
+        f"summary_of({call}) RETURNS STRING": field_as_sql("call_summary", "text", cues, "parsed"),
         "intent_of(text STRING) RETURNS STRING": field_as_sql("call_intent", "text", cues),
         "count_identifiers(prefix STRING, text STRING) RETURNS INT": as_sql(F.array_size(prefixed)),
         "dialogue_prompt(text STRING) RETURNS STRING": as_sql(DIALOGUE_PROMPT.around(text)),

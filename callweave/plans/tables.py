@@ -18,25 +18,31 @@ from callweave.sources.catalog import CallDatabase
 from callweave.sources.inputs import read_input
 from callweave.workspace import new_folder
 
+# The model is asked first, as every column made before then waits in a queue for its replies.
 _ENRICH_CALLS = """
-WITH answered AS (
-    SELECT *, details_of(conversation) AS details,
+WITH rewritten AS (
+    SELECT datetime, audiofile, conversation,
         model_complete(:dialogue_model, dialogue_prompt(conversation)) AS model_dialogue
-    FROM {calls})
+    FROM {calls}),
+answered AS (
+    SELECT *,
+        variant_get(
+            parse_model_json(model_complete(:details_model, extraction_prompt(model_dialogue))),
+            '$.Issue', 'string') AS model_issue,
+        model_summarize(summary_prompt(conversation)) AS model_summary,
+        model_sentiment(conversation) AS model_sentiment
+    FROM rewritten),
+parsed_calls AS (SELECT *, parse_call(conversation) AS parsed FROM answered),
+detailed AS (SELECT *, details_of(conversation, parsed) AS details FROM parsed_calls)
 SELECT datetime, audiofile,
-    dialogue_of(conversation) AS dialogue,
+    dialogue_of(conversation, parsed) AS dialogue,
     to_json(details) AS call_details,
     variant_get(details, '$.ClaimNumber', 'string') AS claim_number,
     variant_get(details, '$["Net Promoter Score"]', 'int') AS promoter_score,
-    summary_of(conversation) AS call_summary,
+    summary_of(conversation, parsed) AS call_summary,
     sentiment_of(conversation) AS call_sentiment,
-    model_dialogue,
-    variant_get(
-        parse_model_json(model_complete(:details_model, extraction_prompt(model_dialogue))),
-        '$.Issue', 'string') AS model_issue,
-    model_summarize(summary_prompt(conversation)) AS model_summary,
-    model_sentiment(conversation) AS model_sentiment
-FROM answered
+    model_dialogue, model_issue, model_summary, model_sentiment
+FROM detailed
 """
 
 

@@ -7,6 +7,7 @@ from callweave.functions.sql_text import as_sql
 from callweave.operators.inference import ModelNames
 from callweave.operators.rules import with_call_fields
 from callweave.operators.sql_functions import register_sql_functions
+from callweave.plans.tables import enrich_in_sql
 from callweave.sources.inputs import read_input
 from tests.compare import assert_same_rows, rows_of
 from tests.fakes import RecordingModel
@@ -34,6 +35,31 @@ def test_one_statement_gives_what_the_dataframe_operators_give(spark, awkward_di
     assert_same_rows(rows_of(spark.sql(statement, calls=calls)), rows_of(expected))
 
 
+def test_a_shared_parse_changes_no_result(spark, tmp_path, awkward_dir, lexicon):
+    calls = read_input(spark, awkward_dir, "raw_calls")
+    model = RecordingModel(tmp_path, lambda name, prompt: "1")
+    enriched = enrich_in_sql(calls, lexicon, model.client())
+    expected = calls.selectExpr(
+        "audiofile",
+        "dialogue_of(conversation) AS dialogue",
+        "to_json(details_of(conversation)) AS call_details",
+        "summary_of(conversation) AS call_summary",
+    )
+    assert_same_rows(rows_of(enriched.select(*expected.columns)), rows_of(expected))
+
+
+def test_a_parsed_call_is_not_split_into_turns_again(spark):
+    register_sql_functions(spark)
+    # The two transcripts are made up, and differ so that the result shows which one was split.
+    rows = spark.sql("""
+        SELECT dialogue_of(text, parsed), details_of(text, parsed):Representative::STRING,
+            summary_of(text, parsed), summary_of(text, NULL)
+        FROM (SELECT 'Other words.' AS text, parse_call('This is Ada.') AS parsed)
+    """)
+    dialogue = "Representative: Ada\nCustomer: Customer\n\nAda: This is Ada."
+    assert rows.collect() == [(dialogue, "Ada", "This is Ada.", "Other words.")]
+
+
 def test_model_functions_ask_once_per_row_and_never_about_null(spark, tmp_path):
     def answer(model_name, prompt):
         return {"tone": " 0.5 ", "digest": prompt.upper(), "x": "[1]", "y": "[2] calls"}[model_name]
